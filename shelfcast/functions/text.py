@@ -68,7 +68,8 @@ def is_csv_record(line: Column, fields: int | None = None) -> Column:
 
 def split_csv_record(line: Column) -> Column:
     """The fields of a complete CSV record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -3,74 +3,72 @@
 Every step can be repeated without effect, so a load that stopped midway is simply applied again.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.functions.calendar import WeekSpan, week_start
-from shelfcast.operators.cleaning import as_demand_lines, clean_sales, sale_fields, usable_sales
-from shelfcast.operators.demand import week_span, weekly_demand
+from shelfcast.operators.cleaning import as_demand_lines, sale_fields, usable_sales, with_week
+from shelfcast.operators.demand import clean_and_roll_up, week_span, weekly_demand
 from shelfcast.operators.features import HISTORY_WEEKS, demand_features
-from shelfcast.operators.feed import malformed_lines, parse_feed, unseen_sales
+from shelfcast.operators.feed import malformed_lines, parse_feed, pool_sales, unseen_sales
 from shelfcast.operators.panel import dense_panel
-from shelfcast.operators.relational import narrow_to
-from shelfcast.session import cached
+from shelfcast.operators.relational import narrow_to, summarise_groups
 from shelfcast.sources.results import ResultFolder
-from shelfcast.sources.tables import KeyedTable, PartitionedTable, by_month
-
-
-def _in_weeks_of(history: DataFrame, sales: DataFrame) -> DataFrame:
-    """The sale fields of ``history`` in the weeks that ``sales`` touch; the calendar bounds that list."""
-    weeks = sales.agg(F.collect_set(week_start("date"))).first()[0]
-    if not weeks:
-        return sale_fields(history).limit(0)
-    return sale_fields(history.where(WeekSpan(min(weeks), max(weeks)).holds("date") & week_start("date").isin(weeks)))
+from shelfcast.sources.tables import KeyedTable, PartitionedTable, by_quarter, quarter_number
 
 
 class SalesLedger:
     """Clean sales lines, each stored once however often and however late it is delivered.
 
-    The table is its own record of what has been seen. Copies of a sale share its date, so a
-    delivery is compared only with the months it falls in.
+    The table is its own record of what has been seen. Sales that the raw ``history`` holds count as
+    seen too; it is read in place and never copied.
     """
 
-    def __init__(self, out: ResultFolder):
+    def __init__(self, out: ResultFolder, history: DataFrame | None = None):
         schema = schemas.schema(schemas.CLEAN_SALES, discount_given=schemas.BOOLEAN)
-        self._table = PartitionedTable(out.spark, out.path("clean_sales"), schema, by_month(week_start("date")))
+        self._table = PartitionedTable(out.spark, out.path("clean_sales"), schema, by_quarter("week_start"))
+        self._history = history
 
     def read(self) -> DataFrame:
-        """All clean lines."""
+        """All stored lines."""
         return self._table.read().select(*schemas.CLEAN_SALES.names)
 
-    def sales_near(self, sales: DataFrame) -> DataFrame:
-        """The stored sales of the months that ``sales`` touch, with their fields as first delivered."""
-        delivered_discount = F.when(F.col("discount_given"), F.col("discount_pct"))
-        return sale_fields(self._table.read_near(sales).withColumn("discount_pct", delivered_discount))
+    def add(self, sales: DataFrame) -> None:
+        """Append those usable raw sales that have not been seen."""
+        self.append(unseen_sales(sales, self.seen_in_weeks_of(sales)))
 
-    def add(self, sales: DataFrame, held_elsewhere: DataFrame | None = None) -> None:
-        """Append the usable sales that are neither stored here nor in the raw sales ``held_elsewhere``."""
-        known = self.sales_near(sales)
-        if held_elsewhere is not None:
-            known = known.unionByName(_in_weeks_of(held_elsewhere, sales))
-        new = unseen_sales(sales, known).withColumn("discount_given", F.isnotnull("discount_pct"))
-        self._table.append(as_demand_lines(new))
+    def append(self, unseen: DataFrame) -> None:
+        """Append sales that are known to be usable, distinct and unseen."""
+        self._table.append(as_demand_lines(with_week(unseen).withColumn("discount_given", F.isnotnull("discount_pct"))))
 
+    def seen_in_weeks_of(self, sales: DataFrame) -> DataFrame:
+        """The week and the sale fields, as delivered, of all that has been seen in the weeks that ``sales`` touch.
 
-class WeeklyDemandStore:
-    """Weekly demand that always equals one rollup of the raw sales ``history`` and every load applied.
+        Copies of a sale share its week, so nothing else need be read.
+        """
+        weeks: list[date] = sales.agg(F.collect_set(week_start("date"))).first()[0]
+        in_those_weeks = F.col("week_start").isin(weeks)
+        stored = self._table.read_partitions(set(map(quarter_number, weeks))).where(in_those_weeks)
+        as_delivered = stored.withColumn("discount_pct", F.when(F.col("discount_given"), F.col("discount_pct")))
+        seen = sale_fields(as_delivered, "week_start")
+        if self._history is None or not weeks:
+            return seen
+        history = self._history.where(WeekSpan(min(weeks), max(weeks)).holds("date"))
+        return seen.unionByName(with_week(sale_fields(history)).where(in_those_weeks))
 
-    Means and distinct counts cannot be adjusted from stored totals, so the weeks and SKUs that a
-    load touches are rolled up again from their lines. ``history`` is read in place, never copied.
-    """
+
+class WeeklyDemandStore:
+    """Weekly demand that always equals one rollup of the raw sales ``history`` and every load applied."""
 
     def __init__(self, out: ResultFolder, history: DataFrame | None = None):
         self._out = out
         self._history = history
-        self._ledger = SalesLedger(out)
+        self._ledger = SalesLedger(out.subfolder("weekly_demand_lines"), history)
         self._table = KeyedTable(
-            out.spark, out.path("weekly_demand"), schemas.WEEKLY_DEMAND, schemas.SKU_WEEK, by_month("week_start")
+            out.spark, out.path("weekly_demand"), schemas.WEEKLY_DEMAND, schemas.SKU_WEEK, by_quarter("week_start")
         )
 
     def read(self) -> DataFrame:
@@ -80,25 +78,31 @@ class WeeklyDemandStore:
     def start(self) -> None:
         """Store the history's weekly demand, unless an earlier run has done so."""
         if self._history is not None and not self._table.is_started():
-            self._table.replace(weekly_demand(clean_sales(self._history)))
+            self._table.replace(clean_and_roll_up(self._history))
 
     def apply(self, sales: DataFrame) -> None:
-        """Take in one load of raw sales."""
-        with cached(usable_sales(sales).withColumn("week_start", week_start("date"))) as load:
-            self._ledger.add(load)
-            nearby = self._ledger.sales_near(load)
-            if self._history is not None:
-                nearby = _in_weeks_of(nearby.unionByName(sale_fields(self._history)), load)
-            affected = narrow_to(nearby.withColumn("week_start", week_start("date")), load, schemas.SKU_WEEK)
-            self._table.upsert(weekly_demand(clean_sales(affected)))
+        """Take in one load of raw sales.
+
+        Means and distinct counts cannot be adjusted from stored totals, so each week and SKU with a
+        new line is rolled up again from all its lines. New lines are recorded last: until the table
+        reflects them, a rerun must still find them new.
+        """
+        load = with_week(usable_sales(sales))
+        seen = narrow_to(self._ledger.seen_in_weeks_of(load), load, schemas.SKU_WEEK)
+        pooled = self._out.scratch("pooled_sales", with_week(pool_sales(load, seen)))
+        new = pooled.where("is_new")
+        demand = summarise_groups(as_demand_lines(pooled), schemas.SKU_WEEK, weekly_demand)
+        self._table.upsert(demand.join(new.select(*schemas.SKU_WEEK).distinct(), list(schemas.SKU_WEEK)))
+        self._ledger.append(new)
 
     def apply_feed(self, feed: DataFrame) -> None:
         """Take in till feed lines as one load per month of delivery, oldest first; quarantine broken lines."""
-        month = by_month("delivered_at")
-        for load_id in sorted(feed.agg(F.collect_set(month)).first()[0]):
-            load = feed.where(month == load_id)
-            self._out.quarantine(f"sales_feed/load={load_id}", malformed_lines(load))
-            self.apply(parse_feed(load))
+        feed = feed.withColumn("load", F.date_format("delivered_at", "yyyy-MM"))
+        sales = self._out.scratch("feed_sales", usable_sales(parse_feed(feed), "load"))
+        for month in sorted(feed.agg(F.collect_set("load")).first()[0]):
+            in_load = F.col("load") == month
+            self._out.quarantine(f"feed_loads/load={month}", malformed_lines(feed.where(in_load).drop("load")))
+            self.apply(sales.where(in_load))
 
 
 class FeatureStore:
@@ -107,7 +111,7 @@ class FeatureStore:
     def __init__(self, out: ResultFolder, catalog: DataFrame):
         self._catalog = catalog
         self._table = KeyedTable(
-            out.spark, out.path("demand_features"), schemas.DEMAND_FEATURES, schemas.SKU_WEEK, by_month("week_start")
+            out.spark, out.path("demand_features"), schemas.DEMAND_FEATURES, schemas.SKU_WEEK, by_quarter("week_start")
         )
 
     def read(self) -> DataFrame:

@@ -4,19 +4,19 @@ Each stage reads what earlier stages stored, so it can also be started on its ow
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shelfcast.functions.calendar import require_mondays
-from shelfcast.jobs.progress import EXPLORE, FORECAST, INGEST, RISK, Stage
+from shelfcast.jobs.progress import EXPLORE, FORECAST, INGEST, RISK, STAGES, Stage
 from shelfcast.models.demand import fit_demand_model
-from shelfcast.operators.backtesting import DEFAULT_CUTOFFS, backtest, backtest_metrics
+from shelfcast.operators.backtesting import backtest, backtest_metrics
 from shelfcast.operators.catalog import sku_catalog, with_category_codes
-from shelfcast.operators.cleaning import clean_sales, dedupe_exact
-from shelfcast.operators.demand import weekly_demand
+from shelfcast.operators.cleaning import dedupe_exact
+from shelfcast.operators.demand import clean_and_roll_up
 from shelfcast.operators.exploration import seasonality, slow_movers, top_skus, weekly_trend
 from shelfcast.operators.forecasting import Trainer, final_forecast
 from shelfcast.operators.inventory import inventory_by_sku
@@ -44,7 +44,7 @@ def run_ingest(input_dir: str, out: ResultFolder) -> None:
     with INGEST.attempt(out):
         out.write_all(
             {
-                "weekly_sku_demand_clean": weekly_demand(clean_sales(sales)),
+                "weekly_sku_demand_clean": clean_and_roll_up(sales),
                 "inventory_by_sku": inventory_by_sku(dimensions["inventory_snapshot"]),
                 "anomaly_flags": dedupe_exact(dimensions["sku_inventory_flags"]),
                 "data_quality_report": quality_report(dimensions),
@@ -67,9 +67,12 @@ def run_exploration(out: ResultFolder) -> None:
 
 
 def run_forecast(
-    input_dir: str, out: ResultFolder, trainer: Trainer = fit_demand_model, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
+    input_dir: str, out: ResultFolder, trainer: Trainer = fit_demand_model, cutoffs: Sequence[date] = ()
 ) -> None:
-    """Backtest at each cutoff, and forecast the next eight weeks with a model trained on all history."""
+    """Backtest at each cutoff, and forecast the next eight weeks with a model trained on all history.
+
+    Without ``cutoffs``, the folds are counted back from the latest week.
+    """
     weekly = out.read("weekly_sku_demand_clean")
     catalog = sku_catalog(read_input(out.spark, input_dir, "sku_master"))
     with FORECAST.attempt(out):
@@ -105,11 +108,11 @@ def run_planning(
     input_dir: str,
     out: ResultFolder,
     trainer: Trainer = fit_demand_model,
-    cutoffs: Sequence[date] = DEFAULT_CUTOFFS,
+    cutoffs: Sequence[date] = (),
+    stages: Collection[Stage] = STAGES,
     resume: bool = False,
 ) -> list[Stage]:
-    """Run all four stages and return those that ran. With ``resume``, finished stages are kept."""
-    require_inputs(out.spark, input_dir, PLANNING_INPUTS)
+    """Run ``stages``, by default all four, and return those that ran. With ``resume``, finished ones are kept."""
     require_mondays(*cutoffs)
     steps = {
         INGEST: partial(run_ingest, input_dir, out),
@@ -119,10 +122,8 @@ def run_planning(
     }
     ran = []
     for stage, run in steps.items():
-        if resume and stage.is_finished(out):
-            log.info("Keeping the finished %s stage", stage.name)
-            continue
-        log.info("Running the %s stage", stage.name)
-        run()
-        ran.append(stage)
+        if stage in stages and not (resume and stage.is_finished(out)):
+            log.info("Running the %s stage", stage.name)
+            run()
+            ran.append(stage)
     return ran

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from shelfcast import schemas
 from shelfcast.operators import dashboard
+from shelfcast.operators.demand import recent_weeks
 from shelfcast.operators.relational import stack
 from shelfcast.operators.risk import MARKDOWN, REORDER
 from shelfcast.operators.risk_reports import action_lists, action_summary
 from shelfcast.operators.scorecards import sku_scorecard
 from shelfcast.sources.results import ResultFolder
 
+DASHBOARD_FOLDER = "dashboard"
+
 _LIST_OF_ACTION = {REORDER: "reorder_list", MARKDOWN: "markdown_list"}
 
 
@@ -65,6 +68,15 @@ def publish_scorecards(out: ResultFolder) -> DataFrame:
     return read_scorecards(out)
 
 
+def publish_run(catalog: DataFrame, out: ResultFolder) -> None:
+    """Publish everything for a finished planning run; the dashboard's tables go to a subfolder."""
+    risk, forecast = out.read("sku_risk_scoring"), out.read("forecast_next_8_weeks")
+    recent_demand = recent_weeks(out.read("weekly_sku_demand_clean"))
+    publish_dashboard(out.subfolder(DASHBOARD_FOLDER), catalog, risk, forecast, recent_demand)
+    publish_action_lists(out, risk)
+    publish_scorecards(out)
+
+
 def read_scorecards(out: ResultFolder) -> DataFrame:
     """The published scorecards."""
     return out.spark.read.json(out.path("sku_scorecards"), schema=schemas.SCORECARDS, mode="FAILFAST")

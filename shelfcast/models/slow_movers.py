@@ -2,50 +2,42 @@
 
 from functools import partial
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import WEEKS_PER_YEAR, WeekSpan, weeks_between
-from shelfcast.functions.numeric import total
-from shelfcast.models.demand import training_tasks
-from shelfcast.operators.cleaning import fill_zero
+from shelfcast.functions.calendar import RECENT_WEEKS, WEEKS_PER_YEAR, WeekSpan, weeks_between
+from shelfcast.functions.numeric import at_least_zero, total
 from shelfcast.operators.flags import mark_flagged
 from shelfcast.operators.inventory import with_stock_levels
 from shelfcast.operators.relational import stack
+from shelfcast.schemas import STOCK_LEVELS
 from shelfcast.session import run_together
 from shelfcast.sources.storage import materialize
 
 FOLDS = 5
 
-_FOREST = {"numTrees": 100, "maxDepth": 5, "minInstancesPerNode": 3, "seed": 42}
+# The measures are strongly correlated and the flags noisy, which calls for firm regularisation.
+_FIT = {"regParam": 0.1, "tol": 1e-4}
 
 
 def sku_profiles(weekly: DataFrame, catalog: DataFrame, stock: DataFrame, span: WeekSpan) -> DataFrame:
-    """Each catalog SKU's ``profile``: how much and how lately it sold, and how long its stock would last."""
-    quarter, year = span.tail(13), span.tail(WEEKS_PER_YEAR)
+    """Each catalog SKU's ``profile``: how much and how lately it sold, and the stock it holds.
+
+    All are logarithms, so that a linear model can form ratios such as weeks of cover by itself.
+    """
+    quarter, year = span.tail(RECENT_WEEKS), span.tail(WEEKS_PER_YEAR)
     measures = {
         "month_units": total("units_sold", where=span.tail(4).holds()),
         "quarter_units": total("units_sold", where=quarter.holds()),
         "year_units": total("units_sold", where=year.holds()),
         "quarter_selling_weeks": F.count_if(quarter.holds()),
-        "recency": weeks_between(F.lit(year.first), F.max("week_start")) + 1,
+        "idle_weeks": weeks_between(F.max("week_start"), F.lit(span.last)),
     }
     demand = weekly.where(year.holds()).groupBy("sku_id").agg(*(v.alias(name) for name, v in measures.items()))
-
-    def ratio(numerator: str, denominator: str) -> Column:
-        return F.col(numerator) / F.greatest(denominator, F.lit(1.0))
-
-    profile = F.array(
-        *measures,
-        "stock_on_hand",
-        ratio("quarter_units", "year_units"),
-        ratio("stock_on_hand", "quarter_units"),
-        ratio("stock_on_hand", "year_units"),
-        ratio("stock_on_hand", "reorder_point"),
-    )
-    skus = fill_zero(catalog.select("sku_id").join(demand, "sku_id", "left"), list(measures))
+    skus = catalog.select("sku_id").join(demand, "sku_id", "left").fillna({"idle_weeks": WEEKS_PER_YEAR}).fillna(0)
+    profile = F.array(*(F.log1p(at_least_zero(name)) for name in (*measures, *STOCK_LEVELS)))
     return with_stock_levels(skus, stock).select("sku_id", profile.alias("profile"))
 
 
@@ -56,15 +48,14 @@ def _score_fold(examples: DataFrame, fold: int) -> DataFrame:
     if flagged in (0, rows):
         # With a single class there is nothing to tell apart, and the smoothed base rate is all we know.
         return held_out.select("sku_id", "flagged", F.lit((flagged + 1) / (rows + 2)).alias("score"))
-    train = train.repartition(training_tasks(train.sparkSession, rows), "sku_id").sortWithinPartitions("sku_id")
-    scored = RandomForestClassifier(labelCol="flagged", **_FOREST).fit(train).transform(held_out)
+    scored = LogisticRegression(labelCol="flagged", **_FIT).fit(train).transform(held_out)
     return scored.select("sku_id", "flagged", vector_to_array(F.col("probability"))[1].alias("score"))
 
 
 def slow_mover_scores(profiles: DataFrame, flags: DataFrame, folds: int = FOLDS) -> DataFrame:
     """Each SKU's estimated chance of being flagged as a slow mover.
 
-    SKUs are dealt into folds by a hash of their id, and each fold is scored by a random forest
+    SKUs are dealt into folds by a hash of their id, and each fold is scored by a logistic regression
     trained on the others. A SKU's own flag therefore has no bearing on its score.
     """
     examples = materialize(

@@ -97,14 +97,13 @@ def backtest_predictions(panel: DataFrame, scorers: Mapping[date, Scorer], horiz
     return seasonal_naive(align_forecast(test, forecasts), panel).select(*schemas.BACKTEST_PREDICTIONS.names)
 
 
-def backtest(
-    panel: DataFrame, trainer: Trainer, cutoffs: Sequence[date] = DEFAULT_CUTOFFS, horizon: int = HORIZON_WEEKS
-) -> DataFrame:
+def backtest(panel: DataFrame, trainer: Trainer, cutoffs: Sequence[date] = (), horizon: int = HORIZON_WEEKS) -> DataFrame:
     """Train afresh at each cutoff, all folds side by side, and return their backtest predictions.
 
-    The panel is read many times, so pass a stored one.
+    Without ``cutoffs``, the rolling ones are used. The panel is read many times, so pass a stored one.
     """
-    cutoffs = cutoffs_within(week_span(panel), cutoffs, horizon)
+    span = week_span(panel)
+    cutoffs = cutoffs_within(span, cutoffs or rolling_cutoffs(span), horizon)
     training_sets = [demand_features(split_at(panel, cutoff)[0]) for cutoff in cutoffs]
     scorers = run_together(panel.sparkSession, (partial(trainer, rows) for rows in training_sets))
     return backtest_predictions(panel, dict(zip(cutoffs, scorers, strict=True)), horizon)

@@ -73,20 +73,23 @@ def usable_sales(sales: DataFrame, *carry: str) -> DataFrame:
     return positive_sales(drop_incomplete(sale_fields(sales, *carry)))
 
 
-def as_demand_lines(sales: DataFrame) -> DataFrame:
-    """Give usable sales their week and promotion flag, and count a missing discount as none."""
-    return fill_zero(sales, ["discount_pct"]).withColumns(
-        {"week_start": week_start("date"), "promo_flag": promo_flag("promo_id")}
-    )
+def with_week(sales: DataFrame) -> DataFrame:
+    """Add ``week_start``, the Monday of each sale's week."""
+    return sales.withColumn("week_start", week_start("date"))
+
+
+def as_demand_lines(distinct_sales: DataFrame) -> DataFrame:
+    """Add the promotion flag, and count a missing discount as none."""
+    return fill_zero(distinct_sales, ["discount_pct"]).withColumn("promo_flag", promo_flag("promo_id"))
 
 
-def clean_sales(sales: DataFrame, *per: str) -> DataFrame:
-    """One demand line per distinct usable sale, or per distinct sale within each ``per`` group.
+def clean_sales(sales: DataFrame) -> DataFrame:
+    """One demand line per distinct usable sale.
 
     Unusable lines go before the shuffle. Discounts are filled after it, so two lines that differ
     only in a missing versus a zero discount are two sales.
     """
-    return as_demand_lines(usable_sales(sales, *per).distinct())
+    return as_demand_lines(with_week(usable_sales(sales).distinct()))
 
 
 def cleaning_audit(sales: DataFrame) -> DataFrame:

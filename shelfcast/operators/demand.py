@@ -1,18 +1,21 @@
-"""Rolling demand lines up to weeks.
+"""Rolling demand lines up to weeks."""
 
-All rollups are plain aggregations, so a best seller's lines are combined in every task before they
-are shuffled, and exact distinct counts are spread by the counted id rather than by the SKU.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import NO_WEEKS, RECENT_WEEKS, WeekSpan, add_weeks, week_start
 from shelfcast.functions.numeric import total
-from shelfcast.operators.cleaning import usable_sales
-from shelfcast.operators.relational import stack
+from shelfcast.operators.cleaning import (
+    as_demand_lines,
+    drop_incomplete,
+    positive_sales,
+    sale_fields,
+    usable_sales,
+    with_week,
+)
+from shelfcast.operators.relational import stack, summarise_groups
 from shelfcast.schemas import SALE_FIELDS, SKU_WEEK
 
 
@@ -32,31 +35,75 @@ def recent_weeks(weekly: DataFrame, weeks: int = RECENT_WEEKS) -> DataFrame:
     return weekly.where(week_span(weekly).tail(weeks).holds())
 
 
-def _units_and_revenue() -> list[Column]:
-    return [F.sum("quantity").alias("units_sold"), F.sum("total_value").alias("revenue")]
+def weekly_units(lines: DataFrame) -> DataFrame:
+    """Units and revenue of clean lines per week and SKU with a sale; all that forecasting needs."""
+    return lines.groupBy(*SKU_WEEK).agg(F.sum("quantity").alias("units_sold"), F.sum("total_value").alias("revenue"))
 
 
-def weekly_units(lines: DataFrame) -> DataFrame:
-    """Units and revenue per week and SKU with a sale; all that forecasting needs."""
-    return lines.groupBy(*SKU_WEEK).agg(*_units_and_revenue())
+def _sums_and_distinct_counts(
+    lines: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], distinct: Mapping[str, str]
+) -> DataFrame:
+    """Per group, the named ``sums`` and the exact number of non-null values of each ``distinct`` column.
+
+    Each line is repeated once per counted column and the sums ride along on the first repeat, which
+    is one copy of the data fewer than ``count_distinct`` beside ``sum`` makes.
+    """
+    counted = F.col("_counted")
+    return (
+        lines.select("*", F.posexplode(F.array(*distinct.values())).alias("_counted", "_id"))
+        .groupBy(*keys, "_counted", "_id")
+        .agg(*(F.sum(F.when(counted == 0, value)).alias(name) for name, value in sums.items()))
+        .groupBy(*keys)
+        .agg(
+            *(F.sum(name).alias(name) for name in sums),
+            *(F.count_if((counted == i) & F.isnotnull("_id")).alias(name) for i, name in enumerate(distinct)),
+        )
+    )
 
 
 def weekly_demand(lines: DataFrame, *per: str) -> DataFrame:
-    """The eight demand measures per week and SKU with a sale, and per ``per`` group if given.
+    """The eight demand measures of clean lines per week and SKU with a sale, and per ``per`` group if given.
 
     Means are per line, not weighted by quantity. Distinct counts are exact and skip nulls.
     """
-    return lines.groupBy(*SKU_WEEK, *per).agg(
-        *_units_and_revenue(),
-        F.avg("unit_price").alias("avg_unit_price"),
-        F.avg("discount_pct").alias("avg_discount_pct"),
-        F.avg("promo_flag").alias("promo_txn_share"),
-        F.count_distinct("receipt_id").alias("transactions"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("store_id").alias("stores"),
+    sums = {
+        "units_sold": F.col("quantity"),
+        "revenue": F.col("total_value"),
+        "prices": F.col("unit_price"),
+        "priced_lines": F.isnotnull("unit_price").cast("int"),
+        "discounts": F.col("discount_pct"),
+        "promoted_lines": F.col("promo_flag"),
+        "lines": F.lit(1),
+    }
+    distinct = {"stores": "store_id", "transactions": "receipt_id", "customers": "customer_id"}
+    return _sums_and_distinct_counts(lines, [*SKU_WEEK, *per], sums, distinct).select(
+        *SKU_WEEK,
+        *per,
+        "units_sold",
+        "revenue",
+        F.try_divide("prices", "priced_lines").alias("avg_unit_price"),
+        (F.col("discounts") / F.col("lines")).alias("avg_discount_pct"),
+        (F.col("promoted_lines") / F.col("lines")).alias("promo_txn_share"),
+        "transactions",
+        "customers",
+        "stores",
     )
 
 
+def clean_and_roll_up(
+    sales: DataFrame, rollup: Callable[[DataFrame], DataFrame] = weekly_demand, per: Sequence[str] = ()
+) -> DataFrame:
+    """Clean raw sales and apply a ``rollup`` by week and SKU, sharing one shuffle between the two.
+
+    With ``per``, each such group is cleaned on its own and the lines keep those columns.
+    """
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return rollup(as_demand_lines(positive_sales(drop_incomplete(rows)).distinct()))
+
+    return summarise_groups(with_week(sale_fields(sales, *per)), SKU_WEEK, summarise)
+
+
 def merge_weekly(rollups: Sequence[DataFrame]) -> DataFrame:
     """Combine the weekly demand of separately processed batches whose lines are no longer at hand.
 
@@ -77,17 +124,15 @@ def merge_weekly(rollups: Sequence[DataFrame]) -> DataFrame:
 
 
 def store_weekly_demand(lines: DataFrame) -> DataFrame:
-    """Weekly demand per store and SKU, with the store's share of the SKU's units that week."""
-    return (
-        lines.where(F.isnotnull("store_id"))
-        .groupBy("week_start", "store_id", "sku_id")
-        .agg(
-            *_units_and_revenue(),
-            F.count_distinct("receipt_id").alias("transactions"),
-            F.count_distinct("customer_id").alias("customers"),
-        )
-        .withColumn("store_share", F.col("units_sold") / F.sum("units_sold").over(Window.partitionBy(*SKU_WEEK)))
+    """Weekly demand of clean lines per store and SKU, with the store's share of the SKU's units that week."""
+    per_store = _sums_and_distinct_counts(
+        lines.where(F.isnotnull("store_id")),
+        ["week_start", "store_id", "sku_id"],
+        sums={"units_sold": F.col("quantity"), "revenue": F.col("total_value")},
+        distinct={"transactions": "receipt_id", "customers": "customer_id"},
     )
+    chain_units = F.sum("units_sold").over(Window.partitionBy(*SKU_WEEK))
+    return per_store.withColumn("store_share", F.col("units_sold") / chain_units)
 
 
 def late_restatement(sales: DataFrame) -> DataFrame:
@@ -99,7 +144,7 @@ def late_restatement(sales: DataFrame) -> DataFrame:
     lines = usable_sales(sales, "loaded_on").groupBy(*SALE_FIELDS).agg(F.min("loaded_on").alias("arrival"))
     late_sku = F.when(F.col("arrival") > add_weeks("week_start", 1), F.col("sku_id"))
     return (
-        lines.withColumn("week_start", week_start("date"))
+        with_week(lines)
         .withColumn("late_sku", late_sku)
         .groupBy("week_start")
         .agg(

@@ -12,9 +12,10 @@ from shelfcast.functions.text import (
     split_csv_record,
     unquote,
 )
-from shelfcast.operators.cleaning import rejection_reason, usable_sales
+from shelfcast.operators.cleaning import rejection_reason, sale_fields, usable_sales
 from shelfcast.operators.relational import narrow_to, stack
 from shelfcast.schemas import SALE_FIELDS, SALE_NUMBERS
+from shelfcast.sources.storage import materialize
 
 HEADER = ",".join(SALE_FIELDS)
 MALFORMED = "malformed"
@@ -57,25 +58,24 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
     return malformed_lines(feed).withColumn("reason", F.lit(MALFORMED)).unionByName(unusable)
 
 
-def unseen_sales(sales: DataFrame, history: DataFrame) -> DataFrame:
-    """The sale fields of each distinct usable sale that ``history`` does not hold.
+def pool_sales(arrived: DataFrame, held: DataFrame) -> DataFrame:
+    """The distinct usable sales of both inputs, with ``is_new`` true for those that ``held`` lacks.
 
     Both sides meet in one aggregation, which also collapses their repeats before the shuffle.
     """
-    arrived = usable_sales(sales)
-    held = narrow_to(usable_sales(history), arrived, SALE_FIELDS)
-    return (
-        stack([held.withColumn("seen", F.lit(True)), arrived.withColumn("seen", F.lit(False))])
-        .groupBy(*SALE_FIELDS)
-        .agg(F.bool_or("seen").alias("seen"))
-        .where(~F.col("seen"))
-        .drop("seen")
-    )
+    sides = [usable_sales(sales).withColumn("is_new", F.lit(new)) for sales, new in ((held, False), (arrived, True))]
+    return stack(sides).groupBy(*SALE_FIELDS).agg(F.bool_and("is_new").alias("is_new"))
+
+
+def unseen_sales(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """The sale fields of each distinct usable sale that ``history`` does not hold."""
+    held = narrow_to(sale_fields(history), sale_fields(sales), SALE_FIELDS)
+    return pool_sales(sales, held).where("is_new").drop("is_new")
 
 
 def _usable_lines_per_file(feed: DataFrame, history: DataFrame) -> DataFrame:
     """Per file: its usable lines, those the history holds, and those that first deliver a new sale."""
-    usable = usable_sales(parse_feed(feed), "file_name", "line_id")
+    usable = materialize(usable_sales(parse_feed(feed), "file_name", "line_id"))
     held = narrow_to(usable_sales(history), usable, SALE_FIELDS)
     # As one struct, the ten fields join with nulls equal.
     sale = F.struct(*SALE_FIELDS).alias("sale")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import WeekSpan, add_weeks, each_week
 from shelfcast.operators.demand import week_span
+from shelfcast.session import shuffle_partitions
 
 
 def fill_weeks(series: DataFrame, weekly: DataFrame, key: str, measures: Sequence[str], span: WeekSpan) -> DataFrame:
@@ -23,9 +24,12 @@ def fill_weeks(series: DataFrame, weekly: DataFrame, key: str, measures: Sequenc
         "_to": F.coalesce(add_weeks(F.lead("_observed").over(in_series), -1), F.lit(span.last)),
     }
     was_observed = F.col("week_start") == F.col("_observed")
+    # Adaptive execution would size the tasks by the sparse input, not by the dense rows they make.
+    tasks = shuffle_partitions(series.sparkSession)
     return (
         series.where(F.lit(bool(span)))
-        .join(observed, key, "left")
+        .repartition(tasks, key)
+        .join(observed.repartition(tasks, key).hint("merge"), key, "left")
         .withColumns(stretch)
         .withColumn("week_start", each_week(F.col("_from"), F.col("_to")))
         .select(

@@ -1,17 +1,21 @@
 """General building blocks for tables too large, or too skewed, for the obvious Spark call."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import or_zero
+from shelfcast.session import shuffle_partitions
 from shelfcast.sources.storage import materialize
 
 # Each broadcast key is one 64-bit hash, so this bounds the broadcast at a few tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A task is overloaded beyond this multiple of an even share of the rows.
+_MAX_TASK_IMBALANCE = 2
+
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
@@ -24,17 +28,35 @@ def with_empty_groups(rows: DataFrame, key: str, values: Sequence[str | int]) ->
     return rows.unionByName(groups, allowMissingColumns=True)
 
 
+def summarise_groups(rows: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run ``summarise``, a chain of aggregations that all group by ``keys``, with as few shuffles as is safe.
+
+    Partitioned by ``keys``, the whole chain needs one shuffle. But that shuffle combines nothing and
+    cannot split a group. So a first pass counts what each task would receive, and the groups of
+    overloaded tasks take the ordinary route instead: combined, and shuffled anew, at every step.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    task = F.pmod(F.hash(*keys), F.lit(tasks))
+    loads = dict(rows.groupBy(task).count().collect())
+    limit = _MAX_TASK_IMBALANCE * sum(loads.values()) / tasks
+    overloaded = [number for number, load in loads.items() if load > limit]
+    if not overloaded:
+        return summarise(rows.repartition(tasks, *keys))
+    diverted = task.isin(overloaded)
+    return summarise(rows.where(~diverted).repartition(tasks, *keys)).unionByName(summarise(rows.where(diverted)))
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop, without a shuffle, rows whose key is certainly not in ``wanted``. Null keys match.
 
     This only saves work for an exact step that follows. It keeps or drops each key as a whole, but
-    may keep unwanted keys: all of them when ``wanted`` has too many to broadcast.
+    may keep unwanted keys: all of them when ``wanted`` is too large to broadcast.
     """
-    fingerprint = F.xxhash64(*keys)
-    fingerprints = wanted.select(fingerprint.alias("_wanted")).distinct()
-    if fingerprints.count() > max_keys:
+    if wanted.count() > max_keys:
         return rows
-    return rows.join(F.broadcast(fingerprints), fingerprint == F.col("_wanted"), "left_semi")
+    fingerprint = F.xxhash64(*keys)
+    fingerprints = F.broadcast(wanted.select(fingerprint.alias("_wanted")))
+    return rows.join(fingerprints, fingerprint == F.col("_wanted"), "left_semi")
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column], k: int, rank: str) -> DataFrame:

@@ -9,8 +9,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfcast.functions.calendar import RECENT_WEEKS, week_start
-from shelfcast.operators.cleaning import usable_sales
+from shelfcast.functions.calendar import RECENT_WEEKS
+from shelfcast.operators.cleaning import usable_sales, with_week
 from shelfcast.schemas import SKU_WEEK
 
 # 2**13 HyperLogLog registers: at most about 8 KB per summary, for a standard error near 1.2%.
@@ -28,8 +28,7 @@ def _id_sketch(column: str) -> Column:
 def weekly_reach(sales: DataFrame) -> DataFrame:
     """Estimated distinct receipts and customers per week and SKU, in a single shuffle."""
     return (
-        usable_sales(sales)
-        .withColumn("week_start", week_start("date"))
+        with_week(usable_sales(sales))
         .groupBy(*SKU_WEEK)
         .agg(
             F.hll_sketch_estimate(_id_sketch("receipt_id")).alias("transactions"),
@@ -45,8 +44,7 @@ def customer_sketches(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     skew the join.
     """
     return (
-        usable_sales(sales)
-        .withColumn("week_start", week_start("date"))
+        with_week(usable_sales(sales))
         .groupBy(*SKU_WEEK)
         .agg(_id_sketch("customer_id").alias("customers"))
         .join(catalog.where(F.isnotnull("category")).select("sku_id", "category"), "sku_id")

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.calendar import RECENT_WEEKS
 from shelfcast.jobs import publishing
 from shelfcast.operators import dashboard
-from shelfcast.operators.demand import weekly_demand
 from shelfcast.plans.retail import Retail, result_folder
 from shelfcast.sources.storage import materialize
 
@@ -20,7 +18,7 @@ def dashboard_refresh(
     """Publish the dashboard's tables and return the headline figures of all SKUs and of each category."""
     retail, folder = Retail(spark, data_dir), result_folder(spark, out_dir)
     forecast = materialize(retail.naive_forecast)
-    recent = weekly_demand(retail.lines(retail.history.tail(RECENT_WEEKS)))
+    recent = retail.weekly_demand(retail.recent)
     publishing.publish_dashboard(folder, retail.catalog, retail.risk(forecast), forecast, recent)
     return publishing.headline_figures(folder, category, sku_id)
 

@@ -2,20 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.calendar import RECENT_WEEKS
 from shelfcast.jobs.planning import run_exploration
 from shelfcast.operators import exploration
 from shelfcast.operators.cleaning import dedupe_exact
-from shelfcast.operators.demand import weekly_demand
 from shelfcast.plans.retail import Retail, result_folder
 
 
 def explore_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store weekly demand and flags, run the exploration stage on them, and return its weekly trend."""
     retail, out = Retail(spark, data_dir), result_folder(spark, out_dir)
-    out.write_all(
-        {"weekly_sku_demand_clean": weekly_demand(retail.lines()), "anomaly_flags": dedupe_exact(retail.flags)}
-    )
+    out.write_all({"weekly_sku_demand_clean": retail.weekly_demand(), "anomaly_flags": dedupe_exact(retail.flags)})
     run_exploration(out)
     return out.read("eda_weekly_trend")
 
@@ -44,8 +40,7 @@ def top_skus_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def slow_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each SKU flagged as a slow mover sold in the latest thirteen weeks."""
     retail = Retail(spark, data_dir)
-    recent = retail.line_demand(retail.history.tail(RECENT_WEEKS))
-    return exploration.slow_mover_sales(dedupe_exact(retail.flags), recent)
+    return exploration.slow_mover_sales(dedupe_exact(retail.flags), retail.line_demand(retail.recent))
 
 
 def category_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

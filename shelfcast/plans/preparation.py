@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.calendar import RECENT_WEEKS
 from shelfcast.operators import catalog, cleaning, demand, feed
 from shelfcast.plans.retail import Retail, result_folder
 from shelfcast.schemas import SALE_FIELDS
@@ -39,23 +38,25 @@ def anomaly_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight demand measures for every week and SKU with a sale."""
-    return demand.weekly_demand(Retail(spark, data_dir).lines())
+    return Retail(spark, data_dir).weekly_demand()
 
 
 def recent_weekly_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the latest thirteen weeks of weekly demand, the history that the dashboard shows."""
     retail = Retail(spark, data_dir)
-    recent = demand.weekly_demand(retail.lines(retail.history.tail(RECENT_WEEKS)))
-    return result_folder(spark, out_dir).store("weekly_demand_recent", recent)
+    return result_folder(spark, out_dir).store("weekly_demand_recent", retail.weekly_demand(retail.recent))
 
 
 def store_weekly_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store weekly demand per store and SKU, the grain at which stock is held."""
-    per_store = demand.store_weekly_demand(Retail(spark, data_dir).lines())
+    per_store = demand.clean_and_roll_up(Retail(spark, data_dir).sales, demand.store_weekly_demand)
     return result_folder(spark, out_dir, "parquet").store("store_weekly_demand", per_store)
 
 
 def merge_weekly_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly demand merged from the rollups of the nightly loads, each cleaned on its own."""
-    lines = cleaning.clean_sales(Retail(spark, data_dir).sales, "loaded_on")
-    return demand.merge_weekly([demand.weekly_demand(lines, "loaded_on")])
+
+    def merged_loads(lines: DataFrame) -> DataFrame:
+        return demand.merge_weekly([demand.weekly_demand(lines, "loaded_on")])
+
+    return demand.clean_and_roll_up(Retail(spark, data_dir).sales, merged_loads, per=["loaded_on"])

@@ -6,11 +6,11 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.functions.calendar import HORIZON_WEEKS, WEEKS_PER_YEAR, WeekSpan
+from shelfcast.functions.calendar import HORIZON_WEEKS, RECENT_WEEKS, WEEKS_PER_YEAR, WeekSpan
 from shelfcast.operators.backtesting import backtest_predictions, replay_span
 from shelfcast.operators.catalog import sku_catalog, with_category_codes
 from shelfcast.operators.cleaning import clean_sales, sale_fields
-from shelfcast.operators.demand import sales_span, weekly_units
+from shelfcast.operators.demand import clean_and_roll_up, sales_span, weekly_units
 from shelfcast.operators.feed import parse_feed
 from shelfcast.operators.forecasting import (
     RECURSIVE_MEAN_WEEKS,
@@ -71,6 +71,11 @@ class Retail:
         """The weeks from the first sale to the last."""
         return sales_span(self.sales)
 
+    @property
+    def recent(self) -> WeekSpan:
+        """The latest thirteen weeks of the history."""
+        return self.history.tail(RECENT_WEEKS)
+
     @property
     def horizon(self) -> WeekSpan:
         """The weeks to be forecast."""
@@ -81,9 +86,12 @@ class Retail:
         """The weeks whose sales the seasonal-naive forecast repeats."""
         return self.horizon.shift(-WEEKS_PER_YEAR)
 
+    def _sales_in(self, weeks: WeekSpan | None) -> DataFrame:
+        return self.sales if weeks is None else self.sales.where(weeks.holds("date"))
+
     def lines(self, weeks: WeekSpan | None = None) -> DataFrame:
         """Clean sales lines."""
-        return clean_sales(self.sales if weeks is None else self.sales.where(weeks.holds("date")))
+        return clean_sales(self._sales_in(weeks))
 
     def line_demand(self, weeks: WeekSpan | None = None) -> DataFrame:
         """Clean lines under the column names of demand, for totals that can skip the weekly rollup."""
@@ -93,6 +101,10 @@ class Retail:
         """Units and revenue per week and SKU with a sale."""
         return weekly_units(self.lines(weeks))
 
+    def weekly_demand(self, weeks: WeekSpan | None = None) -> DataFrame:
+        """All eight demand measures per week and SKU with a sale."""
+        return clean_and_roll_up(self._sales_in(weeks))
+
     def panel(self, weeks: WeekSpan | None = None, coded: bool = False) -> DataFrame:
         """The dense panel, or its part within ``weeks``; with category codes if ``coded``."""
         span = self.history if weeks is None else self.history & weeks

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.demand_updates import FeatureStore, WeeklyDemandStore
 from shelfcast.jobs.stock_updates import StoreStock, rescore_stored_risk
-from shelfcast.operators.cleaning import as_demand_lines, usable_sales
+from shelfcast.operators.cleaning import usable_sales, with_week
 from shelfcast.operators.inventory import stock_positions
 from shelfcast.plans.retail import Retail, RetailWithFeed, result_folder
 
@@ -23,7 +23,7 @@ def demand_features_refresh(spark: SparkSession, data_dir: str, out_dir: str | N
     before, after = Retail(spark, data_dir), RetailWithFeed(spark, data_dir)
     store = FeatureStore(result_folder(spark, out_dir), before.coded_catalog)
     store.rebuild(before.weekly(), before.history)
-    store.refresh(after.weekly(), after.history, changed=as_demand_lines(usable_sales(after.feed_sales)))
+    store.refresh(after.weekly(), after.history, changed=with_week(usable_sales(after.feed_sales)))
     return store.read()
 
 

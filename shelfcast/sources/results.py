@@ -1,7 +1,7 @@
 """Result tables, stored as headed CSV or Parquet and read back with their types and text intact."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,9 @@ from pyspark.sql.types import StructType
 
 from shelfcast import schemas
 from shelfcast.errors import MissingInputError
-from shelfcast.session import run_together
+from shelfcast.session import cached, run_together
 from shelfcast.sources.inputs import with_declared_types
-from shelfcast.sources.storage import exists, join_path
+from shelfcast.sources.storage import exists, join_path, materialize
 
 FORMATS = ("csv", "parquet")
 
@@ -49,6 +49,7 @@ RESULT_TABLES = {
     "sku_master": ResultTable(schemas.SKU_MASTER),
     "weekly_demand_recent": ResultTable(schemas.WEEKLY_DEMAND),
     "store_weekly_demand": ResultTable(schemas.STORE_WEEKLY_DEMAND),
+    "forecast_tracking": ResultTable(schemas.FORECAST_TRACKING),
     "customer_sketches": ResultTable(schemas.CUSTOMER_SKETCHES),
 }
 
@@ -62,9 +63,13 @@ def write_stage(rows: DataFrame, path: str, order_by: Sequence[str] = (), fmt: s
     """Replace the table at ``path``. With ``order_by``, its files are in order when read by name."""
     if fmt not in FORMATS:
         raise ValueError(f"Unknown format {fmt!r}; choose from {', '.join(FORMATS)}")
-    if order_by:
-        rows = rows.orderBy(*(F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order_by))
-    rows.write.format(fmt).options(**(_CSV_WRITE if fmt == "csv" else {})).mode("overwrite").save(path)
+    if not order_by:
+        rows.write.format(fmt).options(**(_CSV_WRITE if fmt == "csv" else {})).mode("overwrite").save(path)
+        return
+    order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order_by]
+    # Sorting reads its input twice, first to find where to cut it.
+    with cached(rows):
+        write_stage(rows.orderBy(*order), path, fmt=fmt)
 
 
 def read_stage(spark: SparkSession, path: str, name: str, fmt: str = "csv") -> DataFrame:
@@ -88,6 +93,10 @@ class ResultFolder:
         """Where a table or other item of this folder lives."""
         return join_path(self.root, *names)
 
+    def subfolder(self, name: str) -> "ResultFolder":
+        """A result folder of the same format inside this one."""
+        return replace(self, root=self.path(name))
+
     def has(self, name: str) -> bool:
         """Whether the table's last write ran to its end."""
         return exists(self.spark, self.path(name, "_SUCCESS"))
@@ -113,6 +122,10 @@ class ResultFolder:
         self.write(name, rows)
         return self.read(name)
 
+    def scratch(self, name: str, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a working table, which lasts until the name is used again."""
+        return materialize(rows, self.path("work", name))
+
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Set rejected rows aside under ``quarantine/<name>``, as Parquet so that they stay exact."""
         write_stage(rows, self.path("quarantine", name), fmt="parquet")

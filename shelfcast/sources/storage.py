@@ -92,9 +92,12 @@ def new_workspace(spark: SparkSession) -> str:
     return join_path(shared_folder(spark), f"shelfcast-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a table in the shared folder, where it outlives any executor."""
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a table that outlives any executor, by default in the shared folder.
+
+    A step that recurs passes its own ``path``, so that each run replaces the last one's table.
+    """
     spark = rows.sparkSession
-    path = new_workspace(spark)
-    rows.write.parquet(path)
+    path = new_workspace(spark) if path is None else path
+    rows.write.mode("overwrite").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

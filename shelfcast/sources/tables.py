@@ -1,14 +1,14 @@
 """Plain partitioned Parquet tables that grow by appends or upserts, one writing job at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast import schemas
-from shelfcast.session import cached
-from shelfcast.sources.storage import exists, read_marker, read_parquet_or_empty, write_marker
+from shelfcast.sources.storage import exists, materialize, read_marker, read_parquet_or_empty, write_marker
 
 PART = "part"
 HASH_PARTITIONS = 8
@@ -17,9 +17,14 @@ _STAGED = "staged"
 _PUBLISHED = "published"
 
 
-def by_month(day: Column | str) -> Column:
-    """Partition by calendar month, as ``yyyyMM``. Suits tables whose changes cluster in time."""
-    return F.year(day) * 100 + F.month(day)
+def by_quarter(day: str) -> Column:
+    """Partition by calendar quarter, as in ``20254``. Suits tables whose changes cluster in time."""
+    return F.year(day) * 10 + F.quarter(day)
+
+
+def quarter_number(day: date) -> int:
+    """The partition that ``by_quarter`` gives a day."""
+    return day.year * 10 + (day.month + 2) // 3
 
 
 def by_hash(key: str, partitions: int = HASH_PARTITIONS) -> Column:
@@ -41,9 +46,13 @@ class PartitionedTable:
         """All rows as they are now."""
         return self._stored().drop(PART)
 
+    def read_partitions(self, partitions: Iterable[int]) -> DataFrame:
+        """The rows of some partitions; the other folders are not read."""
+        return self._stored().where(F.col(PART).isin(sorted(partitions))).drop(PART)
+
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` fall in."""
-        return self._read_partitions(self._partitions_of(rows))
+        return self.read_partitions(self._partitions_of(rows))
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -55,9 +64,6 @@ class PartitionedTable:
     def _partitions_of(self, rows: DataFrame) -> list[int]:
         return rows.agg(F.collect_set(self._partition)).first()[0]
 
-    def _read_partitions(self, partitions: list[int]) -> DataFrame:
-        return self._stored().where(F.col(PART).isin(partitions)).drop(PART)
-
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
         return rows.select(*self._columns, self._partition.alias(PART)).hint("rebalance", PART)
@@ -73,8 +79,9 @@ class KeyedTable(PartitionedTable):
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], partition: Column):
         super().__init__(spark, path, schema, partition)
         self._keys = list(keys)
-        self._staging_path = f"{path}.staging"
-        self._state_path = f"{path}.state"
+        self._changes_path = f"{path}.work/changes"
+        self._staging_path = f"{path}.work/staging"
+        self._state_path = f"{path}.work/state"
 
     def is_started(self) -> bool:
         """Whether a first write has run to its end."""
@@ -85,19 +92,22 @@ class KeyedTable(PartitionedTable):
         write_marker(self.spark, self._state_path, "")
         self._overwrite(self._laid_out(rows), "static")
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert ``changes``, replacing stored rows with the same key. Repeating it changes nothing."""
+    def upsert(self, changes: DataFrame) -> DataFrame:
+        """Insert ``changes``, replacing stored rows with the same key. Repeating it changes nothing.
+
+        The changes are computed once. They are returned as stored, to be read until the next upsert.
+        """
         if not exists(self.spark, self.path):
             self.replace(changes)
-            return
-        with cached(changes.select(*self._columns)) as changes:
-            touched = self._partitions_of(changes)
-            if not touched:
-                return
-            kept = self._read_partitions(touched).join(changes, self._keys, "left_anti")
+            return self.read()
+        changes = materialize(changes.select(*self._columns), self._changes_path)
+        touched = self._partitions_of(changes)
+        if touched:
+            kept = self.read_partitions(touched).join(changes, self._keys, "left_anti")
             self._laid_out(kept.unionByName(changes)).write.mode("overwrite").parquet(self._staging_path)
-        write_marker(self.spark, self._state_path, _STAGED)
-        self._publish()
+            write_marker(self.spark, self._state_path, _STAGED)
+            self._publish()
+        return changes
 
     def _stored(self) -> DataFrame:
         if read_marker(self.spark, self._state_path) == _STAGED:

@@ -16,9 +16,8 @@ from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.demand import week_span, weekly_units
 from shelfcast.operators.feed import parse_feed
 from shelfcast.operators.inventory import reorder_alerts
-from shelfcast.session import cached
 from shelfcast.sources.results import ResultFolder, write_stage
-from shelfcast.sources.tables import KeyedTable, by_hash, by_month
+from shelfcast.sources.tables import KeyedTable, by_hash, by_quarter
 from shelfcast.streaming.batches import for_each_batch
 
 
@@ -29,27 +28,20 @@ def _pinned(out: ResultFolder, name: str, plan: DataFrame) -> DataFrame:
     return out.spark.read.schema(plan.schema).parquet(out.path(name))
 
 
-def forecast_tracking_table(out: ResultFolder) -> KeyedTable:
-    """Where ``start_forecast_tracking`` keeps its figures."""
-    path = out.path("forecast_tracking")
-    return KeyedTable(out.spark, path, schemas.FORECAST_TRACKING, ["week_start"], by_month("week_start"))
-
-
 def start_forecast_tracking(
     feed: DataFrame, forecast: DataFrame, out: ResultFolder, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each forecast week's actual units and error current as its sales come in."""
+    """Keep each forecast week's actual units and error current in the table ``forecast_tracking``."""
     forecast = _pinned(out, "tracked_forecast", forecast)
-    figures = forecast_tracking_table(out)
     actuals = KeyedTable(
-        out.spark, out.path("tracked_actuals"), schemas.WEEKLY_UNITS, schemas.SKU_WEEK, by_month("week_start")
+        out.spark, out.path("tracked_actuals"), schemas.WEEKLY_UNITS, schemas.SKU_WEEK, by_quarter("week_start")
     )
-    if not figures.is_started():
-        figures.replace(track_forecast(forecast, actuals.read()))
+    if not out.has("forecast_tracking"):
+        out.write("forecast_tracking", track_forecast(forecast, actuals.read()))
 
     def handle(updated_actuals: DataFrame, _batch_id: int) -> None:
         actuals.upsert(updated_actuals)
-        figures.upsert(track_forecast(forecast, actuals.read()))
+        out.write("forecast_tracking", track_forecast(forecast, actuals.read()))
 
     lines = clean_sales(parse_feed(feed).where(week_span(forecast).holds("date")))
     return for_each_batch(weekly_units(lines), out, "forecast_tracking", handle, interval)
@@ -69,12 +61,11 @@ def start_reorder_alerts(
     """
     stock = _pinned(out, "watched_stock", stock)
     alerts = reorder_alerts_table(out)
-    daily = KeyedTable(out.spark, out.path("daily_units"), schemas.DAILY_UNITS, ["sku_id", "day"], by_month("day"))
+    daily = KeyedTable(out.spark, out.path("daily_units"), schemas.DAILY_UNITS, ["sku_id", "day"], by_quarter("day"))
 
     def handle(updated_days: DataFrame, _batch_id: int) -> None:
-        with cached(updated_days):
-            daily.upsert(updated_days)
-            alerts.upsert(reorder_alerts(daily.read().join(updated_days, "sku_id", "left_semi"), stock))
+        changes = daily.upsert(updated_days)
+        alerts.upsert(reorder_alerts(daily.read().join(changes, "sku_id", "left_semi"), stock))
 
     daily_units = (
         clean_sales(parse_feed(feed).where(F.col("date") >= first_day))

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast.jobs.demand_updates import SalesLedger, WeeklyDemandStore
 from shelfcast.operators.cleaning import usable_sales
 from shelfcast.operators.feed import parse_feed, rejected_lines
-from shelfcast.session import cached
 from shelfcast.sources.results import ResultFolder
 from shelfcast.streaming.batches import for_each_batch
 
@@ -32,18 +31,17 @@ def start_weekly_demand(sales: DataFrame, out: ResultFolder, interval: str | Non
     def handle(batch: DataFrame, _batch_id: int) -> None:
         store.apply(batch)
 
-    return for_each_batch(usable_sales(sales), out, "weekly_demand", handle, interval)
+    return for_each_batch(sales, out, "weekly_demand", handle, interval)
 
 
 def start_feed_intake(
     feed: DataFrame, history: DataFrame, out: ResultFolder, interval: str | None = None
 ) -> StreamingQuery:
     """Append till feed sales that ``history`` lacks to the ``SalesLedger``; quarantine bad lines with a reason."""
-    ledger = SalesLedger(out)
+    ledger = SalesLedger(out, history)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         out.quarantine(f"feed_intake/batch={batch_id}", rejected_lines(batch))
-        with cached(usable_sales(parse_feed(batch))) as sales:
-            ledger.add(sales, held_elsewhere=history)
+        ledger.add(out.scratch("feed_batch", usable_sales(parse_feed(batch))))
 
     return for_each_batch(feed, out, "feed_intake", handle, interval)

@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast import schemas
 from shelfcast.operators.scorecards import answer_requests
 from shelfcast.sources.results import ResultFolder
-from shelfcast.sources.tables import PartitionedTable, by_month
+from shelfcast.sources.tables import PartitionedTable, by_quarter
 from shelfcast.streaming.batches import for_each_batch
 
 
 def score_answers_table(out: ResultFolder) -> PartitionedTable:
     """Where ``start_score_requests`` keeps its answers."""
-    return PartitionedTable(out.spark, out.path("score_answers"), schemas.SCORE_ANSWERS, by_month("requested_at"))
+    return PartitionedTable(out.spark, out.path("score_answers"), schemas.SCORE_ANSWERS, by_quarter("requested_at"))
 
 
 def start_score_requests(
