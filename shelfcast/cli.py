@@ -20,7 +20,6 @@ from shelfcast.jobs import modelling, publishing
 from shelfcast.jobs.planning import run_planning
 from shelfcast.jobs.progress import STAGES
 from shelfcast.models.demand import DEFAULT_SETTINGS, ModelSettings, fit_demand_model
-from shelfcast.operators.demand import week_span
 from shelfcast.operators.forecasting import recursive_mean_trainer
 from shelfcast.operators.scorecards import sku_scorecard
 from shelfcast.plans.retail import Retail
@@ -82,13 +81,13 @@ def score(args: argparse.Namespace, out: ResultFolder) -> None:
 def train(args: argparse.Namespace, out: ResultFolder) -> None:
     """Train the demand model on the ingested weekly demand and save it."""
     weekly, catalog = out.read("weekly_sku_demand_clean"), Retail(out.spark, args.inputs).catalog
-    modelling.train_model(out, weekly, catalog, week_span(weekly), _settings(args, out))
+    modelling.train_model(out, weekly, catalog, _settings(args, out))
 
 
 def reforecast(args: argparse.Namespace, out: ResultFolder) -> None:
     """Replace the forecast from the saved model and the ingested weekly demand, without training."""
     weekly, catalog = out.read("weekly_sku_demand_clean"), Retail(out.spark, args.inputs).catalog
-    modelling.refresh_forecast(out, weekly, catalog, week_span(weekly))
+    modelling.refresh_forecast(out, weekly, catalog)
 
 
 def query(args: argparse.Namespace, out: ResultFolder) -> None:

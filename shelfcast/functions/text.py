@@ -67,12 +67,11 @@ def is_csv_record(line: Column, fields: int | None = None) -> Column:
 
 
 def split_csv_record(line: Column) -> Column:
-    """The fields of a complete CSV record, still in their quotes."""
-    minding_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
-    return F.when(line.contains('"'), minding_quotes).otherwise(F.split(line, ","))
+    """The fields of a complete CSV record, without enclosing quotes and with doubled quotes made single."""
 
+    def unquoted(field: Column) -> Column:
+        inner = field.substr(F.lit(2), F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-def unquote(field: Column) -> Column:
-    """The text of a CSV field without its enclosing quotes, and with doubled quotes made single."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))

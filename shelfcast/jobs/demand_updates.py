@@ -3,7 +3,7 @@
 Every step can be repeated without effect, so a load that stopped midway is simply applied again.
 """
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from shelfcast.operators.demand import clean_and_roll_up, week_span, weekly_dema
 from shelfcast.operators.features import HISTORY_WEEKS, demand_features
 from shelfcast.operators.feed import malformed_lines, parse_feed, pool_sales, unseen_sales
 from shelfcast.operators.panel import dense_panel
-from shelfcast.operators.relational import narrow_to, summarise_groups
+from shelfcast.operators.relational import few_values, narrow_to, summarise_groups
 from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.tables import KeyedTable, PartitionedTable, by_quarter, quarter_number
 
@@ -49,7 +49,7 @@ class SalesLedger:
 
         Copies of a sale share its week, so nothing else need be read.
         """
-        weeks: list[date] = sales.agg(F.collect_set(week_start("date"))).first()[0]
+        weeks = few_values(sales, week_start("date"))
         in_those_weeks = F.col("week_start").isin(weeks)
         stored = self._table.read_partitions(set(map(quarter_number, weeks))).where(in_those_weeks)
         as_delivered = stored.withColumn("discount_pct", F.when(F.col("discount_given"), F.col("discount_pct")))
@@ -87,9 +87,8 @@ class WeeklyDemandStore:
         new line is rolled up again from all its lines. New lines are recorded last: until the table
         reflects them, a rerun must still find them new.
         """
-        load = with_week(usable_sales(sales))
-        seen = narrow_to(self._ledger.seen_in_weeks_of(load), load, schemas.SKU_WEEK)
-        pooled = self._out.scratch("pooled_sales", with_week(pool_sales(load, seen)))
+        seen = narrow_to(self._ledger.seen_in_weeks_of(sales), with_week(sales), schemas.SKU_WEEK)
+        pooled = self._out.scratch("pooled_sales", with_week(pool_sales(sales, seen)))
         new = pooled.where("is_new")
         demand = summarise_groups(as_demand_lines(pooled), schemas.SKU_WEEK, weekly_demand)
         self._table.upsert(demand.join(new.select(*schemas.SKU_WEEK).distinct(), list(schemas.SKU_WEEK)))
@@ -97,11 +96,11 @@ class WeeklyDemandStore:
 
     def apply_feed(self, feed: DataFrame) -> None:
         """Take in till feed lines as one load per month of delivery, oldest first; quarantine broken lines."""
-        feed = feed.withColumn("load", F.date_format("delivered_at", "yyyy-MM"))
+        feed = feed.withColumn("load", F.trunc(F.to_date("delivered_at"), "month"))
         sales = self._out.scratch("feed_sales", usable_sales(parse_feed(feed), "load"))
-        for month in sorted(feed.agg(F.collect_set("load")).first()[0]):
+        for month in few_values(feed, F.col("load")):
             in_load = F.col("load") == month
-            self._out.quarantine(f"feed_loads/load={month}", malformed_lines(feed.where(in_load).drop("load")))
+            self._out.quarantine(f"feed_loads/load={month:%Y-%m}", malformed_lines(feed.where(in_load).drop("load")))
             self.apply(sales.where(in_load))
 
 
@@ -118,22 +117,22 @@ class FeatureStore:
         """Current features."""
         return self._table.read()
 
-    def rebuild(self, weekly: DataFrame, span: WeekSpan) -> None:
+    def rebuild(self, weekly: DataFrame) -> None:
         """Compute all features from scratch, as is needed at first and whenever the catalog changes."""
-        self._table.replace(demand_features(dense_panel(weekly, self._catalog, span)))
+        self._table.replace(demand_features(dense_panel(weekly, self._catalog)))
 
-    def refresh(self, weekly: DataFrame, span: WeekSpan, changed: DataFrame) -> None:
-        """Catch up with ``weekly``, which now covers ``span`` and differs in the ``changed`` weeks and SKUs.
+    def refresh(self, weekly: DataFrame, changed: DataFrame) -> None:
+        """Catch up with ``weekly``, which now differs in the ``changed`` weeks and SKUs.
 
         New weeks are added for every SKU, and a changed SKU is rewritten from its first change on.
         Demand is read no further back than those rows can see.
         """
         stored, changed_weeks = week_span(self.read()), week_span(changed)
         if not stored:
-            self.rebuild(weekly, span)
+            self.rebuild(weekly)
             return
         earliest = min(changed_weeks.first, stored.last) if changed_weeks else stored.last
-        visible = span.since(earliest - timedelta(weeks=HISTORY_WEEKS))
+        visible = week_span(weekly).since(earliest - timedelta(weeks=HISTORY_WEEKS))
         first_changes = changed.groupBy("sku_id").agg(F.min("week_start").alias("first_change"))
         self._table.upsert(
             demand_features(dense_panel(weekly, self._catalog, visible))

@@ -37,7 +37,9 @@ def headline_figures(folder: ResultFolder, category: str | None = None, sku_id:
     return dashboard.kpi_labels(dashboard.kpis_per_view(risk))
 
 
-def dashboard_page(folder: ResultFolder, category: str | None = None, sku_id: str | None = None) -> dict[str, DataFrame]:
+def dashboard_page(
+    folder: ResultFolder, category: str | None = None, sku_id: str | None = None
+) -> dict[str, DataFrame]:
     """Every panel of a published dashboard for one choice of filters; the timeline needs a SKU."""
     risk = folder.read("sku_risk_scoring")
     view = dashboard.risk_view(risk, category, sku_id)

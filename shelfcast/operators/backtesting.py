@@ -15,14 +15,7 @@ from shelfcast.functions.numeric import at_least_zero
 from shelfcast.operators.cleaning import fill_zero
 from shelfcast.operators.demand import week_span
 from shelfcast.operators.features import HISTORY_WEEKS, demand_features, history_state, sku_weeks, with_cutoffs
-from shelfcast.operators.forecasting import (
-    RECURSIVE_MEAN_WEEKS,
-    Scorer,
-    Trainer,
-    forecast_totals,
-    recursive_forecast,
-    seasonal_naive,
-)
+from shelfcast.operators.forecasting import RECURSIVE_MEAN_WEEKS, Scorer, Trainer, forecast_totals, recursive_forecast
 from shelfcast.operators.relational import stack
 from shelfcast.session import run_together
 from shelfcast.sources.storage import no_rows
@@ -75,6 +68,12 @@ def describe_folds(folds: DataFrame) -> DataFrame:
     )
 
 
+def held_out_weeks(panel: DataFrame, cutoffs: Sequence[date], horizon: int = HORIZON_WEEKS) -> DataFrame:
+    """The panel rows that each fold is tested on, with the seasonal-naive forecast as ``naive52``."""
+    with_naive = panel.withColumn("naive52", F.lag("units_sold", WEEKS_PER_YEAR, 0.0).over(sku_weeks()))
+    return assign_folds(with_naive, cutoffs, horizon).where(F.col("split") == "test").drop("split")
+
+
 def align_forecast(test: DataFrame, predictions: DataFrame) -> DataFrame:
     """Put each fold's prediction beside its held-out row; 0 for a SKU that had no history."""
     return fill_zero(test.join(predictions, ["fold_cutoff", *schemas.SKU_WEEK], "left"), ["prediction"])
@@ -93,11 +92,13 @@ def backtest_predictions(panel: DataFrame, scorers: Mapping[date, Scorer], horiz
     forecasts = stack(
         [recursive_forecast(scorer, history_state(panel, *cutoffs), horizon) for scorer, cutoffs in cutoffs_of.items()]
     )
-    test = assign_folds(panel, list(scorers), horizon).where(F.col("split") == "test")
-    return seasonal_naive(align_forecast(test, forecasts), panel).select(*schemas.BACKTEST_PREDICTIONS.names)
+    test = held_out_weeks(panel, list(scorers), horizon)
+    return align_forecast(test, forecasts).select(*schemas.BACKTEST_PREDICTIONS.names)
 
 
-def backtest(panel: DataFrame, trainer: Trainer, cutoffs: Sequence[date] = (), horizon: int = HORIZON_WEEKS) -> DataFrame:
+def backtest(
+    panel: DataFrame, trainer: Trainer, cutoffs: Sequence[date] = (), horizon: int = HORIZON_WEEKS
+) -> DataFrame:
     """Train afresh at each cutoff, all folds side by side, and return their backtest predictions.
 
     Without ``cutoffs``, the rolling ones are used. The panel is read many times, so pass a stored one.
@@ -195,6 +196,29 @@ def baselines_from_every_week(panel: DataFrame, horizon: int = HORIZON_WEEKS) ->
     )
 
 
+def with_intervals(forecast: DataFrame, predictions: DataFrame, coverage: float = 0.8) -> DataFrame:
+    """Add a ``low`` and a ``high`` that should enclose about ``coverage`` of actual weekly demand.
+
+    The range comes from the same method's backtest ``predictions``, per number of weeks ahead; it is
+    null without any. Errors of counts grow with the square root of their level, and dividing by that
+    lets all SKUs pool their errors.
+    """
+    spread = F.sqrt(F.col("prediction") + 1)
+    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+    per_week_ahead = predictions.groupBy(weeks_between("fold_cutoff", "week_start").alias("weeks_ahead")).agg(
+        F.percentile_approx((F.col("units_sold") - F.col("prediction")) / spread, tails).alias("errors")
+    )
+    low, high = (
+        F.when(F.isnotnull("errors"), at_least_zero(F.col("prediction") + spread * F.col("errors")[side]))
+        for side in (0, 1)
+    )
+    return (
+        forecast.withColumn("weeks_ahead", F.row_number().over(sku_weeks()))
+        .join(F.broadcast(per_week_ahead), "weeks_ahead", "left")  # One row per week of the horizon.
+        .select(*forecast.columns, low.alias("low"), high.alias("high"))
+    )
+
+
 def track_forecast(forecast: DataFrame, weekly: DataFrame) -> DataFrame:
     """Per forecast week, how far an issued forecast lies from the units sold so far."""
     return (

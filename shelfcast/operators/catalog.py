@@ -6,29 +6,34 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.functions.text import named
 from shelfcast.operators.cleaning import coerce_numeric, dedupe_exact
-from shelfcast.operators.relational import rank_all
+from shelfcast.operators.relational import look_up, rank_all
 
 NO_CATEGORY = -1
 
 
-def sku_catalog(sku_master: DataFrame) -> DataFrame:
-    """The products that the master describes in exactly one way, however often it repeats them."""
-    description = F.struct(*(named(name) for name in sku_master.columns if name != "sku_id"))
+def unambiguous_rows(master: DataFrame, key: str) -> DataFrame:
+    """One row for each non-null key that the master describes in exactly one way, however often."""
+    description = F.struct(*(named(name) for name in master.columns if name != key))
     return (
-        coerce_numeric(sku_master)
-        .where(F.isnotnull("sku_id"))
-        .groupBy("sku_id")
+        coerce_numeric(master)
+        .where(F.isnotnull(key))
+        .groupBy(key)
         .agg(F.min(description).alias("lowest"), F.max(description).alias("highest"))
         .where(F.col("lowest") == F.col("highest"))
-        .select("sku_id", "lowest.*")
-        .select(*schemas.SKU_MASTER.names)
+        .select(key, "lowest.*")
     )
 
 
+def sku_catalog(sku_master: DataFrame) -> DataFrame:
+    """The products that can be trusted. An id with conflicting rows is left out altogether."""
+    return unambiguous_rows(sku_master, "sku_id").select(*schemas.SKU_MASTER.names)
+
+
 def rejected_skus(sku_master: DataFrame) -> DataFrame:
     """The distinct master rows that the catalog leaves out, each with its ``reason``."""
     reason = F.when(F.isnull("sku_id"), "no_sku_id").otherwise("conflicting_rows")
-    return dedupe_exact(sku_master).join(sku_catalog(sku_master), "sku_id", "left_anti").withColumn("reason", reason)
+    rejected = look_up(dedupe_exact(sku_master), sku_catalog(sku_master), "sku_id", "left_anti")
+    return rejected.withColumn("reason", reason)
 
 
 def category_codes(catalog: DataFrame) -> DataFrame:

@@ -9,13 +9,14 @@ from shelfcast.functions.calendar import NO_WEEKS, RECENT_WEEKS, WeekSpan, add_w
 from shelfcast.functions.numeric import total
 from shelfcast.operators.cleaning import (
     as_demand_lines,
+    clean_sales,
     drop_incomplete,
     positive_sales,
     sale_fields,
     usable_sales,
     with_week,
 )
-from shelfcast.operators.relational import stack, summarise_groups
+from shelfcast.operators.relational import narrow_to, stack, summarise_groups
 from shelfcast.schemas import SALE_FIELDS, SKU_WEEK
 
 
@@ -40,6 +41,16 @@ def weekly_units(lines: DataFrame) -> DataFrame:
     return lines.groupBy(*SKU_WEEK).agg(F.sum("quantity").alias("units_sold"), F.sum("total_value").alias("revenue"))
 
 
+def restate_units(weekly: DataFrame, history: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The weekly units of the raw sales ``history``, brought up to date with newly ``arrived`` ones.
+
+    Only the weeks and SKUs that the arrivals touch are cleaned and summed again.
+    """
+    touched = narrow_to(with_week(history), with_week(arrived), SKU_WEEK)
+    restated = weekly_units(clean_sales(sale_fields(touched).unionByName(sale_fields(arrived))))
+    return weekly.select(*restated.columns).join(restated, list(SKU_WEEK), "left_anti").unionByName(restated)
+
+
 def _sums_and_distinct_counts(
     lines: DataFrame, keys: Sequence[str], sums: Mapping[str, Column], distinct: Mapping[str, str]
 ) -> DataFrame:

@@ -10,10 +10,9 @@ from shelfcast.functions.text import (
     parse_number,
     parse_till_timestamp,
     split_csv_record,
-    unquote,
 )
 from shelfcast.operators.cleaning import rejection_reason, sale_fields, usable_sales
-from shelfcast.operators.relational import narrow_to, stack
+from shelfcast.operators.relational import look_up, narrow_to, stack
 from shelfcast.schemas import SALE_FIELDS, SALE_NUMBERS
 from shelfcast.sources.storage import materialize
 
@@ -29,21 +28,25 @@ def _is_well_formed() -> Column:
     return is_csv_record(F.col("raw_line"), len(SALE_FIELDS))
 
 
-def _typed(name: str) -> Column:
+def _typed(name: str, text: Column) -> Column:
     if name == "date":
-        return parse_till_timestamp(F.col(name))
-    return parse_number(F.col(name)) if name in SALE_NUMBERS else missing_to_null(F.col(name))
+        return parse_till_timestamp(text)
+    return parse_number(text) if name in SALE_NUMBERS else missing_to_null(text)
+
+
+def _computed_once(value: Column) -> Column:
+    # Spark copies an expression into every filter that uses it, but not across an explode.
+    return F.explode(F.array(value))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
     """The well-formed data lines, with the ten typed sale fields added. Unreadable values are null."""
-    # Exploding one element stops later filters from being rewritten to split the line once per field.
-    fields = F.explode(F.array(split_csv_record(F.col("raw_line"))))
+    sale = F.struct(*(_typed(name, F.col("_fields")[place]).alias(name) for place, name in enumerate(SALE_FIELDS)))
     return (
         feed.where(_is_data_line() & _is_well_formed())
-        .withColumn("_fields", fields)
-        .withColumns({name: unquote(F.col("_fields")[position]) for position, name in enumerate(SALE_FIELDS)})
-        .select(*feed.columns, *(_typed(name).alias(name) for name in SALE_FIELDS))
+        .withColumn("_fields", _computed_once(split_csv_record(F.col("raw_line"))))
+        .withColumn("_sale", _computed_once(sale))
+        .select(*feed.columns, "_sale.*")
     )
 
 
@@ -75,20 +78,25 @@ def unseen_sales(sales: DataFrame, history: DataFrame) -> DataFrame:
 
 def _usable_lines_per_file(feed: DataFrame, history: DataFrame) -> DataFrame:
     """Per file: its usable lines, those the history holds, and those that first deliver a new sale."""
-    usable = materialize(usable_sales(parse_feed(feed), "file_name", "line_id"))
-    held = narrow_to(usable_sales(history), usable, SALE_FIELDS)
+    delivered = materialize(
+        usable_sales(parse_feed(feed), "file_name", "line_id")
+        .groupBy(*SALE_FIELDS, "file_name")
+        .agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
+    )
+    held = narrow_to(usable_sales(history), delivered, SALE_FIELDS)
     # As one struct, the ten fields join with nulls equal.
     sale = F.struct(*SALE_FIELDS).alias("sale")
 
-    deliveries = usable.groupBy(sale, "file_name").agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
+    deliveries = delivered.select(sale, "file_name", "lines", "line_id")
     verdicts = (
         deliveries.unionByName(held.select(sale), allowMissingColumns=True)
         .groupBy("sale")
         .agg(F.bool_or(F.isnull("lines")).alias("known"), F.min("line_id").alias("first_line_id"))
+        .where(F.isnotnull("first_line_id"))
     )
     is_new = ~F.col("known") & (F.col("line_id") == F.col("first_line_id"))
     return (
-        deliveries.join(verdicts, "sale")
+        look_up(deliveries, verdicts, "sale")
         .groupBy("file_name")
         .agg(
             F.sum("lines").alias("usable"),

@@ -22,6 +22,11 @@ def stack(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def few_values(rows: DataFrame, column: Column) -> list:
+    """The sorted distinct non-null values of a column that can only have few, such as weeks or months."""
+    return sorted(value for (value,) in rows.select(column).distinct().collect() if value is not None)
+
+
 def with_empty_groups(rows: DataFrame, key: str, values: Sequence[str | int]) -> DataFrame:
     """Add an otherwise null row for each value of ``key``, so that grouping always reports it."""
     groups = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(key))
@@ -46,6 +51,15 @@ def summarise_groups(rows: DataFrame, keys: Sequence[str], summarise: Callable[[
     return summarise(rows.where(~diverted).repartition(tasks, *keys)).unionByName(summarise(rows.where(diverted)))
 
 
+def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one key may be very common, to a ``summary`` grouped by that key.
+
+    Adaptive execution splits a hot key over many tasks only if both sides come straight from the
+    join's own shuffle. Rebalancing stops the join from reusing the summary's partitioning instead.
+    """
+    return rows.join(summary.hint("rebalance"), key, how)
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop, without a shuffle, rows whose key is certainly not in ``wanted``. Null keys match.
 

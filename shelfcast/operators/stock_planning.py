@@ -47,17 +47,24 @@ def decision_backtest(predictions: DataFrame, stock: DataFrame, planned_by: str
     )
 
 
+def _past_shortfalls(panel: DataFrame, horizon: int) -> DataFrame:
+    """By how much demand exceeded the seasonal-naive forecast over the ``horizon`` weeks ending in each row.
+
+    The ``shortfall`` is null until a year of history precedes all of those weeks.
+    """
+    units = F.sum("units_sold").over(sku_weeks().rowsBetween(1 - horizon, 0))
+    year_ago = F.sum("units_sold").over(sku_weeks().rowsBetween(1 - horizon - WEEKS_PER_YEAR, -WEEKS_PER_YEAR))
+    comparable = F.row_number().over(sku_weeks()) >= WEEKS_PER_YEAR + horizon
+    return panel.select("sku_id", F.when(comparable, at_least_zero(units - year_ago)).alias("shortfall"))
+
+
 def safety_stock_coverage(panel: DataFrame, stock: DataFrame, horizon: int = HORIZON_WEEKS) -> DataFrame:
     """How often safety stock would have absorbed demand above the seasonal-naive forecast.
 
     Every run of ``horizon`` consecutive weeks after the panel's first year is one trial.
     """
-    window_units = F.sum("units_sold").over(sku_weeks().rowsBetween(1 - horizon, 0))
-    year_ago = F.sum("units_sold").over(sku_weeks().rowsBetween(1 - horizon - WEEKS_PER_YEAR, -WEEKS_PER_YEAR))
-    ends_a_trial = F.row_number().over(sku_weeks()) >= WEEKS_PER_YEAR + horizon
-    trials = panel.select("sku_id", F.when(ends_a_trial, at_least_zero(window_units - year_ago)).alias("shortfall"))
     return (
-        with_stock_levels(trials, stock)
+        with_stock_levels(_past_shortfalls(panel, horizon), stock)
         .groupBy("sku_id", "safety_stock")
         .agg(
             F.count("shortfall").alias("window_count"),
@@ -67,6 +74,30 @@ def safety_stock_coverage(panel: DataFrame, stock: DataFrame, horizon: int = HOR
     )
 
 
+def safety_stock_targets(
+    panel: DataFrame, stock: DataFrame, catalog: DataFrame, service_pct: int = 95, horizon: int = HORIZON_WEEKS
+) -> DataFrame:
+    """The least safety stock that would have covered ``service_pct`` percent of each SKU's past shortfalls.
+
+    ``capital_change`` is what moving there from today's level would cost; it is negative if money is freed.
+    """
+    shortfalls = F.sort_array(F.collect_list("shortfall"))
+    targets = (
+        _past_shortfalls(panel, horizon)
+        .where(F.isnotnull("shortfall"))
+        .groupBy("sku_id")
+        .agg(F.element_at(shortfalls, F.ceil(F.count("*") * service_pct / 100).cast("int")).alias("target_units"))
+    )
+    change = F.col("target_units") - F.col("safety_stock")
+    return with_stock_levels(targets.join(catalog, "sku_id"), stock).select(
+        "sku_id",
+        "safety_stock",
+        "target_units",
+        change.alias("change_units"),
+        (change * or_zero("cost_price")).alias("capital_change"),
+    )
+
+
 def dead_stock(
     sales: DataFrame, catalog: DataFrame, stock: DataFrame, flags: DataFrame, span: WeekSpan, weeks: int = RECENT_WEEKS
 ) -> DataFrame:
@@ -134,3 +165,31 @@ def rebalancing(store_risks: DataFrame, catalog: DataFrame) -> DataFrame:
             (movable * or_zero("unit_price")).alias("sales_saved"),
         )
     )
+
+
+def transfers(store_risks: DataFrame) -> DataFrame:
+    """Shipments that move each SKU's excess to its short stores, largest excess to largest gap first.
+
+    Senders and receivers each queue up along a line of units, and every stretch where one sender
+    faces one receiver is a shipment. That gives fewer shipments than stores, without forming pairs.
+    """
+    short = F.col("stockout_gap_units") > 0
+    units = F.when(short, F.col("stockout_gap_units")).otherwise(F.col("overstock_excess_units"))
+    queue = Window.partitionBy("sku_id", short).orderBy(units.desc(), "store_id")
+    from_the_end = Window.partitionBy("sku_id").orderBy(F.desc("mark"))
+    return (
+        store_risks.where(units > 0)
+        .withColumn("mark", F.sum(units).over(queue))
+        .groupBy("sku_id", "mark")
+        .agg(
+            F.max(F.when(~short, F.col("store_id"))).alias("sender_ending"),
+            F.max(F.when(short, F.col("store_id"))).alias("receiver_ending"),
+        )
+        .select(
+            "sku_id",
+            F.last("sender_ending", ignorenulls=True).over(from_the_end).alias("from_store_id"),
+            F.last("receiver_ending", ignorenulls=True).over(from_the_end).alias("to_store_id"),
+            (F.col("mark") - F.lead("mark", 1, 0.0).over(from_the_end)).alias("units"),
+        )
+        .dropna()
+    )

@@ -30,6 +30,7 @@ from shelfcast.plans.estimates import (
     approx_demand_quantiles,
     approx_frequent_skus,
     approx_weekly_reach,
+    forecast_intervals,
 )
 from shelfcast.plans.exploration import (
     category_weekly_trend,
@@ -70,6 +71,7 @@ from shelfcast.plans.quality import (
     foreign_key_violations,
     late_sales_restatement,
     master_key_conflicts,
+    promotion_usage_check,
     sales_cleaning_audit,
     sales_column_profile,
     sales_key_check,
@@ -83,9 +85,11 @@ from shelfcast.plans.risk import (
     risk_demand_sensitivity,
     risk_impact_summary,
     safety_stock_coverage,
+    safety_stock_targets,
     score_inventory_risk,
     stock_rebalancing,
     stock_runout_projection,
+    stock_transfers,
     store_risk_scoring,
     top_priorities,
 )
@@ -125,6 +129,7 @@ __all__ = [
     "feed_reconciliation",
     "flag_agreement",
     "forecast_demand",
+    "forecast_intervals",
     "forecast_state",
     "foreign_key_violations",
     "inventory_by_sku",
@@ -140,6 +145,7 @@ __all__ = [
     "model_settings_search",
     "parse_sales_feed",
     "promotion_lift",
+    "promotion_usage_check",
     "recent_weekly_demand",
     "recursive_mean_forecast",
     "risk_action_summary",
@@ -148,6 +154,7 @@ __all__ = [
     "risk_impact_summary",
     "risk_rescore_after_recounts",
     "safety_stock_coverage",
+    "safety_stock_targets",
     "sales_cleaning_audit",
     "sales_column_profile",
     "sales_key_check",
@@ -161,6 +168,7 @@ __all__ = [
     "slow_movers",
     "stock_rebalancing",
     "stock_runout_projection",
+    "stock_transfers",
     "store_risk_scoring",
     "store_weekly_demand",
     "top_priorities",

@@ -1,8 +1,10 @@
-"""Queries that trade a small, bounded error for less work."""
+"""Queries that answer with an estimate: from summaries of bounded size, or with a range."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfcast.functions.calendar import HORIZON_WEEKS, WEEKS_PER_YEAR
 from shelfcast.operators import sketches
+from shelfcast.operators.backtesting import rolling_cutoffs, with_intervals
 from shelfcast.plans.retail import Retail, result_folder
 
 
@@ -27,3 +29,10 @@ def approx_demand_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's SKUs that are on at least one in a thousand of its lines."""
     return sketches.frequent_skus(Retail(spark, data_dir).lines())
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recursive-mean forecast with an 80% range, learned from its errors over the past year."""
+    retail = Retail(spark, data_dir)
+    cutoffs = rolling_cutoffs(retail.history, range(HORIZON_WEEKS, WEEKS_PER_YEAR, HORIZON_WEEKS))
+    return with_intervals(retail.mean_forecast, retail.baseline_backtest(cutoffs))

@@ -18,8 +18,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_key_violations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The SKU and store ids in inventory and flags that no master holds. Their rows are quarantined."""
-    tables = read_dimensions(spark, data_dir, ["inventory_snapshot", "sku_inventory_flags", "sku_master", "store_master"])
-    out = result_folder(spark, out_dir)
+    names = ["inventory_snapshot", "sku_inventory_flags", "sku_master", "store_master"]
+    tables, out = read_dimensions(spark, data_dir, names), result_folder(spark, out_dir)
     run_together(
         spark,
         (partial(out.quarantine, check.name, quality.offending_rows(tables, check)) for check in quality.KEY_CHECKS),
@@ -39,6 +39,12 @@ def sales_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.sales_key_check(Retail(spark, data_dir).lines(), masters)
 
 
+def promotion_usage_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often tills applied each promotion outside its dates or its category."""
+    retail = Retail(spark, data_dir)
+    return quality.promotion_usage(retail.lines(), retail.table("promotions"), retail.catalog)
+
+
 def sales_cleaning_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What cleaning keeps and drops, by reason. Every dropped row is quarantined with its outcome."""
     sales = Retail(spark, data_dir).sales

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.functions.calendar import HORIZON_WEEKS, RECENT_WEEKS, WEEKS_PER_YEAR, WeekSpan
 from shelfcast.operators.backtesting import backtest_predictions, replay_span
 from shelfcast.operators.catalog import sku_catalog, with_category_codes
-from shelfcast.operators.cleaning import clean_sales, sale_fields
+from shelfcast.operators.cleaning import clean_sales, usable_sales, with_week
 from shelfcast.operators.demand import clean_and_roll_up, sales_span, weekly_units
 from shelfcast.operators.feed import parse_feed
 from shelfcast.operators.forecasting import (
@@ -23,7 +23,7 @@ from shelfcast.operators.panel import dense_panel
 from shelfcast.operators.risk import score_inventory_risk
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.results import ResultFolder
-from shelfcast.sources.storage import new_workspace
+from shelfcast.sources.storage import materialize, new_workspace
 
 
 class Retail:
@@ -46,6 +46,11 @@ class Retail:
         """Raw sales."""
         return self.table("sales_transactions")
 
+    @cached_property
+    def feed_sales(self) -> DataFrame:
+        """The usable sales of the till feed with their weeks, parsed once."""
+        return materialize(with_week(usable_sales(parse_feed(self.table("sales_feed")))))
+
     @cached_property
     def flags(self) -> DataFrame:
         """The buyers' flags as stored."""
@@ -130,20 +135,6 @@ class Retail:
         return score_inventory_risk(forecast, self.stock, self.catalog, self.flags)
 
 
-class RetailWithFeed(Retail):
-    """The same folder once the till feed's sales have joined the history."""
-
-    @cached_property
-    def feed_sales(self) -> DataFrame:
-        """The sale fields of the feed's well-formed lines."""
-        return sale_fields(parse_feed(self.table("sales_feed")))
-
-    @cached_property
-    def sales(self) -> DataFrame:
-        """The sale fields of both sources."""
-        return sale_fields(self.table("sales_transactions")).unionByName(self.feed_sales)
-
-
 def result_folder(spark: SparkSession, out_dir: str | None, fmt: str = "csv") -> ResultFolder:
     """The folder that a query writes to: ``out_dir``, or else a new one in the shared folder."""
     return ResultFolder(spark, new_workspace(spark) if out_dir is None else out_dir, fmt)

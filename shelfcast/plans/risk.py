@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfcast.jobs.planning import write_risk
 from shelfcast.jobs.publishing import publish_action_lists
 from shelfcast.operators import risk_reports, stock_planning
-from shelfcast.operators.backtesting import DEFAULT_CUTOFFS
+from shelfcast.operators.backtesting import DEFAULT_CUTOFFS, held_out_weeks, replay_span
 from shelfcast.operators.inventory import inventory_by_store
 from shelfcast.plans.retail import Retail, result_folder
 
@@ -61,7 +61,7 @@ def stock_runout_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def risk_decision_backtest(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = DEFAULT_CUTOFFS) -> DataFrame:
     """How often forecast error alone would have led to the wrong action."""
     retail = Retail(spark, data_dir)
-    return stock_planning.decision_backtest(retail.baseline_backtest(cutoffs), retail.stock)
+    return stock_planning.decision_backtest(held_out_weeks(retail.panel(replay_span(cutoffs)), cutoffs), retail.stock)
 
 
 def safety_stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +70,12 @@ def safety_stock_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return stock_planning.safety_stock_coverage(retail.panel(), retail.stock)
 
 
+def safety_stock_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The safety stock that would have covered 95% of each SKU's past forecast errors, and its cost."""
+    retail = Retail(spark, data_dir)
+    return stock_planning.safety_stock_targets(retail.panel(), retail.stock, retail.catalog)
+
+
 def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocked SKUs that sold nothing in the latest thirteen weeks, and the capital they hold."""
     retail = Retail(spark, data_dir)
@@ -91,3 +97,8 @@ def stock_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each SKU's store shortages other stores' excess could cover before reordering."""
     retail = Retail(spark, data_dir)
     return stock_planning.rebalancing(_store_risk(retail), retail.catalog)
+
+
+def stock_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store-to-store shipments that carry out the rebalancing."""
+    return stock_planning.transfers(_store_risk(Retail(spark, data_dir)))

@@ -1,5 +1,8 @@
 WITH arrivals AS (
-    SELECT * EXCLUDE (loaded_on, remark), CAST(date_trunc('week', date) AS DATE) AS week_start, min(loaded_on) AS arrival
+    SELECT
+        * EXCLUDE (loaded_on, remark),
+        CAST(date_trunc('week', date) AS DATE) AS week_start,
+        min(loaded_on) AS arrival
     FROM raw_sales
     WHERE date IS NOT NULL AND sku_id IS NOT NULL AND quantity > 0 AND total_value >= 0
     GROUP BY ALL

@@ -1,18 +1,9 @@
-WITH trials AS (
-    SELECT
-        sku_id,
-        if(
-            row_number() OVER weeks >= 60, greatest(sum(units_sold - naive52) OVER (weeks ROWS 7 PRECEDING), 0), NULL
-        ) AS shortfall
-    FROM panel_with_naive
-    WINDOW weeks AS (PARTITION BY sku_id ORDER BY week_start)
-)
 SELECT
     sku_id,
     safety_stock,
     count(shortfall) AS window_count,
     avg(CAST(shortfall <= safety_stock AS INTEGER)) AS covered_share,
     max(shortfall) AS worst_shortfall
-FROM trials
+FROM past_shortfalls
 JOIN catalog_stock USING (sku_id)
 GROUP BY sku_id, safety_stock

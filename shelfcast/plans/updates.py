@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.demand_updates import FeatureStore, WeeklyDemandStore
 from shelfcast.jobs.stock_updates import StoreStock, rescore_stored_risk
-from shelfcast.operators.cleaning import usable_sales, with_week
+from shelfcast.operators.demand import restate_units
 from shelfcast.operators.inventory import stock_positions
-from shelfcast.plans.retail import Retail, RetailWithFeed, result_folder
+from shelfcast.plans.retail import Retail, result_folder
+from shelfcast.sources.storage import materialize
 
 
 def weekly_demand_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -20,10 +21,10 @@ def weekly_demand_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def demand_features_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The stored feature table after it has caught up with the till feed's new and late sales."""
-    before, after = Retail(spark, data_dir), RetailWithFeed(spark, data_dir)
-    store = FeatureStore(result_folder(spark, out_dir), before.coded_catalog)
-    store.rebuild(before.weekly(), before.history)
-    store.refresh(after.weekly(), after.history, changed=with_week(usable_sales(after.feed_sales)))
+    retail = Retail(spark, data_dir)
+    store, before = FeatureStore(result_folder(spark, out_dir), retail.coded_catalog), materialize(retail.weekly())
+    store.rebuild(before)
+    store.refresh(materialize(restate_units(before, retail.sales, retail.feed_sales)), changed=retail.feed_sales)
     return store.read()
 
 

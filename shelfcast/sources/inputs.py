@@ -100,17 +100,18 @@ def _convert(value: Column, stored: DataType, declared: DataType) -> Column:
 
 
 def _read_typed(spark: SparkSession, path: str, schema: StructType, required: Sequence[str]) -> DataFrame:
-    rows = _read_csv_text(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    rows = _read_csv(spark, path, schema) if path.endswith(".csv") else spark.read.parquet(path)
     missing = [name for name in required if name not in rows.columns]
     if missing:
         raise MissingInputError(f"Missing columns in {path}: {', '.join(missing)}")
     return with_declared_types(rows, schema)
 
 
-def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # Without enforceSchema, a file whose header differs fails the read instead of filling the wrong columns.
-    rows = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=not _can_split(spark, path))
-    return rows.select(*(missing_to_null(named(name)).alias(name) for name in rows.columns))
+    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=not _can_split(spark, path))
+    rows = with_declared_types(text, schema)
+    return rows.withColumns({name: missing_to_null(named(name)) for name, kind in rows.dtypes if kind == "string"})
 
 
 def _can_split(spark: SparkSession, path: str) -> bool:

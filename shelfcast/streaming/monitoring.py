@@ -6,13 +6,13 @@ snapshot starts a new stream in a new folder.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast import schemas
 from shelfcast.operators.backtesting import track_forecast
-from shelfcast.operators.cleaning import clean_sales
+from shelfcast.operators.cleaning import clean_sales, usable_sales
 from shelfcast.operators.demand import week_span, weekly_units
 from shelfcast.operators.feed import parse_feed
 from shelfcast.operators.inventory import reorder_alerts
@@ -20,6 +20,8 @@ from shelfcast.sources.results import ResultFolder, write_stage
 from shelfcast.sources.tables import KeyedTable, by_hash, by_quarter
 from shelfcast.streaming.batches import for_each_batch
 
+_SALTS = 1024
+
 
 def _pinned(out: ResultFolder, name: str, plan: DataFrame) -> DataFrame:
     """The plan as stored at the stream's first start, so that all batches and restarts see the same one."""
@@ -28,6 +30,16 @@ def _pinned(out: ResultFolder, name: str, plan: DataFrame) -> DataFrame:
     return out.spark.read.schema(plan.schema).parquet(out.path(name))
 
 
+def _clean_lines(feed: DataFrame, in_period: Column) -> DataFrame:
+    """The stream of clean lines, each at its first delivery.
+
+    Streaming deduplication combines nothing before its shuffle, so a till that floods the feed with
+    one line would swamp a task. A salted pass first thins such copies out.
+    """
+    sales = usable_sales(parse_feed(feed), "line_id").where(in_period)
+    return clean_sales(sales.withColumn("salt", F.pmod(F.hash("line_id"), F.lit(_SALTS))).drop("line_id").distinct())
+
+
 def start_forecast_tracking(
     feed: DataFrame, forecast: DataFrame, out: ResultFolder, interval: str | None = None
 ) -> StreamingQuery:
@@ -43,7 +55,7 @@ def start_forecast_tracking(
         actuals.upsert(updated_actuals)
         out.write("forecast_tracking", track_forecast(forecast, actuals.read()))
 
-    lines = clean_sales(parse_feed(feed).where(week_span(forecast).holds("date")))
+    lines = _clean_lines(feed, week_span(forecast).holds("date"))
     return for_each_batch(weekly_units(lines), out, "forecast_tracking", handle, interval)
 
 
@@ -68,7 +80,7 @@ def start_reorder_alerts(
         alerts.upsert(reorder_alerts(daily.read().join(changes, "sku_id", "left_semi"), stock))
 
     daily_units = (
-        clean_sales(parse_feed(feed).where(F.col("date") >= first_day))
+        _clean_lines(feed, F.col("date") >= first_day)
         .groupBy("sku_id", F.to_date("date").alias("day"))
         .agg(F.sum("quantity").alias("units_sold"))
     )

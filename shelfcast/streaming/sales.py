@@ -21,7 +21,7 @@ def start_clean_sales(sales: DataFrame, out: ResultFolder, interval: str | None
     def handle(batch: DataFrame, _batch_id: int) -> None:
         ledger.add(batch)
 
-    return for_each_batch(usable_sales(sales), out, "clean_sales", handle, interval)
+    return for_each_batch(sales, out, "clean_sales", handle, interval)
 
 
 def start_weekly_demand(sales: DataFrame, out: ResultFolder, interval: str | None = None) -> StreamingQuery:

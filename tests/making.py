@@ -74,7 +74,8 @@ def awkward_tables(first_day: date) -> dict[str, list]:
     stores = ["s1", "s1", "s2", "s3", "S1", "", None]
 
     def moment(first: date, last: date) -> datetime:
-        return datetime.combine(first + timedelta(rng.randint(0, (last - first).days)), pick([time(), time(23, 59, 59)]))
+        day = first + timedelta(rng.randint(0, (last - first).days))
+        return datetime.combine(day, pick([time(), time(23, 59, 59)]))
 
     def random_sale(first: date, last: date) -> dict:
         sold_at = moment(first, last)
@@ -126,6 +127,8 @@ def awkward_tables(first_day: date) -> dict[str, list]:
     count_times = [datetime(2026, 1, day) for day in (2, 3, 4)] * 3 + [None]
     recounts = [(n, pick(stores), pick(stocked), level(), level(), level(), pick(count_times)) for n in range(120)]
     requests = [(n, moment(date(2025, 12, 1), date(2026, 3, 1)), pick(skus)) for n in range(40)]
+    branches = [("s1", "One", None), ("s1", "One", "X"), ("s2", "Two", ""), ("", None, None), (None, "?", "Y")]
+    customers = [("c1", "Member", None, None), ("c1", "member", "X", None), ("c2", None, None, LAST_DAY)]
 
     return {
         "sales_transactions": sales,
@@ -135,7 +138,7 @@ def awkward_tables(first_day: date) -> dict[str, list]:
         "sku_inventory_flags": flags + flags[:5],
         "inventory_recounts": recounts + recounts[:15],
         "score_requests": requests + requests[:8],
-        "store_master": [("s1", "One", None), ("s1", "One", "X"), ("s2", "Two", ""), ("", None, None), (None, "?", "Y")],
-        "customer_master": [("c1", "Member", None, None), ("c1", "member", "X", None), ("c2", None, None, LAST_DAY)] * 2,
+        "store_master": branches,
+        "customer_master": customers * 2,
         "promotions": [("p1", "Days", None, LAST_DAY, None, discount) for discount in (math.nan, None, 5.0)],
     }

@@ -106,7 +106,10 @@ def test_thirteen_recent_weeks_include_the_latest(spark):
 @given(
     lines=st.lists(
         st.tuples(
-            st.integers(0, 20), st.sampled_from("AB"), st.sampled_from([-1, 0, 0.25, 3]), st.sampled_from(["c", "d", None])
+            st.integers(0, 20),
+            st.sampled_from("AB"),
+            st.sampled_from([-1, 0, 0.25, 3]),
+            st.sampled_from(["c", "d", None]),
         ),
         min_size=10,
     ),
@@ -120,6 +123,6 @@ def test_weekly_demand_equals_a_plain_loop_however_rows_are_split(spark, lines,
             kept[monday.date() + timedelta(weeks=day // 7), sku_id].append((quantity, customer))
     expected = [(*key, sum(q for q, _ in sold), len({c for _, c in sold if c})) for key, sold in kept.items()]
 
-    sales = [sale(str(monday + timedelta(day)), sku, quantity, customer_id=buyer) for day, sku, quantity, buyer in lines]
+    sales = [sale(str(monday + timedelta(day)), sku, units, customer_id=buyer) for day, sku, units, buyer in lines]
     weekly = demand.clean_and_roll_up(sales_frame(spark, sales).repartition(partitions))
     assert_rows(weekly.select("week_start", "sku_id", "units_sold", "customers"), expected)

@@ -6,10 +6,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast import plans
+from shelfcast import plans, schemas
 from shelfcast.operators import sketches
+from shelfcast.operators.backtesting import with_intervals
+from shelfcast.operators.cleaning import clean_sales
+from shelfcast.operators.demand import weekly_units
+from shelfcast.plans.retail import Retail
 from shelfcast.plans.sql import standalone
-from tests.comparing import connect
+from tests.comparing import assert_rows, connect
 from tests.making import frame, sale, sales_frame
 
 
@@ -96,7 +100,7 @@ def test_frequent_skus(spark, data_dir):
 def test_frequent_skus_in_a_range_far_wider_than_the_summary(spark):
     number = F.col("id")
     sku = F.when(number % 2 == 0, F.floor(F.pow(F.rand(1), 3) * 1000)).otherwise(number + 1000)
-    lines = spark.range(400_000, numPartitions=6).select(F.lit("s1").alias("store_id"), sku.cast("string").alias("sku_id"))
+    lines = spark.range(400_000, numPartitions=6).withColumns({"store_id": F.lit("s1"), "sku_id": sku.cast("string")})
     counts = lines.groupBy("store_id", "sku_id").agg(F.lit(400_000), F.count("*")).where("sku_id < 1000")
     assert_frequent_skus_found(sketches.frequent_skus(lines), counts.collect())
 
@@ -113,3 +117,19 @@ def test_customer_summaries_stay_small_and_merge_without_double_counting(spark):
     assert summaries.agg(F.max(F.length("customers"))).first()[0] < 10_000
     truth = [("x", week, 50_000, rolling) for week, rolling in zip(weeks, (50_000, 75_000, 75_000), strict=True)]
     assert_counts_close(sketches.rolling_customers(summaries), truth, worst=0.05)
+
+
+def test_intervals_enclose_about_four_in_five_of_the_weeks_that_follow(spark, medium_dir):
+    retail = Retail(spark, medium_dir)
+    actual = weekly_units(clean_sales(retail.feed_sales))
+    intervals = plans.forecast_intervals(spark, medium_dir).join(actual, ["week_start", "sku_id"], "left")
+    rows = intervals.fillna(0, ["units_sold"]).toPandas()
+    assert len(rows) == 8 * retail.catalog.count()
+    assert rows.prediction.between(rows.low, rows.high).all() and (rows.low >= 0).all()
+    assert 0.7 <= rows.units_sold.between(rows.low, rows.high).mean() <= 0.9
+
+
+def test_intervals_are_unknown_without_a_backtest(spark):
+    forecast = frame(spark, schemas.FORECAST, [(date(2026, 1, 5), "A", 3)])
+    intervals = with_intervals(forecast, frame(spark, schemas.BACKTEST_PREDICTIONS, []))
+    assert_rows(intervals.select("prediction", "low", "high"), [(3, None, None)])

@@ -71,8 +71,8 @@ def test_week_53_repeats_week_1_and_half_a_year_is_exactly_zero(spark):
 
 def test_numbers_are_plain_ascii_decimals(spark):
     readable = {"2": 2.0, "2.00": 2.0, "+2.": 2.0, " .5 ": 0.5, "-1.5E+2": -150.0, "007": 7.0}
-    unreadable = ["5d", "1f", "0x1p3", "1,299.00", "12 pcs", "३", "1 2", "2\n", "\t2", ".", "e5", "1e", "NaN", "inf", ""]
-    assert_maps(spark, "string", text.parse_number(F.col("x")), readable | dict.fromkeys([*unreadable, None]))
+    unreadable = ["5d", "1f", "0x1p3", "1,299.00", "12 pcs", "३", "1 2", "2\n", "\t2", ".", "e5", "1e", "NaN", "inf"]
+    assert_maps(spark, "string", text.parse_number(F.col("x")), readable | dict.fromkeys([*unreadable, "", None]))
 
 
 def test_infinity_is_read_only_on_request(spark):
@@ -88,7 +88,8 @@ def test_till_timestamps_have_three_forms(spark):
     }
     impossible = ["2025-02-29", "2025-13-01", "0000-01-01", "2025-01-06 24:00:00", "2025-01-06 23:59:60"]
     other_forms = ["2025-1-6", "06/01/2025", " 2025-01-06", "2025-01-06\n", "2025-01-06 07:08", "2025-01-06T07:08:09Z"]
-    assert_maps(spark, "string", text.parse_till_timestamp(F.col("x")), readable | dict.fromkeys(impossible + other_forms))
+    cases = readable | dict.fromkeys(impossible + other_forms)
+    assert_maps(spark, "string", text.parse_till_timestamp(F.col("x")), cases)
 
 
 def test_missing_value_tokens_match_exactly(spark):
@@ -111,7 +112,7 @@ def test_splitting_undoes_the_standard_csv_writer(spark, records):
         csv.writer(line).writerow(record)
         return line.getvalue().removesuffix("\r\n")
 
-    fields = F.transform(text.split_csv_record(F.col("x")), text.unquote)
+    fields = text.split_csv_record(F.col("x"))
     assert_maps(spark, "string", fields, {written(record): record for record in records})
 
 

@@ -98,7 +98,8 @@ def test_sales_after_a_cutoff_never_affect_its_fold(spark, awkward_dir):
 
 
 def test_the_forecast_stage_beats_seasonal_naive_and_follows_recent_demand(spark, medium_dir, out):
-    assert_follows_recent_demand(plans.forecast_demand(spark, medium_dir, out.root, QUICK), "demand_features", medium_dir)
+    forecast = plans.forecast_demand(spark, medium_dir, out.root, QUICK)
+    assert_follows_recent_demand(forecast, "demand_features", medium_dir)
 
     known_columns = standalone("SELECT * EXCLUDE (prediction) FROM baseline_backtest_predictions")
     assert_matches_sql(out.read("forecast_backtest_predictions").drop("prediction"), known_columns, medium_dir)
@@ -154,7 +155,8 @@ def test_recent_demand_matters_most_on_the_sample_tables(spark, small_dir):
 
 def test_a_search_keeps_the_best_candidate_and_scores_it_as_a_plain_backtest_does(spark, small_dir, out):
     candidates = [ModelSettings(trees=2), ModelSettings(trees=6), ModelSettings(trees=3, leaves=3, learning_rate=0.2)]
-    ranking = plans.model_settings_search(spark, small_dir, out.root, candidates, [CUTOFF]).sort("settings_rank").collect()
+    search = plans.model_settings_search(spark, small_dir, out.root, candidates, [CUTOFF])
+    ranking = search.sort("settings_rank").collect()
     errors = {row.trees: row.mean_model_wape for row in ranking}
     assert list(errors.values()) == sorted(errors.values()) and len(errors) == 3
     assert best_settings(out) == next(candidate for candidate in candidates if candidate.trees == ranking[0].trees)

@@ -45,7 +45,8 @@ def stock(spark):
 def risk(spark, forecast, stock):
     catalog = frame(spark, schemas.SKU_MASTER, [(sku, None, "low" if sku < "3" else None, 10, 6) for sku in "12345678"])
     raised = [("1", "STOCKOUT_RISK"), ("1", "STOCKOUT_RISK"), ("2", "slow_mover"), ("4", "SLOW_MOVER")]
-    return materialize(score_inventory_risk(forecast, stock, catalog, frame(spark, "sku_id string, flag string", raised)))
+    flags = frame(spark, "sku_id string, flag string", raised)
+    return materialize(score_inventory_risk(forecast, stock, catalog, flags))
 
 
 def test_the_rules_on_worked_cases(risk):
@@ -94,6 +95,13 @@ def test_closing_at_exactly_zero_is_not_a_runout(forecast, stock):
     )
 
 
+def test_transfers_add_up_to_the_movable_units(spark, small_dir):
+    shipped = plans.stock_transfers(spark, small_dir).groupBy("sku_id").sum("units")
+    movable = plans.stock_rebalancing(spark, small_dir).where("movable_units > 0").select("sku_id", "movable_units")
+    assert not movable.isEmpty()
+    assert_rows(shipped, movable)
+
+
 @pytest.mark.parametrize(
     ("category", "sku_id", "figures"),
     [

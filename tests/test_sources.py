@@ -15,7 +15,8 @@ from tests.making import frame
 from tests.watching import Interrupted, file_times, stop_at
 
 # Made-up text that trips up CSV readers and writers.
-TRICKY_TEXTS = [None, "", " ", " padded ", "NA", "null", "a,b", '"', 'say "hi"', "back\\", '\\"', "a\nb", "a\r\nb", "#1", "🌿"]
+BLANK_LOOKING = [None, "", " ", " padded ", "NA", "null"]
+TRICKY_TEXTS = [*BLANK_LOOKING, "a,b", '"', 'say "hi"', "back\\", '\\"', "a\nb", "a\r\nb", "#1", "🌿"]
 
 WINTER, SUMMER = date(2025, 1, 6), date(2025, 7, 7)
 
@@ -42,7 +43,8 @@ def test_csv_columns_bind_by_name_and_extra_ones_pass_through(spark, tmp_path):
     )
     master = inputs.read_input(spark, str(tmp_path), "sku_master")
     assert master.columns == ["cost_price", "brand.name", "sku_id", "category", "sku_name", "unit_price"]
-    assert_rows(master, [(None, "Acme", "007 ", None, 'Tea, "green"\nlarge', 2.5), (None, None, "a", None, "back\\", 10.0)])
+    expected = [(None, "Acme", "007 ", None, 'Tea, "green"\nlarge', 2.5), (None, None, "a", None, "back\\", 10.0)]
+    assert_rows(master, expected)
 
 
 def test_a_projected_read_keeps_the_time_of_day_and_nulls_bad_dates(spark, tmp_path):

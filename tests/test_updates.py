@@ -4,7 +4,6 @@ from functools import partial
 import pytest
 
 from shelfcast import plans, schemas
-from shelfcast.functions.calendar import WeekSpan
 from shelfcast.jobs import demand_updates
 from shelfcast.jobs.demand_updates import FeatureStore, SalesLedger, WeeklyDemandStore
 from shelfcast.jobs.stock_updates import StoreStock
@@ -69,13 +68,13 @@ def test_a_feature_refresh_equals_a_rebuild_and_spares_earlier_weeks(spark, out)
     catalog = frame(spark, "sku_id string, category_code int", [("A", 0), ("B", 1), ("unsold", -1)])
     before = [(week(t), sku, t + 1, 1) for t in range(0, 140, 2) for sku in "AB"]
     arrived = [(week(121), "A", 500, 1), (week(143), "B", 7, 1)]
-    weekly, span = frame(spark, schemas.WEEKLY_UNITS, before + arrived), WeekSpan(week(0), week(143))
+    weekly = frame(spark, schemas.WEEKLY_UNITS, before + arrived)
 
     store = FeatureStore(out, catalog)
-    store.rebuild(frame(spark, schemas.WEEKLY_UNITS, before), WeekSpan(week(0), week(138)))
+    store.rebuild(frame(spark, schemas.WEEKLY_UNITS, before))
     earlier = file_times(out.path("demand_features", "part=20244"))
     for _ in range(2):
-        store.refresh(weekly, span, changed=frame(spark, schemas.WEEKLY_UNITS, arrived))
+        store.refresh(weekly, changed=frame(spark, schemas.WEEKLY_UNITS, arrived))
         assert_rows(store.read(), demand_features(dense_panel(weekly, catalog)))
     assert file_times(out.path("demand_features", "part=20244")) == earlier
 
