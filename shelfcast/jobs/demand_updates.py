@@ -87,6 +87,7 @@ class WeeklyDemandStore:
         new line is rolled up again from all its lines. New lines are recorded last: until the table
         reflects them, a rerun must still find them new.
         """
+        self.start()
         seen = narrow_to(self._ledger.seen_in_weeks_of(sales), with_week(sales), schemas.SKU_WEEK)
         pooled = self._out.scratch("pooled_sales", with_week(pool_sales(sales, seen)))
         new = pooled.where("is_new")

@@ -25,7 +25,7 @@ from shelfcast.operators.quality import quality_report
 from shelfcast.operators.risk import score_inventory_risk
 from shelfcast.operators.risk_reports import action_summary, impact_summary
 from shelfcast.schemas import SALE
-from shelfcast.session import cached, run_together
+from shelfcast.session import run_together
 from shelfcast.sources.inputs import PLANNING_INPUTS, read_dimensions, read_input, read_projected, require_inputs
 from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.storage import materialize
@@ -99,8 +99,8 @@ def run_risk(input_dir: str, out: ResultFolder) -> None:
 
 def write_risk(out: ResultFolder, risk: DataFrame) -> None:
     """Store a risk table and its two summaries."""
-    with RISK.attempt(out), cached(risk):
-        out.write("sku_risk_scoring", risk)
+    with RISK.attempt(out):
+        risk = out.store("sku_risk_scoring", risk)
         out.write_all({"risk_action_summary": action_summary(risk), "risk_impact_summary": impact_summary(risk)})
 
 

@@ -12,28 +12,35 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-SESSION_DEFAULTS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # The large aggregations have nearly as many groups as rows, so a small first-level map only costs time.
-    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+_STARTUP_SETTINGS = {
     # Incremental jobs and streams come back to the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+# These yield to whatever the cluster, spark-submit or the caller sets.
+_PREFERRED_SETTINGS = {
+    # The large aggregations have nearly as many groups as rows, so a small first-level map only costs time.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.session.timeZone": "UTC",
     # Streaming state lives on the executors' disks instead of their heaps, and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; without ``master`` the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("shelfcast").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session tuned for these jobs; without ``master`` the choice is left to ``spark-submit``.
+
+    Any other session gives the same results. Skewed joins rely on adaptive execution, Spark's default.
+    """
+    builder = SparkSession.builder.appName("shelfcast").config(map={**_STARTUP_SETTINGS, **(conf or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    for key, value in _PREFERRED_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -53,7 +53,7 @@ RESULT_TABLES = {
     "customer_sketches": ResultTable(schemas.CUSTOMER_SKETCHES),
 }
 
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 _CSV_WRITE = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Null is written as nothing and empty text as "". Spark keeps them apart only if nullValue is something else.
 _CSV_READ = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0null\0"}

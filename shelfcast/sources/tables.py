@@ -1,5 +1,6 @@
 """Plain partitioned Parquet tables that grow by appends or upserts, one writing job at a time."""
 
+import secrets
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -56,7 +57,9 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
-        self._laid_out(rows).write.mode("append").partitionBy(PART).parquet(self.path)
+        # Under the usual attempt id, Hadoop would also commit the files that a killed append left behind.
+        writer = self._laid_out(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy(PART).parquet(self.path)
 
     def _stored(self) -> DataFrame:
         return read_parquet_or_empty(self.spark, self.path, self._stored_schema)

@@ -8,15 +8,15 @@ import pytest
 from shelfcast import schemas
 from shelfcast.errors import MissingInputError, ShelfcastError
 from shelfcast.sources import inputs, storage
-from shelfcast.sources.results import ResultFolder
-from shelfcast.sources.tables import KeyedTable, by_quarter, quarter_number
+from shelfcast.sources.results import ResultFolder, write_stage
+from shelfcast.sources.tables import KeyedTable, PartitionedTable, by_quarter, quarter_number
 from tests.comparing import assert_rows
 from tests.making import frame
 from tests.watching import Interrupted, file_times, stop_at
 
 # Made-up text that trips up CSV readers and writers.
 BLANK_LOOKING = [None, "", " ", " padded ", "NA", "null"]
-TRICKY_TEXTS = [*BLANK_LOOKING, "a,b", '"', 'say "hi"', "back\\", '\\"', "a\nb", "a\r\nb", "#1", "🌿"]
+TRICKY_TEXTS = [*BLANK_LOOKING, "a,b", '"', 'say "hi"', "back\\", '\\"', "a\nb", "a\r\nb", "a\rb", "#1", "🌿"]
 
 WINTER, SUMMER = date(2025, 1, 6), date(2025, 7, 7)
 
@@ -54,6 +54,12 @@ def test_a_projected_read_keeps_the_time_of_day_and_nulls_bad_dates(spark, tmp_p
     assert_rows(rows, [(datetime(2025, 1, 6, 7, 8, 9, 123456), 2.0), (None, 3.0)])
 
 
+def test_a_csv_export_keeps_microseconds(spark, tmp_path):
+    requests = frame(spark, schemas.SCORE_REQUESTS, [(2**60 + 1, datetime(2026, 1, 1, 1, 2, 3, 456789), "A ")])
+    write_stage(requests, str(tmp_path / "score_requests.csv"))
+    assert_rows(inputs.read_input(spark, str(tmp_path), "score_requests"), requests)
+
+
 def test_parquet_columns_take_their_declared_types(spark, tmp_path):
     stored = "store_id int, sku_id string, stock_on_hand long, reorder_point float, safety_stock string"
     frame(spark, stored, [(7, "A", 5, 2.5, "1")]).write.parquet(str(tmp_path / "inventory_snapshot.parquet"))
@@ -137,3 +143,11 @@ def test_a_partition_lost_in_mid_swap_is_restored(spark, table):
         table.upsert(frame(spark, schemas.FORECAST, [(SUMMER, "A", 9)]))
     frame(spark, schemas.FORECAST, []).write.mode("overwrite").parquet(f"{table.path}/part=20253")
     assert_rows(table.read(), [(WINTER, "A", 1), (SUMMER, "A", 9), (SUMMER, "B", 3)])
+
+
+def test_an_append_ignores_what_a_killed_append_left_behind(spark, out):
+    table = PartitionedTable(spark, out.path("log"), schemas.FORECAST, by_quarter("week_start"))
+    rows = frame(spark, schemas.FORECAST, [(WINTER, "A", 1)])
+    rows.write.parquet(out.path("log", "_temporary", "0", "task_202601010000_0001_m_000000", "part=20251"))
+    table.append(rows)
+    assert_rows(table.read(), rows)
