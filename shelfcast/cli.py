@@ -133,6 +133,10 @@ def monday(text: str) -> date:
     return day
 
 
+def _catalogue(descriptions: dict[str, str]) -> str:
+    return "\n".join(f"{name}\n    {description}" for name, description in descriptions.items())
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="shelfcast", description=__doc__)
@@ -140,9 +144,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     def add(command: Command, names: Sequence[str] = (), inputs: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        options.formatter_class = argparse.RawDescriptionHelpFormatter
         options.set_defaults(command=command)
         if names:
-            options.add_argument("name", choices=names, metavar="NAME", help="one of: %(choices)s")
+            options.add_argument("name", choices=names, metavar="NAME", help="one of those listed below")
         if inputs:
             options.add_argument("inputs", help="folder of input tables")
         options.add_argument("outputs", help="folder of results")
@@ -164,9 +169,12 @@ def build_parser() -> argparse.ArgumentParser:
     viewing.add_argument("--category", help="show only this category")
     viewing.add_argument("--sku", help="show only this SKU, with its timeline")
     add(score, inputs=False).add_argument("skus", nargs="+", metavar="SKU")
-    add(query, names=plans.__all__)
+
+    querying = add(query, names=plans.__all__)
+    querying.epilog = _catalogue({name: getattr(plans, name).__doc__ for name in plans.__all__})
 
     streaming = add(stream, names=list(_STREAMS))
+    streaming.epilog = _catalogue({name: f"Takes files of {table}." for name, table in _STREAMS.items()})
     streaming.add_argument("--landing", required=True, help="folder in which new files arrive")
     streaming.add_argument("--interval", help="keep running, with a batch this often, such as '5 minutes'")
     streaming.add_argument("--first-day", type=date.fromisoformat, help="the day after the stock snapshot")

@@ -11,6 +11,7 @@ from shelfcast.operators.risk import MARKDOWN, REORDER
 from shelfcast.operators.risk_reports import action_lists, action_summary
 from shelfcast.operators.scorecards import sku_scorecard
 from shelfcast.sources.results import ResultFolder
+from shelfcast.sources.storage import replace_table
 
 DASHBOARD_FOLDER = "dashboard"
 
@@ -66,7 +67,7 @@ def publish_action_lists(out: ResultFolder, risk: DataFrame) -> DataFrame:
 def publish_scorecards(out: ResultFolder) -> DataFrame:
     """Turn the stored risk table and forecast into one JSON document per SKU, and return them as stored."""
     scorecards = sku_scorecard(out.read("sku_risk_scoring"), out.read("forecast_next_8_weeks"))
-    scorecards.write.mode("overwrite").json(out.path("sku_scorecards"))
+    replace_table(scorecards, out.path("sku_scorecards"), "json")
     return read_scorecards(out)
 
 
@@ -81,4 +82,5 @@ def publish_run(catalog: DataFrame, out: ResultFolder) -> None:
 
 def read_scorecards(out: ResultFolder) -> DataFrame:
     """The published scorecards."""
+    out.require("sku_scorecards")
     return out.spark.read.json(out.path("sku_scorecards"), schema=schemas.SCORECARDS, mode="FAILFAST")

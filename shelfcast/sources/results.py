@@ -12,7 +12,7 @@ from shelfcast import schemas
 from shelfcast.errors import MissingInputError
 from shelfcast.session import cached, run_together
 from shelfcast.sources.inputs import with_declared_types
-from shelfcast.sources.storage import exists, join_path, materialize
+from shelfcast.sources.storage import exists, join_path, materialize, replace_table
 
 FORMATS = ("csv", "parquet")
 
@@ -64,7 +64,7 @@ def write_stage(rows: DataFrame, path: str, order_by: Sequence[str] = (), fmt: s
     if fmt not in FORMATS:
         raise ValueError(f"Unknown format {fmt!r}; choose from {', '.join(FORMATS)}")
     if not order_by:
-        rows.write.format(fmt).options(**(_CSV_WRITE if fmt == "csv" else {})).mode("overwrite").save(path)
+        replace_table(rows, path, fmt, **(_CSV_WRITE if fmt == "csv" else {}))
         return
     order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order_by]
     # Sorting reads its input twice, first to find where to cut it.
@@ -101,10 +101,14 @@ class ResultFolder:
         """Whether the table's last write ran to its end."""
         return exists(self.spark, self.path(name, "_SUCCESS"))
 
-    def read(self, name: str) -> DataFrame:
-        """Load a table that an earlier job finished writing."""
+    def require(self, name: str) -> None:
+        """Fail unless an earlier job finished writing the table."""
         if not self.has(name):
             raise MissingInputError(f"No finished table {name} in {self.root}; run the job that writes it first")
+
+    def read(self, name: str) -> DataFrame:
+        """Load a finished table."""
+        self.require(name)
         return read_stage(self.spark, self.path(name), name, self.fmt)
 
     def write(self, name: str, rows: DataFrame) -> None:

@@ -1,5 +1,6 @@
 """Paths, small marker files, and working space that every executor can reach."""
 
+import re
 import tempfile
 import threading
 import uuid
@@ -12,6 +13,9 @@ from shelfcast.errors import ShelfcastError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What a write leaves in a table's folder: data files, partition folders, checksums and staging areas.
+_SPARK_OUTPUT = re.compile(r"part-|\w+=|\..+\.crc$|_temporary$|\.spark-staging-")
+
 _checkpoint_setup = threading.Lock()
 
 
@@ -59,6 +63,19 @@ def read_marker(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def replace_table(rows: DataFrame, path: str, fmt: str = "parquet", **options) -> None:
+    """Write ``rows`` in place of the table at ``path``, with any of Spark's writer options.
+
+    A path that holds something other than Spark's output is refused, so a typo cannot wipe a folder.
+    """
+    file_system, location = _locate(rows.sparkSession, path)
+    if file_system.exists(location) and not exists(rows.sparkSession, join_path(path, "_SUCCESS")):
+        for entry in file_system.listStatus(location):
+            if not _SPARK_OUTPUT.match(name := entry.getPath().getName()):
+                raise ShelfcastError(f"Not replacing {path}: {name} is no part of a stored table")
+    rows.write.save(path, fmt, "overwrite", **{"partitionOverwriteMode": "static", **options})
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
@@ -99,5 +116,5 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_workspace(spark) if path is None else path
-    rows.write.mode("overwrite").parquet(path)
+    replace_table(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

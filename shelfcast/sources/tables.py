@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast import schemas
-from shelfcast.sources.storage import exists, materialize, read_marker, read_parquet_or_empty, write_marker
+from shelfcast.sources.storage import (
+    exists,
+    materialize,
+    read_marker,
+    read_parquet_or_empty,
+    replace_table,
+    write_marker,
+)
 
 PART = "part"
 HASH_PARTITIONS = 8
@@ -107,7 +114,7 @@ class KeyedTable(PartitionedTable):
         touched = self._partitions_of(changes)
         if touched:
             kept = self.read_partitions(touched).join(changes, self._keys, "left_anti")
-            self._laid_out(kept.unionByName(changes)).write.mode("overwrite").parquet(self._staging_path)
+            replace_table(self._laid_out(kept.unionByName(changes)), self._staging_path)
             write_marker(self.spark, self._state_path, _STAGED)
             self._publish()
         return changes
@@ -121,6 +128,5 @@ class KeyedTable(PartitionedTable):
         self._overwrite(self.spark.read.schema(self._stored_schema).parquet(self._staging_path), "dynamic")
 
     def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", partition_mode)
-        writer.partitionBy(PART).parquet(self.path)
+        replace_table(rows, self.path, partitionBy=PART, partitionOverwriteMode=partition_mode)
         write_marker(self.spark, self._state_path, _PUBLISHED)

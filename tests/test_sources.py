@@ -101,6 +101,19 @@ def test_an_unfinished_table_is_not_read(out):
         out.read("sku_risk_scoring")
 
 
+def test_a_half_written_table_is_replaced_but_other_files_are_not(spark, tmp_path):
+    (tmp_path / "table" / "_temporary").mkdir(parents=True)
+    (tmp_path / "table" / "part-00000.csv").write_text("id\n7\n")
+    write_stage(spark.range(1), str(tmp_path / "table"))
+    assert_rows(spark.read.csv(str(tmp_path / "table"), header=True), [("0",)])
+
+    (tmp_path / "notes.txt").write_text("keep me")
+    for occupied in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(ShelfcastError, match="Not replacing"):
+            write_stage(spark.range(1), str(occupied))
+    assert (tmp_path / "notes.txt").read_text() == "keep me"
+
+
 def fake_session(master, setting):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
