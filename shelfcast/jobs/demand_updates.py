@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.functions.calendar import WeekSpan, week_start
+from shelfcast.functions.calendar import WeekSpan, week_start, weeks_between
 from shelfcast.operators.cleaning import as_demand_lines, sale_fields, usable_sales, with_week
 from shelfcast.operators.demand import clean_and_roll_up, week_span, weekly_demand
 from shelfcast.operators.features import HISTORY_WEEKS, demand_features
@@ -125,18 +125,20 @@ class FeatureStore:
     def refresh(self, weekly: DataFrame, changed: DataFrame) -> None:
         """Catch up with ``weekly``, which now differs in the ``changed`` weeks and SKUs.
 
-        New weeks are added for every SKU, and a changed SKU is rewritten from its first change on.
+        New weeks are added for every SKU, and a change rewrites its own week and the year after it.
         Demand is read no further back than those rows can see.
         """
         stored, changed_weeks = week_span(self.read()), week_span(changed)
-        if not stored:
+        if not (stored and self._table.is_started()):
             self.rebuild(weekly)
             return
         earliest = min(changed_weeks.first, stored.last) if changed_weeks else stored.last
         visible = week_span(weekly).since(earliest - timedelta(weeks=HISTORY_WEEKS))
-        first_changes = changed.groupBy("sku_id").agg(F.min("week_start").alias("first_change"))
+        # A SKU has at most one change per calendar week.
+        changes = changed.groupBy("sku_id").agg(F.collect_set("week_start").alias("changes"))
+        sees_a_change = F.exists("changes", lambda week: weeks_between(week, "week_start").between(0, HISTORY_WEEKS))
         self._table.upsert(
             demand_features(dense_panel(weekly, self._catalog, visible))
-            .join(first_changes, "sku_id", "left")
-            .where(~stored.holds() | (F.col("week_start") >= F.col("first_change")))
+            .join(changes, "sku_id", "left")
+            .where(~stored.holds() | sees_a_change)
         )

@@ -1,18 +1,15 @@
-"""From raw receipt lines to demand lines, and an account of what was dropped on the way."""
+"""From raw receipt lines to demand lines."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.functions.calendar import week_start
-from shelfcast.functions.numeric import nan_to_null, total
+from shelfcast.functions.numeric import nan_to_null
 from shelfcast.functions.text import named, parse_number
 from shelfcast.schemas import SALE_FIELDS, SALE_NUMBERS
 
-KEPT = "kept"
-REPEAT = "repeat"
-
 # The fields a line needs in order to count as demand, each with the outcome of lacking it.
 _ESSENTIAL_FIELDS = {"date": "no_date", "sku_id": "no_sku", "quantity": "no_quantity", "total_value": "no_value"}
 
@@ -90,44 +87,3 @@ def clean_sales(sales: DataFrame) -> DataFrame:
     only in a missing versus a zero discount are two sales.
     """
     return as_demand_lines(with_week(usable_sales(sales).distinct()))
-
-
-def cleaning_audit(sales: DataFrame) -> DataFrame:
-    """Rows, quantity and value per cleaning outcome; every raw row is in exactly one outcome."""
-    distinct_sales = sale_fields(sales).groupBy(*SALE_FIELDS).agg(F.count("*").alias("copies"))
-    first_copy = F.struct(F.coalesce(rejection_reason(), F.lit(KEPT)).alias("outcome"), F.lit(1).alias("rows"))
-    other_copies = F.struct(F.lit(REPEAT).alias("outcome"), (F.col("copies") - 1).alias("rows"))
-    return (
-        distinct_sales.select("quantity", "total_value", F.inline(F.array(first_copy, other_copies)))
-        .where(F.col("rows") > 0)
-        .groupBy("outcome")
-        .agg(
-            F.sum("rows").alias("row_count"),
-            total(F.col("quantity") * F.col("rows")).alias("quantity"),
-            total(F.col("total_value") * F.col("rows")).alias("total_value"),
-        )
-    )
-
-
-def dropped_sales(sales: DataFrame) -> DataFrame:
-    """Every raw row that cleaning drops, with all its columns and its ``outcome``.
-
-    The copies of one sale may be too many for one task. So each input partition first elects one
-    of its copies, and only the elected ones meet to decide which is the original.
-    """
-    other_columns = [named(name).asc_nulls_last() for name in sales.columns if name not in SALE_FIELDS]
-
-    def position_among(rivals: Column | str) -> Column:
-        # The leading hash lets the sort compare one number instead of ten fields.
-        copies = Window.partitionBy("_hash", *SALE_FIELDS, rivals).orderBy(*other_columns, "_origin")
-        return F.row_number().over(copies)
-
-    is_original = F.col("_elected") & (position_among(F.when(~F.col("_elected"), F.col("_origin"))) == 1)
-    return (
-        coerce_numeric(sales, SALE_NUMBERS)
-        .withColumns({"_hash": F.xxhash64(*SALE_FIELDS), "_origin": F.spark_partition_id()})
-        .withColumn("_elected", position_among("_origin") == 1)
-        .withColumn("outcome", F.when(is_original, rejection_reason()).otherwise(REPEAT))
-        .where(F.isnotnull("outcome"))
-        .drop("_hash", "_origin", "_elected")
-    )

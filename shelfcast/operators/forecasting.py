@@ -87,7 +87,8 @@ def seasonal_naive(targets: DataFrame, history: DataFrame, period: int = WEEKS_P
 def seasonal_naive_forecast(weekly: DataFrame, catalog: DataFrame, weeks: WeekSpan) -> DataFrame:
     """Forecast ``weeks`` for every catalog SKU by repeating what it sold 52 weeks earlier."""
     targets = catalog.select(week_spine(weeks).alias("week_start"), "sku_id")
-    return seasonal_naive(targets, weekly).withColumnRenamed("naive52", "prediction")
+    year_ago = weekly.where(weeks.shift(-WEEKS_PER_YEAR).holds())
+    return seasonal_naive(targets, year_ago).withColumnRenamed("naive52", "prediction")
 
 
 def forecast_totals(forecast: DataFrame) -> DataFrame:

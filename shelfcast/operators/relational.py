@@ -1,5 +1,6 @@
 """General building blocks for tables too large, or too skewed, for the obvious Spark call."""
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -15,6 +16,9 @@ MAX_BROADCAST_KEYS = 2_000_000
 
 # A task is overloaded beyond this multiple of an even share of the rows.
 _MAX_TASK_IMBALANCE = 2
+# A task that runs a chain of aggregations holds several hash tables at once, so large ones are split.
+_SPLIT_TASKS_ABOVE_ROWS = 250_000
+_SPLIT_FACTOR = 8
 
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:
@@ -40,17 +44,29 @@ def summarise_groups(rows: DataFrame, keys: Sequence[str], summarise: Callable[[
     cannot split a group. So a first pass counts what each task would receive, and the groups of
     overloaded tasks take the ordinary route instead: combined, and shuffled anew, at every step.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
-    task = F.pmod(F.hash(*keys), F.lit(tasks))
-    loads = dict(rows.groupBy(task).count().collect())
-    limit = _MAX_TASK_IMBALANCE * sum(loads.values()) / tasks
-    overloaded = [number for number, load in loads.items() if load > limit]
+    tasks, overloaded = _plan_tasks(rows, keys)
     if not overloaded:
         return summarise(rows.repartition(tasks, *keys))
-    diverted = task.isin(overloaded)
+    diverted = _task_of(keys, tasks).isin(overloaded)
     return summarise(rows.where(~diverted).repartition(tasks, *keys)).unionByName(summarise(rows.where(diverted)))
 
 
+def _task_of(keys: Sequence[str], tasks: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(tasks))
+
+
+def _plan_tasks(rows: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
+    """How many tasks to partition ``rows`` over by ``keys``, and which of those would be overloaded."""
+    usual = shuffle_partitions(rows.sparkSession)
+    counts = rows.groupBy(_task_of(keys, usual * _SPLIT_FACTOR)).count().collect()
+    all_rows = sum(count for _, count in counts)
+    tasks = usual * _SPLIT_FACTOR if all_rows > usual * _SPLIT_TASKS_ABOVE_ROWS else usual
+    loads = Counter()
+    for split_task, count in counts:
+        loads[split_task % tasks] += count
+    return tasks, [task for task, load in loads.items() if load > _MAX_TASK_IMBALANCE * all_rows / tasks]
+
+
 def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows``, in which one key may be very common, to a ``summary`` grouped by that key.
 

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.modelling import write_backtest_splits
-from shelfcast.operators import backtesting, features
+from shelfcast.operators import backtesting, features, forecasting
 from shelfcast.operators.backtesting import DEFAULT_CUTOFFS
 from shelfcast.plans.retail import Retail, result_folder
 
@@ -72,7 +72,12 @@ def baseline_error_breakdown(
 def best_baseline_per_sku(spark: SparkSession, data_dir: str, cutoffs: Sequence[date] = DEFAULT_CUTOFFS) -> DataFrame:
     """For each SKU, the baseline that did better in the backtest and its eight-week forecast."""
     retail = Retail(spark, data_dir)
-    return backtesting.choose_baseline(retail.baseline_backtest(cutoffs), retail.mean_forecast, retail.naive_forecast)
+    panel = retail.panel(backtesting.replay_span([*cutoffs, retail.history.last]))
+    return backtesting.choose_baseline(
+        backtesting.backtest_predictions(panel, dict.fromkeys(cutoffs, forecasting.recursive_mean)),
+        forecasting.forecast_after(panel, forecasting.recursive_mean, retail.history),
+        forecasting.seasonal_naive_forecast(panel, retail.catalog, retail.horizon),
+    )
 
 
 def baseline_backtest_all_origins(spark: SparkSession, data_dir: str) -> DataFrame:

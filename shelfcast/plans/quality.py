@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import cleaning, demand, feed, quality
+from shelfcast.operators import audit, demand, feed, quality
 from shelfcast.plans.retail import Retail, result_folder
 from shelfcast.schemas import SALE_FIELDS
 from shelfcast.session import run_together
@@ -47,9 +47,9 @@ def promotion_usage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_cleaning_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What cleaning keeps and drops, by reason. Every dropped row is quarantined with its outcome."""
-    sales = Retail(spark, data_dir).sales
-    result_folder(spark, out_dir).quarantine("sales_transactions", cleaning.dropped_sales(sales))
-    return cleaning.cleaning_audit(sales)
+    totals, dropped = audit.audit_cleaning(Retail(spark, data_dir).sales)
+    result_folder(spark, out_dir).quarantine("sales_transactions", dropped)
+    return totals
 
 
 def sales_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfcast import plans, schemas
 from shelfcast.operators import cleaning, demand
+from shelfcast.operators.audit import audit_cleaning
 from shelfcast.plans.sql import standalone
 from shelfcast.sources.inputs import read_input
 from tests.comparing import assert_matches_sql, assert_rows
@@ -62,7 +63,7 @@ def test_every_dropped_row_has_the_first_outcome_that_applies(receipts):
         "r10": "no_date",
         "r11": "no_sku",
     }
-    assert_rows(cleaning.dropped_sales(receipts).select("receipt_id", "outcome"), outcomes.items())
+    assert_rows(audit_cleaning(receipts).dropped.select("receipt_id", "outcome"), outcomes.items())
 
 
 def test_missing_and_zero_discounts_are_different_sales(spark):
@@ -78,7 +79,7 @@ def test_text_is_coerced_to_numbers(spark):
 def test_the_first_loaded_copy_is_the_original_wherever_the_copies_lie(spark, awkward_dir):
     sales = read_input(spark, awkward_dir, "sales_transactions").repartition(7)
     expected = standalone("SELECT * FROM sales_outcomes WHERE outcome <> 'kept'")
-    assert_matches_sql(cleaning.dropped_sales(sales), expected, awkward_dir)
+    assert_matches_sql(audit_cleaning(sales).dropped, expected, awkward_dir)
 
 
 def test_the_audit_quarantines_as_many_rows_as_it_reports(spark, awkward_dir, out):

@@ -49,7 +49,10 @@ def test_sales_are_shuffled_once(plan_of, name):
     assert shuffles(plan_of(name)) == 1
 
 
-@pytest.mark.parametrize("name", ["top_priorities", "store_risk_scoring", "slow_movers", "baseline_backtest_metrics"])
+@pytest.mark.parametrize(
+    "name",
+    ["top_priorities", "store_risk_scoring", "slow_movers", "baseline_backtest_metrics", "best_baseline_per_sku"],
+)
 def test_sales_are_read_once_and_only_for_the_weeks_needed(plan_of, name):
     (scan,) = sales_scans(plan_of(name))
     assert "GreaterThanOrEqual(date," in scan and "LessThan(date," in scan
