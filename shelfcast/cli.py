@@ -118,7 +118,7 @@ def _start_stream(args: argparse.Namespace, out: ResultFolder) -> StreamingQuery
         case "stock_positions":
             return stock.start_stock_positions(rows, retail.table("inventory_snapshot"), out, args.interval)
         case _:
-            return scoring.start_score_requests(rows, publishing.read_scorecards(out), out, args.interval)
+            return scoring.start_score_requests(rows, out, args.interval)
 
 
 def stream(args: argparse.Namespace, out: ResultFolder) -> None:

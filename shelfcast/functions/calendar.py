@@ -98,7 +98,7 @@ class WeekSpan:
         return WeekSpan.after(self.last, weeks if self else 0)
 
     def holds(self, column: str = "week_start") -> Column:
-        """Whether a date or timestamp column lies in the span, as a range that scans can prune by."""
+        """Whether a date or timestamp column lies in the span, as a plain range that reaches the scan."""
         return (F.col(column) >= self.first) & (F.col(column) < self.last + timedelta(weeks=1))
 
 

@@ -14,7 +14,7 @@ from shelfcast.functions.calendar import require_mondays
 from shelfcast.jobs.progress import EXPLORE, FORECAST, INGEST, RISK, STAGES, Stage
 from shelfcast.models.demand import fit_demand_model
 from shelfcast.operators.backtesting import backtest, backtest_metrics
-from shelfcast.operators.catalog import sku_catalog, with_category_codes
+from shelfcast.operators.catalog import rejected_skus, sku_catalog, with_category_codes
 from shelfcast.operators.cleaning import dedupe_exact
 from shelfcast.operators.demand import clean_and_roll_up
 from shelfcast.operators.exploration import seasonality, slow_movers, top_skus, weekly_trend
@@ -36,7 +36,8 @@ log = logging.getLogger(__name__)
 def run_ingest(input_dir: str, out: ResultFolder) -> None:
     """Clean the inputs into weekly demand, stock per SKU and flags, and report on their quality.
 
-    Nothing is written unless all seven inputs are there with the columns they need.
+    Nothing is written unless all seven inputs are there with the columns they need. Master rows that
+    later stages will leave out are quarantined.
     """
     paths = require_inputs(out.spark, input_dir, PLANNING_INPUTS)
     sales = read_projected(out.spark, paths["sales_transactions"], SALE)
@@ -50,6 +51,7 @@ def run_ingest(input_dir: str, out: ResultFolder) -> None:
                 "data_quality_report": quality_report(dimensions),
             }
         )
+        out.quarantine("sku_master", rejected_skus(dimensions["sku_master"]))
 
 
 def run_exploration(out: ResultFolder) -> None:

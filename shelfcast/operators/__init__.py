@@ -1,4 +1,7 @@
 """The computations, as functions from DataFrames to DataFrames.
 
 Ids, categories and flags are exact text throughout, and NaN counts as null.
+
+Most operators only build a plan. A few run a Spark job when called: to learn a date range or a size
+that shapes the plan, or to store a result that the plan reads twice.
 """

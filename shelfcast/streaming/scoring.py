@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast import schemas
+from shelfcast.jobs.publishing import read_scorecards
 from shelfcast.operators.scorecards import answer_requests
 from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.tables import PartitionedTable, by_quarter
@@ -15,14 +16,12 @@ def score_answers_table(out: ResultFolder) -> PartitionedTable:
     return PartitionedTable(out.spark, out.path("score_answers"), schemas.SCORE_ANSWERS, by_quarter("requested_at"))
 
 
-def start_score_requests(
-    requests: DataFrame, scorecards: DataFrame, out: ResultFolder, interval: str | None = None
-) -> StreamingQuery:
-    """Answer each request once from stored ``scorecards``, however often it was logged."""
+def start_score_requests(requests: DataFrame, out: ResultFolder, interval: str | None = None) -> StreamingQuery:
+    """Answer each request once, however often it was logged, from the scorecards last published in ``out``."""
     answers = score_answers_table(out)
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         unanswered = batch.distinct().join(answers.read_near(batch), "request_id", "left_anti")
-        answers.append(answer_requests(unanswered, scorecards))
+        answers.append(answer_requests(unanswered, read_scorecards(out)))
 
     return for_each_batch(requests, out, "score_requests", handle, interval)

@@ -105,6 +105,6 @@ def test_every_forecast_week_is_tracked_before_any_sale_arrives(spark, landing,
 
 
 def test_score_requests(spark, deliver, out, awkward_dir):
-    cards = plans.sku_scorecards(spark, awkward_dir)
-    deliver("score_requests", lambda rows: scoring.start_score_requests(rows, cards, out), (PartitionedTable, "append"))
+    plans.sku_scorecards(spark, awkward_dir, out.root)
+    deliver("score_requests", lambda rows: scoring.start_score_requests(rows, out), (PartitionedTable, "append"))
     assert_matches_sql(scoring.score_answers_table(out).read(), statement("score_answers"), awkward_dir)
