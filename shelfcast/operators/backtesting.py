@@ -1,6 +1,5 @@
 """Rolling-origin backtests: forecast from past cutoffs and compare with what then sold."""
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
@@ -15,7 +14,14 @@ from shelfcast.functions.numeric import at_least_zero
 from shelfcast.operators.cleaning import fill_zero
 from shelfcast.operators.demand import week_span
 from shelfcast.operators.features import HISTORY_WEEKS, demand_features, history_state, sku_weeks, with_cutoffs
-from shelfcast.operators.forecasting import RECURSIVE_MEAN_WEEKS, Scorer, Trainer, forecast_totals, recursive_forecast
+from shelfcast.operators.forecasting import (
+    RECURSIVE_MEAN_WEEKS,
+    Scorer,
+    Trainer,
+    forecast_totals,
+    recursive_forecast,
+    recursive_mean,
+)
 from shelfcast.operators.relational import stack
 from shelfcast.session import run_together
 from shelfcast.sources.storage import no_rows
@@ -76,24 +82,25 @@ def held_out_weeks(panel: DataFrame, cutoffs: Sequence[date], horizon: int = HOR
 
 def align_forecast(test: DataFrame, predictions: DataFrame) -> DataFrame:
     """Put each fold's prediction beside its held-out row; 0 for a SKU that had no history."""
-    return fill_zero(test.join(predictions, ["fold_cutoff", *schemas.SKU_WEEK], "left"), ["prediction"])
+    aligned = test.join(predictions, ["fold_cutoff", *schemas.SKU_WEEK], "left")
+    return fill_zero(aligned, ["prediction"]).select(*schemas.BACKTEST_PREDICTIONS.names)
 
 
 def backtest_predictions(panel: DataFrame, scorers: Mapping[date, Scorer], horizon: int = HORIZON_WEEKS) -> DataFrame:
     """Each fold's held-out weeks with actual units, its scorer's forecast and seasonal naive.
 
-    Folds may overlap, so ``fold_cutoff`` is part of the key. Folds that share a scorer run as one.
+    Folds may overlap, so ``fold_cutoff`` is part of the key.
     """
     if not scorers:
         return no_rows(panel.sparkSession, schemas.BACKTEST_PREDICTIONS)
-    cutoffs_of = defaultdict(list)
-    for cutoff, scorer in scorers.items():
-        cutoffs_of[scorer].append(cutoff)
-    forecasts = stack(
-        [recursive_forecast(scorer, history_state(panel, *cutoffs), horizon) for scorer, cutoffs in cutoffs_of.items()]
-    )
-    test = held_out_weeks(panel, list(scorers), horizon)
-    return align_forecast(test, forecasts).select(*schemas.BACKTEST_PREDICTIONS.names)
+    folds = [recursive_forecast(scorer, history_state(panel, cutoff), horizon) for cutoff, scorer in scorers.items()]
+    return align_forecast(held_out_weeks(panel, list(scorers), horizon), stack(folds))
+
+
+def baseline_backtest(panel: DataFrame, cutoffs: Sequence[date], horizon: int = HORIZON_WEEKS) -> DataFrame:
+    """The backtest predictions of the recursive mean. It needs no training, so all folds run as one."""
+    state = history_state(panel, *cutoffs, depth=RECURSIVE_MEAN_WEEKS)
+    return align_forecast(held_out_weeks(panel, cutoffs, horizon), recursive_forecast(recursive_mean, state, horizon))
 
 
 def backtest(

@@ -74,7 +74,7 @@ def best_baseline_per_sku(spark: SparkSession, data_dir: str, cutoffs: Sequence[
     retail = Retail(spark, data_dir)
     panel = retail.panel(backtesting.replay_span([*cutoffs, retail.history.last]))
     return backtesting.choose_baseline(
-        backtesting.backtest_predictions(panel, dict.fromkeys(cutoffs, forecasting.recursive_mean)),
+        backtesting.baseline_backtest(panel, cutoffs),
         forecasting.forecast_after(panel, forecasting.recursive_mean, retail.history),
         forecasting.seasonal_naive_forecast(panel, retail.catalog, retail.horizon),
     )

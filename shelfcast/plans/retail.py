@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.functions.calendar import HORIZON_WEEKS, RECENT_WEEKS, WEEKS_PER_YEAR, WeekSpan
-from shelfcast.operators.backtesting import backtest_predictions, replay_span
+from shelfcast.operators.backtesting import baseline_backtest, replay_span
 from shelfcast.operators.catalog import sku_catalog, with_category_codes
 from shelfcast.operators.cleaning import clean_sales, usable_sales, with_week
 from shelfcast.operators.demand import clean_and_roll_up, sales_span, weekly_units
@@ -127,7 +127,7 @@ class Retail:
 
     def baseline_backtest(self, cutoffs: Sequence[date]) -> DataFrame:
         """Backtest predictions of the recursive mean, beside seasonal naive."""
-        return backtest_predictions(self.panel(replay_span(cutoffs)), dict.fromkeys(cutoffs, recursive_mean))
+        return baseline_backtest(self.panel(replay_span(cutoffs)), cutoffs)
 
     def risk(self, forecast: DataFrame | None = None) -> DataFrame:
         """The risk table for ``forecast``, by default the seasonal-naive one."""

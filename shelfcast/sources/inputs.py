@@ -48,6 +48,9 @@ DIMENSIONS = (
 )
 PLANNING_INPUTS = ("sales_transactions", *DIMENSIONS)
 
+# Headed CSV in which a quote is escaped by doubling it, and no other character is special.
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # Below this size a CSV table reads quickly even with one task per file.
 SPLIT_CSV_ABOVE_BYTES = 32 * 1024 * 1024
 
@@ -109,7 +112,7 @@ def _read_typed(spark: SparkSession, path: str, schema: StructType, required: Se
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # Without enforceSchema, a file whose header differs fails the read instead of filling the wrong columns.
-    text = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=not _can_split(spark, path))
+    text = spark.read.csv(path, enforceSchema=False, multiLine=not _can_split(spark, path), **CSV_DIALECT)
     rows = with_declared_types(text, schema)
     return rows.withColumns({name: missing_to_null(named(name)) for name, kind in rows.dtypes if kind == "string"})
 

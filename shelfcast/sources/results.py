@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from shelfcast import schemas
 from shelfcast.errors import MissingInputError
 from shelfcast.session import cached, run_together
-from shelfcast.sources.inputs import with_declared_types
+from shelfcast.sources.inputs import CSV_DIALECT, with_declared_types
 from shelfcast.sources.storage import exists, join_path, materialize, replace_table
 
 FORMATS = ("csv", "parquet")
@@ -53,10 +53,10 @@ RESULT_TABLES = {
     "customer_sketches": ResultTable(schemas.CUSTOMER_SKETCHES),
 }
 
-_CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-_CSV_WRITE = {**_CSV_DIALECT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV_RESULT = {**CSV_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_CSV_WRITE = {**_CSV_RESULT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Null is written as nothing and empty text as "". Spark keeps them apart only if nullValue is something else.
-_CSV_READ = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0null\0"}
+_CSV_READ = {**_CSV_RESULT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0null\0"}
 
 
 def write_stage(rows: DataFrame, path: str, order_by: Sequence[str] = (), fmt: str = "csv") -> None:

@@ -1,5 +1,6 @@
 import csv
 from datetime import date, datetime
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -87,6 +88,16 @@ def test_stored_results_come_back_exactly(spark, tmp_path, fmt):
     assert set(map(tuple, stored.collect())) == set(forecast)
 
 
+def test_every_short_run_of_special_characters_survives_csv(spark, out):
+    special = 'a,"\\ #\0\t\r\n\x1a\x85\u2028\ufeff'
+    texts = ["".join(run) for length in (1, 2, 3) for run in product(special, repeat=length)]
+    products = {(text, text, text, None, None) for text in texts}
+    assert set(map(tuple, out.store("sku_master", frame(spark, schemas.SKU_MASTER, products)).collect())) == products
+    flags = {(text, None, None, text) for text in texts}
+    stored = out.store("anomaly_flags", frame(spark, schemas.SKU_INVENTORY_FLAGS, flags))
+    assert set(map(tuple, stored.collect())) == flags
+
+
 def test_files_of_an_ordered_table_are_headed_and_in_order(spark, out):
     totals = [(f"S{number:03}", 1.0, float(number % 7)) for number in range(200)]
     out.write("eda_top_20_skus", frame(spark, schemas.SKU_TOTALS, totals).repartition(4))
