@@ -14,6 +14,10 @@ from shelfcast.sources.storage import materialize
 # Each broadcast key is one 64-bit hash, so this bounds the broadcast at a few tens of megabytes.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# A sieve has at most this many 64-bit words, however many keys it holds, which bounds its broadcast.
+SIEVE_WORDS = 1 << 20
+_SIEVE_BITS_PER_KEY = 4
+
 # A task is overloaded beyond this multiple of an even share of the rows.
 _MAX_TASK_IMBALANCE = 2
 # A task that runs a chain of aggregations holds several hash tables at once, so large ones are split.
@@ -76,6 +80,24 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -
     return rows.join(summary.hint("rebalance"), key, how)
 
 
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = SIEVE_WORDS) -> DataFrame:
+    """Drop, without a shuffle, rows whose key is certainly not in ``wanted``. Null keys match.
+
+    The sieve is a Bloom filter held as a table of at most ``words`` rows. It keeps or drops each key
+    as a whole. Unwanted keys slip through more often the fuller it is: about one in thirty at eight
+    keys per word. So it only saves work for an exact step that follows.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(digest, 6 * _SIEVE_BITS_PER_KEY), F.lit(words))
+    places = [F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(_SIEVE_BITS_PER_KEY)]
+    bits = F.lit(0)
+    for place in places:
+        bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
+    sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """Drop, without a shuffle, rows whose key is certainly not in ``wanted``. Null keys match.
 

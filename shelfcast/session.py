@@ -72,3 +72,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def dropping_spent_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, let Spark free each action's shuffle files as soon as it ends.
+
+    This suits jobs that store every step's result: their peak disk use is then one step's shuffle.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

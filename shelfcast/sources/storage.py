@@ -41,16 +41,27 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def write_marker(spark: SparkSession, path: str, text: str) -> None:
-    """Put a short text in a file, replacing what it held."""
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The URI that Spark takes ``path`` to mean, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Put a few bytes in a file, replacing what it held."""
     file_system, location = _locate(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
+def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    """Put a short text in a file, replacing what it held."""
+    write_small_file(spark, path, text.encode())
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """The text of a marker file, or ``None`` if there is no such file."""
     file_system, location = _locate(spark, path)
