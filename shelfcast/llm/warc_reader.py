@@ -91,7 +91,7 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def _archives(spark: SparkSession, path: str) -> DataFrame:
     if not exists(spark, join_path(path, MANIFEST)):
         listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
-        return listed.select(F.col("path").alias("file"), "length")
+        return listed.select(F.col("_metadata.file_path").alias("file"), "length")
     if not exists(spark, join_path(path, MANIFEST, "_SUCCESS")):
         raise ShelfcastError(f"The archives in {path} were never finished")
     file = F.concat(F.lit(join_path(full_uri(spark, path), "")), "name").alias("file")
