@@ -172,9 +172,11 @@ def transfers(store_risks: DataFrame) -> DataFrame:
 
     Senders and receivers each queue up along a line of units, and every stretch where one sender
     faces one receiver is a shipment. That gives fewer shipments than stores, without forming pairs.
+    The line is measured in decimals, so that rounding errors leave no slivers between two marks.
     """
     short = F.col("stockout_gap_units") > 0
     units = F.when(short, F.col("stockout_gap_units")).otherwise(F.col("overstock_excess_units"))
+    units = units.try_cast("decimal(28,9)")
     queue = Window.partitionBy("sku_id", short).orderBy(units.desc(), "store_id")
     from_the_end = Window.partitionBy("sku_id").orderBy(F.desc("mark"))
     return (
@@ -189,7 +191,7 @@ def transfers(store_risks: DataFrame) -> DataFrame:
             "sku_id",
             F.last("sender_ending", ignorenulls=True).over(from_the_end).alias("from_store_id"),
             F.last("receiver_ending", ignorenulls=True).over(from_the_end).alias("to_store_id"),
-            (F.col("mark") - F.lead("mark", 1, 0.0).over(from_the_end)).alias("units"),
+            (F.col("mark") - or_zero(F.lead("mark").over(from_the_end))).cast("double").alias("units"),
         )
         .dropna()
     )

@@ -14,4 +14,4 @@ SELECT
     least(sender.mark, receiver.mark) - greatest(sender.mark - sender.amount, receiver.mark - receiver.amount) AS units
 FROM queues AS sender
 JOIN queues AS receiver USING (sku_id)
-WHERE receiver.short AND NOT sender.short AND units > 0
+WHERE receiver.short AND NOT sender.short AND units > 1e-9
