@@ -23,7 +23,7 @@ from shelfcast.operators.forecasting import (
     recursive_mean,
 )
 from shelfcast.operators.relational import stack
-from shelfcast.session import run_together
+from shelfcast.session import cached, run_together
 from shelfcast.sources.storage import no_rows
 
 # The last training week of each standard fold.
@@ -104,16 +104,22 @@ def baseline_backtest(panel: DataFrame, cutoffs: Sequence[date], horizon: int =
 
 
 def backtest(
-    panel: DataFrame, trainer: Trainer, cutoffs: Sequence[date] = (), horizon: int = HORIZON_WEEKS
+    panel: DataFrame,
+    trainer: Trainer,
+    cutoffs: Sequence[date] = (),
+    horizon: int = HORIZON_WEEKS,
+    features: DataFrame | None = None,
 ) -> DataFrame:
     """Train afresh at each cutoff, all folds side by side, and return their backtest predictions.
 
     Without ``cutoffs``, the rolling ones are used. The panel is read many times, so pass a stored one.
+    No feature looks ahead, so all folds train on cuts of one table of ``features``, which a caller may have ready.
     """
     span = week_span(panel)
     cutoffs = cutoffs_within(span, cutoffs or rolling_cutoffs(span), horizon)
-    training_sets = [demand_features(split_at(panel, cutoff)[0]) for cutoff in cutoffs]
-    scorers = run_together(panel.sparkSession, (partial(trainer, rows) for rows in training_sets))
+    with cached(demand_features(panel) if features is None else features) as shared:
+        fits = [partial(trainer, split_at(shared, cutoff)[0]) for cutoff in cutoffs]
+        scorers = run_together(panel.sparkSession, fits)
     return backtest_predictions(panel, dict(zip(cutoffs, scorers, strict=True)), horizon)
 
 

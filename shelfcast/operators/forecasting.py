@@ -70,9 +70,12 @@ def forecast_after(panel: DataFrame, scorer: Scorer, span: WeekSpan, horizon: in
     return recursive_forecast(scorer, history_state(panel, span.last), horizon).select(*FORECAST.names)
 
 
-def final_forecast(panel: DataFrame, trainer: Trainer, horizon: int = HORIZON_WEEKS) -> DataFrame:
-    """Train on the whole panel and forecast from its last week, complete or not."""
-    return forecast_after(panel, trainer(demand_features(panel)), week_span(panel), horizon)
+def final_forecast(
+    panel: DataFrame, trainer: Trainer, horizon: int = HORIZON_WEEKS, features: DataFrame | None = None
+) -> DataFrame:
+    """Train on the whole panel, whose ``features`` a caller may have ready, and forecast from its last week."""
+    scorer = trainer(demand_features(panel) if features is None else features)
+    return forecast_after(panel, scorer, week_span(panel), horizon)
 
 
 def seasonal_naive(targets: DataFrame, history: DataFrame, period: int = WEEKS_PER_YEAR) -> DataFrame:

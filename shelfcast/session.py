@@ -33,7 +33,8 @@ _PREFERRED_SETTINGS = {
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs; without ``master`` the choice is left to ``spark-submit``.
 
-    Any other session gives the same results. Skewed joins rely on adaptive execution, Spark's default.
+    Another session, with any number of cores, gives the same results but for the rounding of sums. Skewed
+    joins rely on adaptive execution, Spark's default.
     """
     builder = SparkSession.builder.appName("shelfcast").config(map={**_STARTUP_SETTINGS, **(conf or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()

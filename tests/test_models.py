@@ -1,16 +1,19 @@
 """The learned models: accuracy on held-out data, no leakage, and exact round trips through storage.
 
-Most tests train a dozen trees, which exercises the same code as the standard 350.
+The forecast stage is tested with the standard 350 trees. The other tests train a dozen or fewer.
 """
 
 import math
-from datetime import date
+import subprocess
+import sys
+from datetime import date, timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfcast import plans
+from shelfcast import plans, schemas
 from shelfcast.errors import MissingInputError, NotEnoughHistoryError
 from shelfcast.jobs.modelling import best_settings
 from shelfcast.models.demand import DEFAULT_SETTINGS, ModelSettings, SavedModel, fit_demand_model
@@ -18,6 +21,8 @@ from shelfcast.models.importance import feature_importance
 from shelfcast.models.slow_movers import slow_mover_scores
 from shelfcast.operators.backtesting import backtest, split_at
 from shelfcast.operators.features import MODEL_FEATURES
+from shelfcast.operators.forecasting import final_forecast
+from shelfcast.operators.panel import dense_panel
 from shelfcast.plans.retail import Retail
 from shelfcast.plans.sql import standalone
 from shelfcast.sources.storage import materialize
@@ -27,6 +32,15 @@ from tests.making import frame
 QUICK = ModelSettings(trees=12)
 CUTOFF = date(2025, 11, 3)
 
+FIT_ON_ONE_CORE = """
+import sys
+from shelfcast.models.demand import ModelSettings, fit_demand_model
+from shelfcast.session import build_session
+
+rows = build_session("local[1]", {"spark.sql.shuffle.partitions": "3"}).read.parquet(sys.argv[1])
+fit_demand_model(rows, ModelSettings(trees=3))(rows.where("copy = 0")).write.parquet(sys.argv[2])
+"""
+
 
 @pytest.fixture(scope="module")
 def features(spark, small_dir):
@@ -76,6 +90,31 @@ def test_the_first_trees_equal_a_shorter_fit(model, features):
     assert_rows(model.first_trees(4)(features), fit_demand_model(features, ModelSettings(trees=4))(features))
 
 
+def test_a_fit_in_several_tasks_does_not_depend_on_the_number_of_cores(spark, features, tmp_path):
+    copies = features.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(120_000 // features.count()))))
+    varied = {name: F.col(name) * (1 + F.col("copy") / 7) for name in ("units_sold", "lag1", "roll4", "roll13")}
+    rows = materialize(copies.withColumns(varied | {"sku_id": F.concat("sku_id", "copy")}), str(tmp_path / "rows"))
+    command = [sys.executable, "-c", FIT_ON_ONE_CORE, tmp_path / "rows", tmp_path / "predicted"]
+    subprocess.run(command, cwd=Path(__file__).parents[1], check=True, timeout=600)
+    here = fit_demand_model(rows, ModelSettings(trees=3))(rows.where("copy = 0"))
+    assert_rows(here, spark.read.parquet(str(tmp_path / "predicted")))
+
+
+def test_launch_spikes_do_not_multiply_the_forecast_of_a_best_seller(spark):
+    """The best seller's recent weeks have the shape that a few tiny SKUs had just before their spikes."""
+
+    def weeks(sku_id, first, *units):
+        return [(date(2023, 1, 2) + timedelta(weeks=first + t), sku_id, sold, 0) for t, sold in enumerate(units)]
+
+    weekly = weeks("steady", 0, *[5] * 110) + weeks("best", 109, 1300)
+    for number in range(3):
+        weekly += weeks(f"launch{number}", 56 + number, 13, 4000)
+    catalog = frame(spark, "sku_id string, category_code int", {(row[1], 0) for row in weekly})
+    panel = materialize(dense_panel(frame(spark, schemas.WEEKLY_UNITS, weekly), catalog))
+    forecast = final_forecast(panel, partial(fit_demand_model, settings=QUICK))
+    assert forecast.agg(F.max("prediction")).first()[0] < 2 * 4000
+
+
 def test_a_saved_model_predicts_the_same(spark, model, features, out):
     with pytest.raises(MissingInputError):
         SavedModel.load(spark, out.root)
@@ -98,7 +137,7 @@ def test_sales_after_a_cutoff_never_affect_its_fold(spark, awkward_dir):
 
 
 def test_the_forecast_stage_beats_seasonal_naive_and_follows_recent_demand(spark, medium_dir, out):
-    forecast = plans.forecast_demand(spark, medium_dir, out.root, QUICK)
+    forecast = plans.forecast_demand(spark, medium_dir, out.root)
     assert_follows_recent_demand(forecast, "demand_features", medium_dir)
 
     known_columns = standalone("SELECT * EXCLUDE (prediction) FROM baseline_backtest_predictions")
