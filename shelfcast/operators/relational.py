@@ -99,16 +99,15 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = S
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Drop, without a shuffle, rows whose key is certainly not in ``wanted``. Null keys match.
+    """Drop rows whose key is certainly not in ``wanted``. Null keys match.
 
-    This only saves work for an exact step that follows. It keeps or drops each key as a whole, but
-    may keep unwanted keys: all of them when ``wanted`` is too large to broadcast.
+    Keys are compared by their 64-bit hashes, so this only saves work for an exact step that follows. Up to
+    ``max_keys`` distinct hashes are broadcast. More are joined by a shuffle that can split a hot key.
     """
-    if wanted.count() > max_keys:
-        return rows
     fingerprint = F.xxhash64(*keys)
-    fingerprints = F.broadcast(wanted.select(fingerprint.alias("_wanted")))
-    return rows.join(fingerprints, fingerprint == F.col("_wanted"), "left_semi")
+    fingerprints = wanted.select(fingerprint.alias("_wanted")).distinct()
+    hint = "broadcast" if fingerprints.count() <= max_keys else "rebalance"
+    return rows.join(fingerprints.hint(hint), fingerprint == F.col("_wanted"), "left_semi")
 
 
 def top_overall(rows: DataFrame, order: Sequence[Column], k: int, rank: str) -> DataFrame:

@@ -53,7 +53,8 @@ def test_sales_are_shuffled_once(plan_of, name):
     "name",
     ["top_priorities", "store_risk_scoring", "slow_movers", "baseline_backtest_metrics", "best_baseline_per_sku"],
 )
-def test_sales_are_read_once_and_only_for_the_weeks_needed(plan_of, name):
+def test_the_final_plan_scans_sales_once_and_filters_by_date_at_the_scan(plan_of, name):
+    """Finding the first and last week of sales takes an earlier scan, which this plan does not show."""
     (scan,) = sales_scans(plan_of(name))
     assert "GreaterThanOrEqual(date," in scan and "LessThan(date," in scan
 
