@@ -9,5 +9,9 @@ class MissingInputError(ShelfcastError):
     """Tables or columns that a job needs are not there."""
 
 
+class BrokenInputError(ShelfcastError):
+    """An input is there, but cannot be read as it should be."""
+
+
 class NotEnoughHistoryError(ShelfcastError):
     """Sales history is too short to train a model on."""

@@ -27,7 +27,9 @@ MISSING_VALUE_TOKENS = (
 )
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long lines.
-_CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_CSV_FIELD = rf'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_CSV_FIELD_WITH_INNER_QUOTES = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 _DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INFINITY = r"(?i:inf|infinity)"
 _TILL_TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
@@ -57,21 +59,39 @@ def parse_till_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TILL_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
-def is_csv_record(line: Column, fields: int | None = None) -> Column:
+def parse_local_time(text: Column, pattern: str) -> Column:
+    """A local time written in a Spark datetime pattern, whatever the session's time zone."""
+    return F.when(F.try_to_timestamp(text, F.lit(pattern)).isNotNull(), F.to_timestamp_ntz(text, F.lit(pattern)))
+
+
+def is_csv_record(line: Column, fields: int | None = None, inner_quotes: bool = False) -> Column:
     """Whether the line is one complete CSV record, of exactly ``fields`` fields if that is given.
 
-    Double quotes may only enclose a whole field, or stand doubled inside such a field.
+    Double quotes may only enclose a whole field, or stand doubled inside such a field. With
+    ``inner_quotes``, they are ordinary text in a field that does not start with one.
     """
+    field = _CSV_FIELD_WITH_INNER_QUOTES if inner_quotes else _CSV_FIELD
     further_fields = "*+" if fields is None else f"{{{fields - 1}}}"
-    return line.isNotNull() & line.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD}){further_fields}\z")
+    return line.isNotNull() & line.rlike(rf"\A{field}(?:,{field}){further_fields}\z")
+
+
+def opens_csv_record(line: Column) -> Column:
+    """Whether the line could start a CSV record that goes on, because it ends inside a quoted field."""
+    return line.rlike(rf'\A(?:{_CSV_FIELD},)*+"{_QUOTED_TEXT}\z')
+
+
+def closes_csv_record(line: Column) -> Column:
+    """Whether the line could end a CSV record, given that it starts inside a quoted field."""
+    return line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_CSV_FIELD})*+\z')
 
 
-def split_csv_record(line: Column) -> Column:
+def split_csv_record(line: Column, inner_quotes: bool = False) -> Column:
     """The fields of a complete CSV record, without enclosing quotes and with doubled quotes made single."""
 
     def unquoted(field: Column) -> Column:
         inner = field.substr(F.lit(2), F.length(field) - 2)
         return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CSV_FIELD}),"), 1)
+    pattern = _CSV_FIELD_WITH_INNER_QUOTES if inner_quotes else _CSV_FIELD
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({pattern}),"), 1)
     return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
-from shelfcast.functions.calendar import WeekSpan, week_start, weeks_between
+from shelfcast.functions.calendar import weeks_between
 from shelfcast.operators.cleaning import as_demand_lines, sale_fields, usable_sales, with_week
 from shelfcast.operators.demand import clean_and_roll_up, week_span, weekly_demand
 from shelfcast.operators.features import HISTORY_WEEKS, demand_features
@@ -17,25 +17,31 @@ from shelfcast.operators.feed import malformed_lines, parse_feed, pool_sales, un
 from shelfcast.operators.panel import dense_panel
 from shelfcast.operators.relational import few_values, narrow_to, summarise_groups
 from shelfcast.sources.results import ResultFolder
-from shelfcast.sources.tables import KeyedTable, PartitionedTable, by_quarter, quarter_number
+from shelfcast.sources.tables import KeyedTable, PartitionedTable, by_quarter, by_week
 
 
 class SalesLedger:
     """Clean sales lines, each stored once however often and however late it is delivered.
 
     The table is its own record of what has been seen. Sales that the raw ``history`` holds count as
-    seen too; it is read in place and never copied.
+    seen too. Both are kept by week, the history as a copy made at first use, so that a load reads
+    nothing but the weeks that it touches.
     """
 
     def __init__(self, out: ResultFolder, history: DataFrame | None = None):
         schema = schemas.schema(schemas.CLEAN_SALES, discount_given=schemas.BOOLEAN)
-        self._table = PartitionedTable(out.spark, out.path("clean_sales"), schema, by_quarter("week_start"))
+        self._table = PartitionedTable(out.spark, out.path("clean_sales"), schema, by_week("date"))
+        self._history_by_week = PartitionedTable(out.spark, out.path("sales_history"), schemas.SALE, by_week("date"))
         self._history = history
 
     def read(self) -> DataFrame:
         """All stored lines."""
         return self._table.read().select(*schemas.CLEAN_SALES.names)
 
+    def read_near(self, sales: DataFrame) -> DataFrame:
+        """The stored lines of the weeks that ``sales`` touch."""
+        return self._table.read_near(sales).select(*schemas.CLEAN_SALES.names)
+
     def add(self, sales: DataFrame) -> None:
         """Append those usable raw sales that have not been seen."""
         self.append(unseen_sales(sales, self.seen_in_weeks_of(sales)))
@@ -49,15 +55,14 @@ class SalesLedger:
 
         Copies of a sale share its week, so nothing else need be read.
         """
-        weeks = few_values(sales, week_start("date"))
-        in_those_weeks = F.col("week_start").isin(weeks)
-        stored = self._table.read_partitions(set(map(quarter_number, weeks))).where(in_those_weeks)
-        as_delivered = stored.withColumn("discount_pct", F.when(F.col("discount_given"), F.col("discount_pct")))
-        seen = sale_fields(as_delivered, "week_start")
-        if self._history is None or not weeks:
-            return seen
-        history = self._history.where(WeekSpan(min(weeks), max(weeks)).holds("date"))
-        return seen.unionByName(with_week(sale_fields(history)).where(in_those_weeks))
+        weeks = self._table.partitions_of(sales)
+        as_delivered = F.when(F.col("discount_given"), F.col("discount_pct"))
+        seen = sale_fields(self._table.read(weeks).withColumn("discount_pct", as_delivered))
+        if self._history is not None:
+            if not self._history_by_week.is_started():
+                self._history_by_week.replace(usable_sales(self._history))
+            seen = seen.unionByName(self._history_by_week.read(weeks))
+        return with_week(seen)
 
 
 class WeeklyDemandStore:
@@ -75,10 +80,10 @@ class WeeklyDemandStore:
         """Current weekly demand."""
         return self._table.read()
 
-    def start(self) -> None:
-        """Store the history's weekly demand, unless an earlier run has done so."""
+    def start(self, weekly: DataFrame | None = None) -> None:
+        """Store the history's ``weekly`` demand, rolled up here if not given, unless an earlier run has done so."""
         if self._history is not None and not self._table.is_started():
-            self._table.replace(clean_and_roll_up(self._history))
+            self._table.replace(clean_and_roll_up(self._history) if weekly is None else weekly)
 
     def apply(self, sales: DataFrame) -> None:
         """Take in one load of raw sales.
@@ -95,13 +100,14 @@ class WeeklyDemandStore:
         self._table.upsert(demand.join(new.select(*schemas.SKU_WEEK).distinct(), list(schemas.SKU_WEEK)))
         self._ledger.append(new)
 
-    def apply_feed(self, feed: DataFrame) -> None:
+    def apply_feed(self, feed: DataFrame, rejects_to: ResultFolder | None = None) -> None:
         """Take in till feed lines as one load per month of delivery, oldest first; quarantine broken lines."""
+        rejects_to = rejects_to or self._out
         feed = feed.withColumn("load", F.trunc(F.to_date("delivered_at"), "month"))
         sales = self._out.scratch("feed_sales", usable_sales(parse_feed(feed), "load"))
         for month in few_values(feed, F.col("load")):
             in_load = F.col("load") == month
-            self._out.quarantine(f"feed_loads/load={month:%Y-%m}", malformed_lines(feed.where(in_load).drop("load")))
+            rejects_to.quarantine(f"feed_loads/load={month:%Y-%m}", malformed_lines(feed.where(in_load).drop("load")))
             self.apply(sales.where(in_load))
 
 

@@ -1,5 +1,7 @@
 """Handing results to those who act on them: the dashboard, buyers and other systems."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,13 @@ from shelfcast.operators.relational import stack
 from shelfcast.operators.risk import MARKDOWN, REORDER
 from shelfcast.operators.risk_reports import action_lists, action_summary
 from shelfcast.operators.scorecards import sku_scorecard
+from shelfcast.session import run_together
 from shelfcast.sources.results import ResultFolder
-from shelfcast.sources.storage import replace_table
+from shelfcast.sources.storage import materialize, replace_table
 
 DASHBOARD_FOLDER = "dashboard"
 
+_SCORECARD_TABLE = "scorecard_table"
 _LIST_OF_ACTION = {REORDER: "reorder_list", MARKDOWN: "markdown_list"}
 
 
@@ -57,6 +61,15 @@ def dashboard_page(
     return panels
 
 
+def write_page(
+    folder: ResultFolder, out: ResultFolder, category: str | None = None, sku_id: str | None = None
+) -> dict[str, DataFrame]:
+    """Store every panel of a ``dashboard_page`` in full, each as a table of ``out``, and return them as stored."""
+    panels = dashboard_page(folder, category, sku_id)
+    stored = run_together(out.spark, (partial(out.store_as_is, *panel) for panel in panels.items()))
+    return dict(zip(panels, stored, strict=True))
+
+
 def publish_action_lists(out: ResultFolder, risk: DataFrame) -> DataFrame:
     """Replace the reorder list and the markdown list, each in rank order, and return both as stored."""
     lists = action_lists(risk)
@@ -65,10 +78,13 @@ def publish_action_lists(out: ResultFolder, risk: DataFrame) -> DataFrame:
 
 
 def publish_scorecards(out: ResultFolder) -> DataFrame:
-    """Turn the stored risk table and forecast into one JSON document per SKU, and return them as stored."""
+    """Turn the stored risk table and forecast into one JSON document per SKU, and return them as stored.
+
+    A Parquet copy serves lookups, which then need not parse every document.
+    """
     scorecards = sku_scorecard(out.read("sku_risk_scoring"), out.read("forecast_next_8_weeks"))
-    replace_table(scorecards, out.path("sku_scorecards"), "json")
-    return read_scorecards(out)
+    replace_table(materialize(scorecards, out.path(_SCORECARD_TABLE)), out.path("sku_scorecards"), "json")
+    return out.spark.read.json(out.path("sku_scorecards"), schema=schemas.SCORECARDS, mode="FAILFAST")
 
 
 def publish_run(catalog: DataFrame, out: ResultFolder) -> None:
@@ -80,7 +96,7 @@ def publish_run(catalog: DataFrame, out: ResultFolder) -> None:
     publish_scorecards(out)
 
 
-def read_scorecards(out: ResultFolder) -> DataFrame:
-    """The published scorecards."""
-    out.require("sku_scorecards")
-    return out.spark.read.json(out.path("sku_scorecards"), schema=schemas.SCORECARDS, mode="FAILFAST")
+def scorecard_table(out: ResultFolder) -> DataFrame:
+    """The published scorecards, from their Parquet copy."""
+    out.require(_SCORECARD_TABLE)
+    return out.spark.read.schema(schemas.SCORECARDS).parquet(out.path(_SCORECARD_TABLE))

@@ -24,14 +24,18 @@ class StoreStock:
         """Current levels, each with the recount it comes from and whether the snapshot had the pair."""
         return self._table.read()
 
+    def read_skus(self, skus: DataFrame) -> DataFrame:
+        """Current levels of the SKUs in ``skus``."""
+        return self._table.read_near(skus).join(skus.select("sku_id").distinct(), "sku_id", "left_semi")
+
     def start(self, snapshot: DataFrame) -> None:
         """Store the snapshot's levels, unless an earlier run has done so."""
         if not self._table.is_started():
             self._table.replace(opening_stock(snapshot))
 
-    def apply(self, recounts: DataFrame, load_id: int = 0) -> None:
+    def apply(self, recounts: DataFrame, load_id: int = 0, rejects_to: ResultFolder | None = None) -> None:
         """Take in one load of recounts; its incomplete ones are quarantined under ``load_id``."""
-        self._out.quarantine(f"inventory_recounts/load={load_id}", rejected_recounts(recounts))
+        (rejects_to or self._out).quarantine(f"inventory_recounts/load={load_id}", rejected_recounts(recounts))
         self._table.upsert(recount_changes(self._table.read_near(recounts), latest_recounts(recounts)))
 
 

@@ -93,6 +93,9 @@ STORE_STOCK = schema(INVENTORY_SNAPSHOT, counted_at=LOCAL_TIME, recount_id=COUNT
 STOCK_POSITIONS = schema(
     schema(sku_id=TEXT, stores_with_inventory=COUNT, recounted_stores=COUNT), LEVELS, last_counted_at=LOCAL_TIME
 )
+BROKEN_LINES = schema(file=TEXT, line_number=COUNT, line=TEXT)
+RECORD_COUNTS = schema(outcome=TEXT, row_count=COUNT)
+SALES_ACCOUNT = schema(schema(week_start=DATE), RECORD_COUNTS, promo_rows=COUNT, quantity=NUMBER, total_value=NUMBER)
 QUALITY_REPORT = schema(dataset=TEXT, rows=COUNT, columns=COUNT, duplicate_rows=COUNT, missing_cells=COUNT)
 
 WEEKLY_TREND = schema(week_start=DATE, units_sold=NUMBER, revenue=NUMBER, active_skus=COUNT)
@@ -130,6 +133,7 @@ BACKTEST_METRICS = schema(
     model_mae=NUMBER,
     naive_mae=NUMBER,
 )
+BACKTEST_SUMMARY = schema(fold_count=COUNT, mean_model_wape=NUMBER, mean_naive_wape=NUMBER, wape_reduction=NUMBER)
 FORECAST_TRACKING = schema(
     week_start=DATE, forecast_units=NUMBER, actual_units=NUMBER, absolute_error=NUMBER, wape=NUMBER
 )
@@ -164,6 +168,17 @@ IMPACT_SUMMARY = schema(
     watch_skus=COUNT,
     healthy_skus=COUNT,
 )
+TOP_PRIORITIES = schema(
+    priority_rank=COUNT,
+    sku_id=TEXT,
+    sku_name=TEXT,
+    forecast_8w_units=NUMBER,
+    stock_on_hand=NUMBER,
+    stockout_gap_units=NUMBER,
+    sales_at_risk=NUMBER,
+    capital_locked=NUMBER,
+    action=TEXT,
+)
 ACTION_LIST = schema(
     action=TEXT,
     list_rank=COUNT,
@@ -173,6 +188,7 @@ ACTION_LIST = schema(
     priority_value=NUMBER,
     cumulative_value=NUMBER,
 )
+PAGE_ENTRIES = schema(page=TEXT, panel=TEXT, entry=TEXT, list_rank=COUNT, amount=NUMBER)
 DAILY_UNITS = schema(sku_id=TEXT, day=DATE, units_sold=NUMBER)
 REORDER_ALERTS = schema(
     sku_id=TEXT, alert_date=DATE, stock_on_hand=NUMBER, reorder_point=NUMBER, remaining_stock=NUMBER

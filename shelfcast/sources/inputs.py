@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from shelfcast import schemas
-from shelfcast.errors import MissingInputError
-from shelfcast.functions.text import is_csv_record, missing_to_null, named, parse_number
+from shelfcast.errors import BrokenInputError, MissingInputError
+from shelfcast.functions.text import missing_to_null, parse_local_time, parse_number
 from shelfcast.session import run_together
-from shelfcast.sources.storage import exists, join_path, size_in_bytes
+from shelfcast.sources.csv_records import CsvTable, Export
+from shelfcast.sources.storage import count_matches, exists, join_path
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,6 @@ DIMENSIONS = (
 )
 PLANNING_INPUTS = ("sales_transactions", *DIMENSIONS)
 
-# Headed CSV in which a quote is escaped by doubling it, and no other character is special.
-CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-
-# Below this size a CSV table reads quickly even with one task per file.
-SPLIT_CSV_ABOVE_BYTES = 32 * 1024 * 1024
-
 
 def require_inputs(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, str]:
     """The path of each named table; one error names every table that is missing."""
@@ -68,10 +63,10 @@ def require_inputs(spark: SparkSession, root: str, names: Iterable[str]) -> dict
 
 
 def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """One input table as stored, with its declared types."""
+    """One input table as stored, with its declared types. A broken CSV line fails the read, by file and number."""
     table = INPUT_TABLES[name]
     path = require_inputs(spark, root, [name])[name]
-    return _read_typed(spark, path, table.schema, [c for c in table.schema.names if c not in table.optional])
+    return _sound_rows(_read(spark, path, table, other_columns=True))
 
 
 def read_dimensions(spark: SparkSession, root: str, names: Sequence[str] = DIMENSIONS) -> dict[str, DataFrame]:
@@ -83,47 +78,63 @@ def read_dimensions(spark: SparkSession, root: str, names: Sequence[str] = DIMEN
 
 def read_projected(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Only the columns of ``schema`` from a CSV or Parquet table, wherever they stand in it."""
-    return _read_typed(spark, path, schema, schema.names).select(*schema.names)
+    return _sound_rows(read_export(spark, path, schema))
+
 
+def read_export(spark: SparkSession, path: str, schema: StructType, date_format: str | None = None) -> Export:
+    """Like ``read_projected``, but broken lines are handed back, and dates in text may follow a Spark pattern."""
+    return _read(spark, path, InputTable(schema), other_columns=False, date_format=date_format)
 
-def with_declared_types(rows: DataFrame, schema: StructType) -> DataFrame:
+
+def with_declared_types(rows: DataFrame, schema: StructType, date_format: str | None = None) -> DataFrame:
     """Convert the columns that ``schema`` declares; values that do not convert become null."""
     converted = {
-        field.name: _convert(F.col(field.name), field.dataType, schema[field.name].dataType)
+        field.name: _convert(F.col(field.name), field.dataType, schema[field.name].dataType, date_format)
         for field in rows.schema
         if field.name in schema.names and field.dataType != schema[field.name].dataType
     }
     return rows.withColumns(converted) if converted else rows
 
 
-def _convert(value: Column, stored: DataType, declared: DataType) -> Column:
-    if (stored, declared) == (schemas.TEXT, schemas.NUMBER):
-        return parse_number(value, allow_infinity=True)
+def require_columns(path: str, present: Sequence[str], needed: Iterable[str]) -> None:
+    """One error names every needed column that the table at ``path`` lacks."""
+    if missing := [name for name in needed if name not in present]:
+        raise MissingInputError(f"Missing columns in {path}: {', '.join(missing)}")
+
+
+def _convert(value: Column, stored: DataType, declared: DataType, date_format: str | None) -> Column:
+    if stored == schemas.TEXT:
+        if declared == schemas.NUMBER:
+            return parse_number(value, allow_infinity=True)
+        if date_format and declared in (schemas.DATE, schemas.LOCAL_TIME):
+            value = parse_local_time(value, date_format)
     return value.try_cast(declared)
 
 
-def _read_typed(spark: SparkSession, path: str, schema: StructType, required: Sequence[str]) -> DataFrame:
-    rows = _read_csv(spark, path, schema) if path.endswith(".csv") else spark.read.parquet(path)
-    missing = [name for name in required if name not in rows.columns]
-    if missing:
-        raise MissingInputError(f"Missing columns in {path}: {', '.join(missing)}")
-    return with_declared_types(rows, schema)
+def _read(
+    spark: SparkSession, path: str, table: InputTable, other_columns: bool, date_format: str | None = None
+) -> Export:
+    schema = table.schema
+    needed = [name for name in schema.names if name not in table.optional]
+    if not (path.endswith(".csv") or count_matches(spark, join_path(path, "*.csv"))):
+        rows = with_declared_types(spark.read.parquet(path), schema, date_format)
+        require_columns(path, rows.columns, needed)
+        return Export(rows if other_columns else rows.select(*needed), None)
 
+    text = CsvTable(spark, path)
+    require_columns(path, text.columns, needed)
 
-def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    # Without enforceSchema, a file whose header differs fails the read instead of filling the wrong columns.
-    text = spark.read.csv(path, enforceSchema=False, multiLine=not _can_split(spark, path), **CSV_DIALECT)
-    rows = with_declared_types(text, schema)
-    return rows.withColumns({name: missing_to_null(named(name)) for name, kind in rows.dtypes if kind == "string"})
+    def typed(fields: Column, name: str) -> Column:
+        value = fields[text.columns.index(name)]
+        if name not in schema.names or schema[name].dataType == schemas.TEXT:
+            return missing_to_null(value).alias(name)
+        return _convert(value, schemas.TEXT, schema[name].dataType, date_format).alias(name)
 
+    names = dict.fromkeys(text.columns) if other_columns else needed
+    return text.read(lambda fields: [typed(fields, name) for name in names])
 
-def _can_split(spark: SparkSession, path: str) -> bool:
-    """Whether a CSV table is large and safe to cut at any line break.
 
-    A quoted field may hold line breaks, and Spark reads such files one task each. For a large
-    export it pays to first look, in parallel, for any line that is not a complete record.
-    """
-    if size_in_bytes(spark, path) <= SPLIT_CSV_ABOVE_BYTES:
-        return False
-    line = F.col("value")
-    return spark.read.text(path).where(line.contains('"') & ~is_csv_record(line)).count() == 0
+def _sound_rows(export: Export) -> DataFrame:
+    if export.broken is not None and (first := export.broken.orderBy("file", "line_number").first()):
+        raise BrokenInputError(f"Line {first.line_number} of {first.file} is no whole record: {first.line[:200]!r}")
+    return export.rows

@@ -1,21 +1,25 @@
 """Result tables, stored as headed CSV or Parquet and read back with their types and text intact."""
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast import schemas
 from shelfcast.errors import MissingInputError
 from shelfcast.session import cached, run_together
-from shelfcast.sources.inputs import CSV_DIALECT, with_declared_types
-from shelfcast.sources.storage import exists, join_path, materialize, replace_table
+from shelfcast.sources.inputs import require_columns, with_declared_types
+from shelfcast.sources.storage import exists, join_path, materialize, read_marker, replace_table, write_marker
 
 FORMATS = ("csv", "parquet")
 
+# A CSV result is read one file to a task, as its text may hold line breaks. This keeps those tasks small.
+MAX_CSV_FILE_ROWS = 1_000_000
+
 
 @dataclass(frozen=True)
 class ResultTable:
@@ -51,10 +55,21 @@ RESULT_TABLES = {
     "store_weekly_demand": ResultTable(schemas.STORE_WEEKLY_DEMAND),
     "forecast_tracking": ResultTable(schemas.FORECAST_TRACKING),
     "customer_sketches": ResultTable(schemas.CUSTOMER_SKETCHES),
+    "sales_record_counts": ResultTable(schemas.RECORD_COUNTS),
+    "sales_account": ResultTable(schemas.SALES_ACCOUNT, ("week_start", "outcome")),
+    "top_priorities": ResultTable(schemas.TOP_PRIORITIES, ("priority_rank",)),
+    "backtest_summary": ResultTable(schemas.BACKTEST_SUMMARY),
 }
 
-_CSV_RESULT = {**CSV_DIALECT, "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
-_CSV_WRITE = {**_CSV_RESULT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Headed CSV in which a quote is escaped by doubling it, and no other character is special.
+_CSV_RESULT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+CSV_WRITE = {**_CSV_RESULT, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # Null is written as nothing and empty text as "". Spark keeps them apart only if nullValue is something else.
 _CSV_READ = {**_CSV_RESULT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST", "nullValue": "\0null\0"}
 
@@ -64,7 +79,8 @@ def write_stage(rows: DataFrame, path: str, order_by: Sequence[str] = (), fmt: s
     if fmt not in FORMATS:
         raise ValueError(f"Unknown format {fmt!r}; choose from {', '.join(FORMATS)}")
     if not order_by:
-        replace_table(rows, path, fmt, **(_CSV_WRITE if fmt == "csv" else {}))
+        options = {**CSV_WRITE, "maxRecordsPerFile": MAX_CSV_FILE_ROWS} if fmt == "csv" else {}
+        replace_table(rows, path, fmt, **options)
         return
     order = [F.desc(name[1:]) if name.startswith("-") else F.asc(name) for name in order_by]
     # Sorting reads its input twice, first to find where to cut it.
@@ -73,12 +89,21 @@ def write_stage(rows: DataFrame, path: str, order_by: Sequence[str] = (), fmt: s
 
 
 def read_stage(spark: SparkSession, path: str, name: str, fmt: str = "csv") -> DataFrame:
-    """Load the result table ``name`` from ``path``, with its types restored."""
+    """Load the result table ``name`` from ``path``, with its columns bound by name and its types restored."""
     table = RESULT_TABLES[name]
-    reader = spark.read.format(fmt).options(**(_CSV_READ if fmt == "csv" else {}))
+    stored = _reader(spark, fmt).load(path)
     if table.mirrors_input:
-        return with_declared_types(reader.load(path), table.schema)
-    return reader.schema(table.schema).load(path)
+        return with_declared_types(stored, table.schema)
+    require_columns(path, stored.columns, table.schema.names)
+    if fmt == "csv":
+        declared = {field.name: field for field in table.schema}
+        in_file_order = StructType([declared.get(field.name, field) for field in stored.schema])
+        stored = _reader(spark, fmt).schema(in_file_order).load(path)
+    return with_declared_types(stored, table.schema).select(*table.schema.names)
+
+
+def _reader(spark: SparkSession, fmt: str) -> DataFrameReader:
+    return spark.read.format(fmt).options(**(_CSV_READ if fmt == "csv" else {}))
 
 
 @dataclass(frozen=True)
@@ -101,6 +126,10 @@ class ResultFolder:
         """Whether the table's last write ran to its end."""
         return exists(self.spark, self.path(name, "_SUCCESS"))
 
+    def version(self, name: str) -> str | None:
+        """A text that changes whenever the table is replaced."""
+        return read_marker(self.spark, self.path(name, "_version"))
+
     def require(self, name: str) -> None:
         """Fail unless an earlier job finished writing the table."""
         if not self.has(name):
@@ -116,6 +145,7 @@ class ResultFolder:
         table = RESULT_TABLES[name]
         rows = rows if table.mirrors_input else rows.select(*table.schema.names)
         write_stage(with_declared_types(rows, table.schema), self.path(name), table.order_by, self.fmt)
+        write_marker(self.spark, self.path(name, "_version"), uuid.uuid4().hex)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several independent tables side by side."""
@@ -126,6 +156,11 @@ class ResultFolder:
         self.write(name, rows)
         return self.read(name)
 
+    def store_as_is(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table that has no declared form, and return it as stored."""
+        write_stage(rows, self.path(name), fmt=self.fmt)
+        return _reader(self.spark, self.fmt).schema(rows.schema).load(self.path(name))
+
     def scratch(self, name: str, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into a working table, which lasts until the name is used again."""
         return materialize(rows, self.path("work", name))

@@ -35,10 +35,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    file_system, location = _locate(spark, path)
-    return file_system.getContentSummary(location).getLength()
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a glob matches."""
+    file_system, location = _locate(spark, pattern)
+    return len(file_system.globStatus(location) or ())
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
@@ -92,11 +92,6 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 
 
-def read_parquet_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table that may not have received its first rows yet."""
-    return spark.read.schema(schema).parquet(path) if exists(spark, path) else no_rows(spark, schema)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, made ready for Spark's checkpoints.
 

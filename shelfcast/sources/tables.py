@@ -2,37 +2,46 @@
 
 import secrets
 from collections.abc import Iterable, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfcast import schemas
+from shelfcast.functions.calendar import week_start
+from shelfcast.session import cached
 from shelfcast.sources.storage import (
+    count_matches,
     exists,
-    materialize,
+    join_path,
+    no_rows,
     read_marker,
-    read_parquet_or_empty,
     replace_table,
     write_marker,
 )
 
 PART = "part"
+LOAD = "load"
 HASH_PARTITIONS = 8
+MAX_LOADS = 64
 
 _STAGED = "staged"
 _PUBLISHED = "published"
 
 
 def by_quarter(day: str) -> Column:
-    """Partition by calendar quarter, as in ``20254``. Suits tables whose changes cluster in time."""
+    """Partition by calendar quarter, as in ``20254``."""
     return F.year(day) * 10 + F.quarter(day)
 
 
-def quarter_number(day: date) -> int:
-    """The partition that ``by_quarter`` gives a day."""
-    return day.year * 10 + (day.month + 2) // 3
+def by_day(day: Column | str) -> Column:
+    """Partition by day, as in ``20251229``."""
+    return F.year(day) * 10_000 + F.month(day) * 100 + F.day(day)
+
+
+def by_week(day: str) -> Column:
+    """Partition by week, named like the day of its Monday."""
+    return by_day(week_start(day))
 
 
 def by_hash(key: str, partitions: int = HASH_PARTITIONS) -> Column:
@@ -40,27 +49,39 @@ def by_hash(key: str, partitions: int = HASH_PARTITIONS) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int")
 
 
+def _any_of(name: str, values: Iterable[int] | None) -> str:
+    """A glob for the folders of these values of a partition column, or of all."""
+    return f"{name}=*" if values is None else f"{name}={{{','.join(map(str, values))}}}"
+
+
 class PartitionedTable:
     """A table stored in one folder per value of ``partition``, an integer with few distinct values."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: Column):
         self.spark = spark
         self.path = path
-        self._columns = schema.names
-        self._stored_schema = schemas.schema(schema, **{PART: schemas.INT})
+        self._schema = schema
         self._partition = partition
 
-    def read(self) -> DataFrame:
-        """All rows as they are now."""
-        return self._stored().drop(PART)
-
-    def read_partitions(self, partitions: Iterable[int]) -> DataFrame:
-        """The rows of some partitions; the other folders are not read."""
-        return self._stored().where(F.col(PART).isin(sorted(partitions))).drop(PART)
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows as they are now. Given ``partitions``, the other folders are not even listed."""
+        return self._read_folders(_any_of(PART, partitions), self._schema)
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows of just those partitions that ``rows`` fall in."""
-        return self.read_partitions(self._partitions_of(rows))
+        return self.read(self.partitions_of(rows))
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions that ``rows`` fall in."""
+        return rows.agg(F.collect_set(self._partition)).first()[0]
+
+    def is_started(self) -> bool:
+        """Whether a first write has run to its end."""
+        return exists(self.spark, join_path(self.path, "_SUCCESS"))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Start the table afresh with ``rows``."""
+        replace_table(self._laid_out(rows), self.path, partitionBy=PART)
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
@@ -68,31 +89,45 @@ class PartitionedTable:
         writer = self._laid_out(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.mode("append").partitionBy(PART).parquet(self.path)
 
-    def _stored(self) -> DataFrame:
-        return read_parquet_or_empty(self.spark, self.path, self._stored_schema)
-
-    def _partitions_of(self, rows: DataFrame) -> list[int]:
-        return rows.agg(F.collect_set(self._partition)).first()[0]
+    def _read_folders(self, folders: str, schema: StructType) -> DataFrame:
+        pattern = join_path(self.path, folders)
+        if not count_matches(self.spark, pattern):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern).select(*schema.names)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return rows.select(*self._columns, self._partition.alias(PART)).hint("rebalance", PART)
+        return rows.select(*self._schema.names, self._partition.alias(PART)).hint("rebalance", PART)
 
 
 class KeyedTable(PartitionedTable):
-    """A table with one row per non-null key. An upsert rewrites only the partitions it touches.
+    """A table with one current row per non-null key, in which an upsert writes only its own rows.
 
-    Spark cannot swap several partitions in one step. So their new contents are first written in
-    full beside the table, and a swap that was cut short is done again before the table is next used.
+    The folder ``load=0`` holds the table as last compacted, and each upsert adds a folder with the next
+    number. A load counts once Spark has marked it finished, and a key's row in the latest load wins. After
+    ``MAX_LOADS`` upserts the table is compacted, so that reading never has to merge more.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], partition: Column):
         super().__init__(spark, path, schema, partition)
         self._keys = list(keys)
-        self._changes_path = f"{path}.work/changes"
         self._staging_path = f"{path}.work/staging"
         self._state_path = f"{path}.work/state"
 
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """Each key's current row. Given ``partitions``, the other folders are not even listed."""
+        last_load, parts = self._last_load(), _any_of(PART, partitions)
+        base = self._read_folders(f"{LOAD}=0/{parts}", self._schema)
+        if not last_load:
+            return base
+        loads = _any_of(LOAD, range(1, last_load + 1))
+        changes = self._read_folders(f"{loads}/{parts}", schemas.schema(self._schema, **{LOAD: schemas.INT}))
+        newest = changes.drop(LOAD)
+        if last_load > 1:
+            row = F.max_by(F.struct(*self._schema.names), LOAD).alias("row")
+            newest = changes.groupBy(*self._keys).agg(row).select("row.*")
+        return newest.unionByName(base.join(changes, self._keys, "left_anti"))
+
     def is_started(self) -> bool:
         """Whether a first write has run to its end."""
         return read_marker(self.spark, self._state_path) in (_STAGED, _PUBLISHED)
@@ -100,33 +135,42 @@ class KeyedTable(PartitionedTable):
     def replace(self, rows: DataFrame) -> None:
         """Start the table afresh with ``rows``."""
         write_marker(self.spark, self._state_path, "")
-        self._overwrite(self._laid_out(rows), "static")
+        self._overwrite(self._laid_out(rows))
 
-    def upsert(self, changes: DataFrame) -> DataFrame:
-        """Insert ``changes``, replacing stored rows with the same key. Repeating it changes nothing.
+    def append(self, rows: DataFrame) -> None:
+        """Write ``rows`` as the next load, in place of what a stopped attempt at that load left."""
+        folder = join_path(self.path, f"{LOAD}={self._last_load() + 1}")
+        replace_table(self._laid_out(rows), folder, partitionBy=PART)
 
-        The changes are computed once. They are returned as stored, to be read until the next upsert.
-        """
-        if not exists(self.spark, self.path):
+    def upsert(self, changes: DataFrame) -> None:
+        """Insert ``changes``, one row per key, replacing stored rows with that key. Repeating it changes nothing."""
+        if not self.is_started():
             self.replace(changes)
-            return self.read()
-        changes = materialize(changes.select(*self._columns), self._changes_path)
-        touched = self._partitions_of(changes)
-        if touched:
-            kept = self.read_partitions(touched).join(changes, self._keys, "left_anti")
-            replace_table(self._laid_out(kept.unionByName(changes)), self._staging_path)
-            write_marker(self.spark, self._state_path, _STAGED)
-            self._publish()
-        return changes
+            return
+        with cached(changes):
+            if not changes.isEmpty():
+                self.append(changes)
+        if self._last_load() >= MAX_LOADS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table as one load, which any Parquet reader then sees with one row per key.
+
+        Spark cannot swap a folder in one step. So the new contents are first written in full beside the
+        table, and a swap that was cut short is done again before the table is next used.
+        """
+        replace_table(self._laid_out(self.read()), self._staging_path)
+        write_marker(self.spark, self._state_path, _STAGED)
+        self._publish()
 
-    def _stored(self) -> DataFrame:
+    def _last_load(self) -> int:
         if read_marker(self.spark, self._state_path) == _STAGED:
             self._publish()
-        return super()._stored()
+        return count_matches(self.spark, join_path(self.path, _any_of(LOAD, None), "_SUCCESS"))
 
     def _publish(self) -> None:
-        self._overwrite(self.spark.read.schema(self._stored_schema).parquet(self._staging_path), "dynamic")
+        self._overwrite(self.spark.read.parquet(self._staging_path))
 
-    def _overwrite(self, rows: DataFrame, partition_mode: str) -> None:
-        replace_table(rows, self.path, partitionBy=PART, partitionOverwriteMode=partition_mode)
+    def _overwrite(self, laid_out: DataFrame) -> None:
+        replace_table(laid_out.withColumn(LOAD, F.lit(0)), self.path, partitionBy=[LOAD, PART])
         write_marker(self.spark, self._state_path, _PUBLISHED)

@@ -1,7 +1,8 @@
 """Streams that watch the till feed against a plan: an issued forecast, or a stock snapshot.
 
-Only sales in the plan's own period matter, which bounds the streaming state. A new forecast or
-snapshot starts a new stream in a new folder.
+Forecast tracking keeps the sales of the forecast's weeks as streaming state, which stops growing when those
+weeks are over. Reorder alerts have no end date, so they keep no state and use a ledger of stored lines.
+A new forecast or snapshot starts a new stream in a new folder.
 """
 
 from datetime import date
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast import schemas
+from shelfcast.jobs.demand_updates import SalesLedger
 from shelfcast.operators.backtesting import track_forecast
 from shelfcast.operators.cleaning import clean_sales, usable_sales
 from shelfcast.operators.demand import week_span, weekly_units
@@ -72,16 +74,17 @@ def start_reorder_alerts(
     A late line can move an alert to an earlier day. It can never withdraw one, as sales only lower stock.
     """
     stock = _pinned(out, "watched_stock", stock)
-    alerts = reorder_alerts_table(out)
+    alerts, ledger = reorder_alerts_table(out), SalesLedger(out.subfolder("reorder_alert_lines"))
     daily = KeyedTable(out.spark, out.path("daily_units"), schemas.DAILY_UNITS, ["sku_id", "day"], by_quarter("day"))
 
-    def handle(updated_days: DataFrame, _batch_id: int) -> None:
-        changes = daily.upsert(updated_days)
-        alerts.upsert(reorder_alerts(daily.read().join(changes, "sku_id", "left_semi"), stock))
-
-    daily_units = (
-        _clean_lines(feed, F.col("date") >= first_day)
-        .groupBy("sku_id", F.to_date("date").alias("day"))
-        .agg(F.sum("quantity").alias("units_sold"))
-    )
-    return for_each_batch(daily_units, out, "reorder_alerts", handle, interval)
+    def handle(batch: DataFrame, _batch_id: int) -> None:
+        sales = out.scratch("alert_batch", usable_sales(parse_feed(batch)).where(F.col("date") >= first_day))
+        ledger.add(sales)
+        # Days are summed again from all their lines, so that a repeated batch changes nothing.
+        day = F.to_date("date").alias("day")
+        touched = sales.select("sku_id", day).distinct()
+        units = ledger.read_near(sales).groupBy("sku_id", day).agg(F.sum("quantity").alias("units_sold"))
+        daily.upsert(units.join(touched, ["sku_id", "day"], "left_semi"))
+        alerts.upsert(reorder_alerts(daily.read().join(touched, "sku_id", "left_semi"), stock))
+
+    return for_each_batch(feed, out, "reorder_alerts", handle, interval)

@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfcast import schemas
-from shelfcast.jobs.publishing import read_scorecards
+from shelfcast.jobs.publishing import scorecard_table
 from shelfcast.operators.scorecards import answer_requests
 from shelfcast.sources.results import ResultFolder
-from shelfcast.sources.tables import PartitionedTable, by_quarter
+from shelfcast.sources.tables import PartitionedTable, by_day
 from shelfcast.streaming.batches import for_each_batch
 
 
 def score_answers_table(out: ResultFolder) -> PartitionedTable:
     """Where ``start_score_requests`` keeps its answers."""
-    return PartitionedTable(out.spark, out.path("score_answers"), schemas.SCORE_ANSWERS, by_quarter("requested_at"))
+    return PartitionedTable(out.spark, out.path("score_answers"), schemas.SCORE_ANSWERS, by_day("requested_at"))
 
 
 def start_score_requests(requests: DataFrame, out: ResultFolder, interval: str | None = None) -> StreamingQuery:
@@ -22,6 +22,6 @@ def start_score_requests(requests: DataFrame, out: ResultFolder, interval: str |
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         unanswered = batch.distinct().join(answers.read_near(batch), "request_id", "left_anti")
-        answers.append(answer_requests(unanswered, read_scorecards(out)))
+        answers.append(answer_requests(unanswered, scorecard_table(out)))
 
     return for_each_batch(requests, out, "score_requests", handle, interval)

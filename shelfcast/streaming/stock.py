@@ -27,6 +27,6 @@ def start_stock_positions(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store_stock.apply(batch, batch_id)
-        positions.upsert(stock_positions(store_stock.read()).join(batch.select("sku_id").distinct(), "sku_id"))
+        positions.upsert(stock_positions(store_stock.read_skus(batch)))
 
     return for_each_batch(recounts, out, "stock_positions", handle, interval)

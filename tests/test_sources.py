@@ -8,9 +8,9 @@ import pytest
 
 from shelfcast import schemas
 from shelfcast.errors import MissingInputError, ShelfcastError
-from shelfcast.sources import inputs, storage
+from shelfcast.sources import inputs, storage, tables
 from shelfcast.sources.results import ResultFolder, write_stage
-from shelfcast.sources.tables import KeyedTable, PartitionedTable, by_quarter, quarter_number
+from shelfcast.sources.tables import KeyedTable, PartitionedTable, by_day, by_quarter, by_week
 from tests.comparing import assert_rows
 from tests.making import frame
 from tests.watching import Interrupted, file_times, stop_at
@@ -69,15 +69,6 @@ def test_parquet_columns_take_their_declared_types(spark, tmp_path):
     assert_rows(snapshot, [("7", "A", 5.0, 2.5, 1.0)])
 
 
-@pytest.mark.parametrize(("name", "splits"), [('"One, ""two"""', True), ('"One\ntwo"', False)])
-def test_a_large_csv_is_split_unless_a_record_spans_lines(spark, tmp_path, monkeypatch, name, splits):
-    monkeypatch.setattr(inputs, "SPLIT_CSV_ABOVE_BYTES", 0)
-    (tmp_path / "store_master.csv").write_text(f"store_id,store_name\ns1,{name}\n" + f"s2,{'x' * 100}\n" * 40_000)
-    stores = inputs.read_input(spark, str(tmp_path), "store_master")
-    assert (stores.rdd.getNumPartitions() > 1) == splits
-    assert_rows(stores.groupBy("store_id").count(), [("s1", 1), ("s2", 40_000)])
-
-
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
 def test_stored_results_come_back_exactly(spark, tmp_path, fmt):
     folder = ResultFolder(spark, str(tmp_path), fmt)
@@ -106,6 +97,17 @@ def test_files_of_an_ordered_table_are_headed_and_in_order(spark, out):
     assert written == [sku_id for sku_id, _, _ in sorted(totals, key=lambda row: (-row[2], row[0]))]
 
 
+@pytest.mark.parametrize("fmt", ["csv", "parquet"])
+def test_a_stored_result_is_bound_by_column_name(spark, tmp_path, fmt):
+    folder = ResultFolder(spark, str(tmp_path), fmt)
+    reordered = frame(spark, "sku_id string, note string, prediction long, week_start date", [("A", "x", 2, WINTER)])
+    write_stage(reordered, folder.path("forecast_next_8_weeks"), fmt=fmt)
+    assert_rows(folder.read("forecast_next_8_weeks"), [(WINTER, "A", 2.0)])
+    write_stage(reordered.drop("prediction"), folder.path("forecast_next_8_weeks"), fmt=fmt)
+    with pytest.raises(MissingInputError, match="prediction"):
+        folder.read("forecast_next_8_weeks")
+
+
 def test_an_unfinished_table_is_not_read(out):
     Path(out.path("sku_risk_scoring")).mkdir(parents=True)
     with pytest.raises(MissingInputError, match="sku_risk_scoring"):
@@ -142,10 +144,10 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         storage.shared_folder(fake_session("yarn", None)[0])
 
 
-def test_both_ways_of_numbering_quarters_agree(spark):
-    days = [date(2025, month, 1) for month in range(1, 13)]
-    quarters = frame(spark, "day date", [(day,) for day in days]).select("day", by_quarter("day"))
-    assert_rows(quarters, [(day, quarter_number(day)) for day in days])
+def test_partitions_are_named_after_the_calendar(spark):
+    days = frame(spark, "day date", [(date(2026, 1, 1),), (date(2025, 6, 30),)])
+    named = days.select(by_quarter("day"), by_week("day"), by_day("day"))
+    assert_rows(named, [(20261, 20251229, 20260101), (20252, 20250630, 20250630)])
 
 
 @pytest.fixture
@@ -155,17 +157,35 @@ def table(spark, out):
     return table
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table):
-    untouched = file_times(f"{table.path}/part=20251")
-    table.upsert(frame(spark, schemas.FORECAST, [(SUMMER, "A", 9), (SUMMER, "C", 4)]))
-    assert_rows(table.read(), [(WINTER, "A", 1), (SUMMER, "A", 9), (SUMMER, "B", 3), (SUMMER, "C", 4)])
-    assert file_times(f"{table.path}/part=20251") == untouched
+def test_an_upsert_leaves_stored_files_alone_and_the_latest_load_wins(spark, table):
+    untouched = file_times(table.path)
+    table.upsert(frame(spark, schemas.FORECAST, [(SUMMER, "A", 9), (SUMMER, "C", 5)]))
+    table.upsert(frame(spark, schemas.FORECAST, [(SUMMER, "C", None)]))
+    assert_rows(table.read(), [(WINTER, "A", 1), (SUMMER, "A", 9), (SUMMER, "B", 3), (SUMMER, "C", None)])
+    assert_rows(table.read([20251]), [(WINTER, "A", 1)])
+    assert untouched.items() <= file_times(table.path).items()
+
+
+def test_a_half_written_load_does_not_count_and_is_replaced(spark, table):
+    frame(spark, schemas.FORECAST, [(WINTER, "A", 7)]).write.parquet(f"{table.path}/load=1/part=20251")
+    assert_rows(table.read(), [(WINTER, "A", 1), (SUMMER, "A", 2), (SUMMER, "B", 3)])
+    table.upsert(frame(spark, schemas.FORECAST, [(SUMMER, "A", 9)]))
+    assert_rows(table.read(), [(WINTER, "A", 1), (SUMMER, "A", 9), (SUMMER, "B", 3)])
+
+
+def test_many_loads_are_compacted_into_a_plain_table(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_LOADS", 2)
+    for units in (8, 9):
+        table.upsert(frame(spark, schemas.FORECAST, [(SUMMER, "A", units)]))
+    plain = spark.read.parquet(table.path).drop("part")
+    assert_rows(plain, [(WINTER, "A", 1, 0), (SUMMER, "A", 9, 0), (SUMMER, "B", 3, 0)])
 
 
 def test_a_partition_lost_in_mid_swap_is_restored(spark, table):
+    table.upsert(frame(spark, schemas.FORECAST, [(SUMMER, "A", 9)]))
     with stop_at(KeyedTable, "_publish"), pytest.raises(Interrupted):
-        table.upsert(frame(spark, schemas.FORECAST, [(SUMMER, "A", 9)]))
-    frame(spark, schemas.FORECAST, []).write.mode("overwrite").parquet(f"{table.path}/part=20253")
+        table.compact()
+    frame(spark, schemas.FORECAST, []).write.mode("overwrite").parquet(f"{table.path}/load=0/part=20253")
     assert_rows(table.read(), [(WINTER, "A", 1), (SUMMER, "A", 9), (SUMMER, "B", 3)])
 
 

@@ -1,14 +1,14 @@
 """Each stream takes its rows in random order, crashes in mid-batch once, and must still match its statement."""
 
 import random
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shelfcast import plans
+from shelfcast import plans, schemas
 from shelfcast.jobs.demand_updates import SalesLedger, WeeklyDemandStore
 from shelfcast.plans.retail import Retail
 from shelfcast.plans.sql import standalone, statement
@@ -16,7 +16,8 @@ from shelfcast.sources.tables import KeyedTable, PartitionedTable
 from shelfcast.streaming import monitoring, sales, scoring, stock
 from shelfcast.streaming.batches import arriving_files
 from tests.comparing import assert_matches_sql, assert_rows
-from tests.watching import stop_at
+from tests.making import arrow_table, feed_rows, sale, sales_frame, till_line
+from tests.watching import spoil, stop_at
 
 
 @pytest.fixture
@@ -85,6 +86,7 @@ def test_reorder_alerts(deliver, retail, out, awkward_dir):
         return monitoring.start_reorder_alerts(rows, retail.stock, date(2026, 1, 1), out)
 
     deliver("sales_feed", start, (KeyedTable, "upsert"))
+    assert not Path(out.path("checkpoints", "reorder_alerts", "state")).exists()
     alerts = monitoring.reorder_alerts_table(out).read()
     assert not alerts.isEmpty()
     assert_matches_sql(alerts, statement("reorder_alerts"), awkward_dir)
@@ -108,3 +110,31 @@ def test_score_requests(spark, deliver, out, awkward_dir):
     plans.sku_scorecards(spark, awkward_dir, out.root)
     deliver("score_requests", lambda rows: scoring.start_score_requests(rows, out), (PartitionedTable, "append"))
     assert_matches_sql(scoring.score_answers_table(out).read(), statement("score_answers"), awkward_dir)
+
+
+def test_a_batch_of_one_week_reads_no_other_weeks_lines(spark, landing, out):
+    history = sales_frame(spark, [sale("2026-01-06", "old"), sale("2026-01-13", "old")])
+
+    def take_in(name, *arrived):
+        pq.write_table(arrow_table(schemas.SALES_FEED, feed_rows(list(map(till_line, arrived)))), landing / name)
+        sales.start_feed_intake(arriving_files(spark, str(landing), "sales_feed"), history, out).awaitTermination()
+
+    take_in("1.parquet", sale("2026-01-06"), sale("2026-01-13"))
+    spoil(out.root, "*/part=20260105/*.parquet")
+    take_in("2.parquet", sale("2026-01-13"), sale("2026-01-13", "old"), sale("2026-01-14", "new"))
+    stored = SalesLedger(out).read_near(sales_frame(spark, [sale("2026-01-12")]))
+    assert_rows(stored.select("sku_id"), [("A",), ("new",)])
+
+
+def test_a_batch_of_requests_reads_neither_other_days_answers_nor_json(spark, landing, out, awkward_dir):
+    def answer(name, *requests):
+        rows = [(number, datetime(2026, 1, day), "A") for number, day in requests]
+        pq.write_table(arrow_table(schemas.SCORE_REQUESTS, rows), landing / name)
+        scoring.start_score_requests(arriving_files(spark, str(landing), "score_requests"), out).awaitTermination()
+
+    plans.sku_scorecards(spark, awkward_dir, out.root)
+    spoil(out.root, "sku_scorecards/*.json")
+    answer("1.parquet", (1, 5), (2, 6))
+    spoil(out.root, "score_answers/part=20260105/*.parquet")
+    answer("2.parquet", (2, 6), (3, 6))
+    assert_rows(scoring.score_answers_table(out).read([20260106]).select("request_id", "found"), [(2, True), (3, True)])

@@ -14,7 +14,7 @@ from shelfcast.operators.relational import narrow_to
 from shelfcast.sources.tables import KeyedTable
 from tests.comparing import assert_rows
 from tests.making import feed_rows, frame, sale, sales_frame, till_line
-from tests.watching import Interrupted, file_times, stop_at
+from tests.watching import Interrupted, file_times, rows_written, spoil, stop_at
 
 HISTORY = [sale("2023-03-07"), sale("2023-03-07", "B"), sale("2024-06-04"), sale("2025-12-30")]
 # A resent sale, a late one by a customer who is already counted, and one in a new week.
@@ -35,10 +35,11 @@ def rolled_up_at_once(spark):
 
 def test_a_feed_changes_only_weeks_with_new_lines_and_only_once(spark, out, store, rolled_up_at_once):
     feed = frame(spark, schemas.SALES_FEED, feed_rows([*map(till_line, LOAD), "cut off"]))
-    resent_quarter = file_times(out.path("weekly_demand", "part=20242"))
+    started = file_times(out.path("weekly_demand"))
     store.apply_feed(feed)
     assert_rows(store.read(), rolled_up_at_once)
-    assert file_times(out.path("weekly_demand", "part=20242")) == resent_quarter
+    assert started.items() <= file_times(out.path("weekly_demand")).items()
+    assert rows_written(out.path("weekly_demand"), since=started) == 2
 
     applied = file_times(out.path("weekly_demand"))
     store.start()
@@ -47,7 +48,7 @@ def test_a_feed_changes_only_weeks_with_new_lines_and_only_once(spark, out, stor
     assert_rows(spark.read.parquet(out.path("quarantine", "feed_loads")).select("raw_line"), [("cut off",)])
 
 
-@pytest.mark.parametrize(("owner", "step"), [(KeyedTable, "upsert"), (KeyedTable, "_publish"), (SalesLedger, "append")])
+@pytest.mark.parametrize(("owner", "step"), [(KeyedTable, "upsert"), (KeyedTable, "append"), (SalesLedger, "append")])
 def test_a_load_stopped_midway_can_be_applied_again(spark, store, rolled_up_at_once, owner, step):
     with stop_at(owner, step), pytest.raises(Interrupted):
         store.apply(sales_frame(spark, LOAD))
@@ -61,6 +62,23 @@ def test_a_load_too_large_to_broadcast_gives_the_same_table(spark, store, rolled
     assert_rows(store.read(), rolled_up_at_once)
 
 
+@pytest.mark.parametrize("max_keys", [0, 1000])
+def test_the_cost_of_a_load_with_scattered_late_sales_follows_the_load(spark, out, monkeypatch, max_keys):
+    monkeypatch.setattr(demand_updates, "narrow_to", partial(narrow_to, max_keys=max_keys))
+    days = [f"{year}-{month:02}-15" for year in (2024, 2025) for month in range(1, 13)]
+    history = [sale(day, f"S{number}") for day in days for number in range(100)]
+    late = [sale(day, "S7", receipt_id="late") for day in days[1::3]]
+    store = WeeklyDemandStore(out, sales_frame(spark, history))
+    store.apply(sales_frame(spark, history[:1]))
+
+    spoil(out.root, "**/part=20240115/*.parquet")
+    before = file_times(out.root)
+    store.apply(sales_frame(spark, late))
+    # For each late sale: it and its week's earlier sale pooled, one row of demand, and one ledger line.
+    assert rows_written(out.root, since=before) == 4 * len(late)
+    assert_rows(store.read(), clean_and_roll_up(sales_frame(spark, history + late)))
+
+
 def test_a_feature_refresh_equals_a_rebuild_and_spares_earlier_weeks(spark, out):
     def week(t):
         return date(2023, 1, 2) + timedelta(weeks=t)
@@ -72,11 +90,13 @@ def test_a_feature_refresh_equals_a_rebuild_and_spares_earlier_weeks(spark, out)
 
     store = FeatureStore(out, catalog)
     store.rebuild(frame(spark, schemas.WEEKLY_UNITS, before))
-    earlier = file_times(out.path("demand_features", "part=20244"))
     for _ in range(2):
+        earlier = file_times(out.path("demand_features"))
         store.refresh(weekly, changed=frame(spark, schemas.WEEKLY_UNITS, arrived))
         assert_rows(store.read(), demand_features(dense_panel(weekly, catalog)))
-    assert file_times(out.path("demand_features", "part=20244")) == earlier
+        assert earlier.items() <= file_times(out.path("demand_features")).items()
+        # Five new weeks for three SKUs, and A's eighteen weeks from its late sale on.
+        assert rows_written(out.path("demand_features"), since=earlier) <= 5 * 3 + 18
 
 
 def test_the_newest_recount_wins_whenever_it_arrives(spark, out):

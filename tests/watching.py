@@ -5,6 +5,8 @@ from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
+
 
 class Interrupted(Exception):
     """Stands in for a crash."""
@@ -31,3 +33,17 @@ def file_times(folder: str) -> dict[Path, int]:
     times = {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
     assert times, f"No files in {folder}"
     return times
+
+
+def rows_written(folder: str, since: dict[Path, int] | None = None) -> int:
+    """The rows in those Parquet files under a folder that are newer than an earlier ``file_times``."""
+    written = file_times(folder).items() - (since or {}).items()
+    return sum(pq.read_metadata(path).num_rows for path, _ in written if path.suffix == ".parquet")
+
+
+def spoil(folder: str, pattern: str) -> None:
+    """Overwrite the matching files with made-up bytes, so that any job that reads them fails."""
+    files = list(Path(folder).glob(pattern))
+    assert files, f"Nothing matches {pattern} in {folder}"
+    for file in files:
+        file.write_bytes(b"spoilt for the test")
