@@ -16,14 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfcast import plans
 from shelfcast.errors import ShelfcastError
 from shelfcast.functions.calendar import require_mondays
-from shelfcast.jobs import modelling, publishing
+from shelfcast.jobs import modelling, publishing, replanning, reporting
+from shelfcast.jobs.intake import take_in_exports
 from shelfcast.jobs.planning import run_planning
 from shelfcast.jobs.progress import STAGES
 from shelfcast.models.demand import DEFAULT_SETTINGS, ModelSettings, fit_demand_model
-from shelfcast.operators.forecasting import recursive_mean_trainer
+from shelfcast.operators.forecasting import Trainer, recursive_mean_trainer
 from shelfcast.operators.scorecards import sku_scorecard
 from shelfcast.plans.retail import Retail
 from shelfcast.session import build_session
+from shelfcast.sources.inputs import read_dimensions
 from shelfcast.sources.results import FORMATS, ResultFolder, write_stage
 from shelfcast.streaming import monitoring, sales, scoring, stock
 from shelfcast.streaming.batches import arriving_files
@@ -44,16 +46,47 @@ _STREAMS = {
 }
 
 
+def _query_folder(out: ResultFolder, name: str) -> ResultFolder:
+    """Where a query keeps the tables that it writes on the way, apart from those of a planning run."""
+    return out.subfolder("query_tables").subfolder(name)
+
+
 def _settings(args: argparse.Namespace, out: ResultFolder) -> ModelSettings:
-    settings = modelling.best_settings(out) if args.tuned else DEFAULT_SETTINGS
+    searched = _query_folder(out, plans.model_settings_search.__name__)
+    settings = modelling.best_settings(searched) if args.tuned else DEFAULT_SETTINGS
     return settings if args.trees is None else replace(settings, trees=args.trees)
 
 
+def _trainer(args: argparse.Namespace, out: ResultFolder) -> Trainer:
+    return recursive_mean_trainer if args.baseline else partial(fit_demand_model, settings=_settings(args, out))
+
+
 def plan(args: argparse.Namespace, out: ResultFolder) -> None:
     """Run the planning stages, from the seven inputs to the fourteen result tables."""
-    trainer = recursive_mean_trainer if args.baseline else partial(fit_demand_model, settings=_settings(args, out))
+    trainer = _trainer(args, out)
     stages = [stage for stage in STAGES if args.stage in (None, stage.name)]
-    run_planning(args.inputs, out, trainer, args.cutoffs, stages, args.resume)
+    run_planning(args.inputs, out, trainer, args.cutoffs, stages, args.resume, args.date_format, args.forecast)
+
+
+def replan(args: argparse.Namespace, out: ResultFolder) -> None:
+    """Plan the next cycle from a previous plan, new till lines and recounts."""
+    deliveries = read_dimensions(out.spark, args.deliveries or args.inputs, ["sales_feed", "inventory_recounts"])
+    previous = replace(out, root=args.previous)
+    changes = replanning.replan(args.inputs, previous, out, *deliveries.values(), _trainer(args, previous))
+    out.store_as_is("plan_changes", changes)
+
+
+def report(args: argparse.Namespace, out: ResultFolder) -> None:
+    """Store and print a finished run's top priorities and backtest summary, from its tables alone."""
+    folder = out.subfolder(reporting.REPORT_FOLDER)
+    folder.store_as_is("all_priorities", reporting.report_run(out))
+    for name in ("top_priorities", "backtest_summary"):
+        folder.read(name).sort(1).show(truncate=False)
+
+
+def intake(args: argparse.Namespace, out: ResultFolder) -> None:
+    """Roll up sales exports that each write dates their own way, and account for every record."""
+    take_in_exports(dict(args.export), out)
 
 
 def publish(args: argparse.Namespace, out: ResultFolder) -> None:
@@ -63,10 +96,12 @@ def publish(args: argparse.Namespace, out: ResultFolder) -> None:
 
 def dashboard(args: argparse.Namespace, out: ResultFolder) -> None:
     """Print the published dashboard for a category, a SKU or everything."""
-    panels = publishing.dashboard_page(out.subfolder(publishing.DASHBOARD_FOLDER), args.category, args.sku)
-    for title, panel in panels.items():
+    published = out.subfolder(publishing.DASHBOARD_FOLDER)
+    if args.save:
+        publishing.write_page(published, replace(out, root=args.save), args.category, args.sku)
+    for title, panel in publishing.dashboard_page(published, args.category, args.sku).items():
         print(title.capitalize())
-        panel.show(_ROWS_SHOWN, truncate=False)
+        panel.show(args.rows, truncate=False)
 
 
 def score(args: argparse.Namespace, out: ResultFolder) -> None:
@@ -93,7 +128,8 @@ def reforecast(args: argparse.Namespace, out: ResultFolder) -> None:
 def query(args: argparse.Namespace, out: ResultFolder) -> None:
     """Run a ready-made query and store its rows under queries/NAME in the output folder."""
     function = getattr(plans, args.name)
-    options = {"out_dir": out.root} if "out_dir" in inspect.signature(function).parameters else {}
+    writes_tables = "out_dir" in inspect.signature(function).parameters
+    options = {"out_dir": _query_folder(out, args.name).root} if writes_tables else {}
     rows = function(out.spark, args.inputs, **options)
     if out.fmt == "csv":
         rows = rows.withColumns({name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")})
@@ -157,17 +193,29 @@ def build_parser() -> argparse.ArgumentParser:
     planning = add(plan)
     planning.add_argument("--stage", choices=[stage.name for stage in STAGES], help="run only this stage")
     planning.add_argument("--resume", action="store_true", help="keep the stages that have finished")
-    planning.add_argument("--baseline", action="store_true", help="forecast by a four-week mean, without training")
     planning.add_argument("--cutoffs", type=monday, nargs="+", default=(), help="last training week of each fold")
-    for training in (planning, add(train)):
+    planning.add_argument("--date-format", help="Spark pattern of the sales dates, such as 'dd/MM/yyyy HH:mm:ss'")
+    planning.add_argument("--forecast", help="score risk on this CSV or Parquet forecast instead of the run's own")
+    cycling = add(replan)
+    cycling.add_argument("--previous", required=True, help="folder of the plan to follow")
+    cycling.add_argument("--deliveries", help="folder of sales_feed and inventory_recounts, if not among the inputs")
+    for forecasting in (planning, cycling):
+        forecasting.add_argument("--baseline", action="store_true", help="forecast by a four-week mean, untrained")
+    for training in (planning, cycling, add(train)):
         training.add_argument("--trees", type=int, help=f"number of trees; normally {DEFAULT_SETTINGS.trees}")
         training.add_argument("--tuned", action="store_true", help="use the settings kept by model_settings_search")
     add(reforecast)
     add(publish)
+    add(report, inputs=False)
+    add(intake, inputs=False).add_argument(
+        "--export", nargs=2, action="append", required=True, metavar=("PATH", "DATE_FORMAT"), help="may be repeated"
+    )
 
     viewing = add(dashboard, inputs=False)
     viewing.add_argument("--category", help="show only this category")
     viewing.add_argument("--sku", help="show only this SKU, with its timeline")
+    viewing.add_argument("--rows", type=int, default=_ROWS_SHOWN, help="rows to print of each panel")
+    viewing.add_argument("--save", metavar="FOLDER", help="also store every panel in full")
     add(score, inputs=False).add_argument("skus", nargs="+", metavar="SKU")
 
     querying = add(query, names=plans.__all__)

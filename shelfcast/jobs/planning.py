@@ -10,7 +10,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from shelfcast import schemas
 from shelfcast.functions.calendar import require_mondays
+from shelfcast.jobs.intake import count_records, read_sales_export
 from shelfcast.jobs.progress import EXPLORE, FORECAST, INGEST, RISK, STAGES, Stage
 from shelfcast.models.demand import fit_demand_model
 from shelfcast.operators.backtesting import backtest, backtest_metrics
@@ -18,14 +20,14 @@ from shelfcast.operators.catalog import rejected_skus, sku_catalog, with_categor
 from shelfcast.operators.cleaning import dedupe_exact
 from shelfcast.operators.demand import clean_and_roll_up
 from shelfcast.operators.exploration import seasonality, slow_movers, top_skus, weekly_trend
+from shelfcast.operators.features import demand_features
 from shelfcast.operators.forecasting import Trainer, final_forecast
 from shelfcast.operators.inventory import inventory_by_sku
 from shelfcast.operators.panel import dense_panel
 from shelfcast.operators.quality import quality_report
 from shelfcast.operators.risk import score_inventory_risk
 from shelfcast.operators.risk_reports import action_summary, impact_summary
-from shelfcast.schemas import SALE
-from shelfcast.session import run_together
+from shelfcast.session import cached, run_together
 from shelfcast.sources.inputs import PLANNING_INPUTS, read_dimensions, read_input, read_projected, require_inputs
 from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.storage import materialize
@@ -33,31 +35,34 @@ from shelfcast.sources.storage import materialize
 log = logging.getLogger(__name__)
 
 
-def run_ingest(input_dir: str, out: ResultFolder) -> None:
+def run_ingest(input_dir: str, out: ResultFolder, date_format: str | None = None) -> None:
     """Clean the inputs into weekly demand, stock per SKU and flags, and report on their quality.
 
-    Nothing is written unless all seven inputs are there with the columns they need. Master rows that
-    later stages will leave out are quarantined.
+    ``date_format`` is the Spark pattern of the sales dates, if they are not in ISO form. Nothing is written
+    unless all seven inputs are there with the columns they need, and some sale has a readable date. Broken
+    sales lines, and master rows that later stages will leave out, are quarantined. The numbers of usable
+    and dropped sales records go to ``audit/sales_record_counts``.
     """
-    paths = require_inputs(out.spark, input_dir, PLANNING_INPUTS)
-    sales = read_projected(out.spark, paths["sales_transactions"], SALE)
-    dimensions = read_dimensions(out.spark, input_dir)
+    spark, paths = out.spark, require_inputs(out.spark, input_dir, PLANNING_INPUTS)
+    read_sales = partial(read_sales_export, spark, paths["sales_transactions"], date_format)
+    sales, dimensions = run_together(spark, [read_sales, partial(read_dimensions, spark, input_dir)])
+    writes = [
+        lambda: out.write("weekly_sku_demand_clean", clean_and_roll_up(sales.rows)),
+        lambda: out.write("inventory_by_sku", inventory_by_sku(dimensions["inventory_snapshot"])),
+        lambda: out.write("anomaly_flags", dedupe_exact(dimensions["sku_inventory_flags"])),
+        lambda: out.write("data_quality_report", quality_report(dimensions)),
+        lambda: out.subfolder("audit").write("sales_record_counts", count_records(sales)),
+        lambda: out.quarantine("broken_sales_lines", sales.broken_lines()),
+        lambda: out.quarantine("sku_master", rejected_skus(dimensions["sku_master"])),
+    ]
     with INGEST.attempt(out):
-        out.write_all(
-            {
-                "weekly_sku_demand_clean": clean_and_roll_up(sales),
-                "inventory_by_sku": inventory_by_sku(dimensions["inventory_snapshot"]),
-                "anomaly_flags": dedupe_exact(dimensions["sku_inventory_flags"]),
-                "data_quality_report": quality_report(dimensions),
-            }
-        )
-        out.quarantine("sku_master", rejected_skus(dimensions["sku_master"]))
+        run_together(spark, writes)
 
 
 def run_exploration(out: ResultFolder) -> None:
     """Describe stored weekly demand: its trend, best sellers, flagged slow movers and seasonality."""
-    weekly, flags = out.read("weekly_sku_demand_clean"), out.read("anomaly_flags")
-    with EXPLORE.attempt(out):
+    weekly, flags = _stored_weekly_units(out), out.read("anomaly_flags")
+    with EXPLORE.attempt(out), cached(weekly):
         out.write_all(
             {
                 "eda_weekly_trend": weekly_trend(weekly),
@@ -68,6 +73,10 @@ def run_exploration(out: ResultFolder) -> None:
         )
 
 
+def _stored_weekly_units(out: ResultFolder) -> DataFrame:
+    return out.read("weekly_sku_demand_clean").select(*schemas.WEEKLY_UNITS.names)
+
+
 def run_forecast(
     input_dir: str, out: ResultFolder, trainer: Trainer = fit_demand_model, cutoffs: Sequence[date] = ()
 ) -> None:
@@ -75,13 +84,14 @@ def run_forecast(
 
     Without ``cutoffs``, the folds are counted back from the latest week.
     """
-    weekly = out.read("weekly_sku_demand_clean")
+    weekly = _stored_weekly_units(out)
     catalog = sku_catalog(read_input(out.spark, input_dir, "sku_master"))
     with FORECAST.attempt(out):
         panel = materialize(dense_panel(weekly, with_category_codes(catalog)))
-        predictions, forecast = run_together(
-            out.spark, [partial(backtest, panel, trainer, cutoffs), partial(final_forecast, panel, trainer)]
-        )
+        with cached(demand_features(panel)) as features:
+            folds = partial(backtest, panel, trainer, cutoffs, features=features)
+            final = partial(final_forecast, panel, trainer, features=features)
+            predictions, forecast = run_together(out.spark, [folds, final])
         write_backtest(out, predictions)
         out.write("forecast_next_8_weeks", forecast)
 
@@ -92,11 +102,17 @@ def write_backtest(out: ResultFolder, predictions: DataFrame) -> None:
     out.write("forecast_backtest_metrics", backtest_metrics(stored))
 
 
-def run_risk(input_dir: str, out: ResultFolder) -> None:
-    """Score stock against the stored forecast, however that was made."""
+def run_risk(input_dir: str, out: ResultFolder, forecast_path: str | None = None) -> None:
+    """Score stock against the run's forecast, or against any CSV or Parquet forecast at ``forecast_path``.
+
+    That needs ``week_start``, ``sku_id`` and ``prediction``, in any order and among any other columns.
+    """
     catalog = sku_catalog(read_input(out.spark, input_dir, "sku_master"))
-    forecast, stock, flags = map(out.read, ("forecast_next_8_weeks", "inventory_by_sku", "anomaly_flags"))
-    write_risk(out, score_inventory_risk(forecast, stock, catalog, flags))
+    if forecast_path is None:
+        forecast = out.read("forecast_next_8_weeks")
+    else:
+        forecast = read_projected(out.spark, forecast_path, schemas.FORECAST)
+    write_risk(out, score_inventory_risk(forecast, out.read("inventory_by_sku"), catalog, out.read("anomaly_flags")))
 
 
 def write_risk(out: ResultFolder, risk: DataFrame) -> None:
@@ -113,14 +129,16 @@ def run_planning(
     cutoffs: Sequence[date] = (),
     stages: Collection[Stage] = STAGES,
     resume: bool = False,
+    date_format: str | None = None,
+    forecast_path: str | None = None,
 ) -> list[Stage]:
     """Run ``stages``, by default all four, and return those that ran. With ``resume``, finished ones are kept."""
     require_mondays(*cutoffs)
     steps = {
-        INGEST: partial(run_ingest, input_dir, out),
+        INGEST: partial(run_ingest, input_dir, out, date_format),
         EXPLORE: partial(run_exploration, out),
         FORECAST: partial(run_forecast, input_dir, out, trainer, cutoffs),
-        RISK: partial(run_risk, input_dir, out),
+        RISK: partial(run_risk, input_dir, out, forecast_path),
     }
     ran = []
     for stage, run in steps.items():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.numeric import total
 from shelfcast.functions.text import named
-from shelfcast.operators.cleaning import coerce_numeric, rejection_reason
+from shelfcast.operators.cleaning import coerce_numeric, rejection_reason, with_week
 from shelfcast.schemas import SALE_FIELDS, SALE_NUMBERS
 from shelfcast.sources.storage import materialize
 
@@ -16,11 +16,19 @@ REPEAT = "repeat"
 
 
 class CleaningAudit(NamedTuple):
-    """Rows, quantity and value per outcome, and each dropped row with all its columns and its ``outcome``."""
+    """The account per week and outcome, and each dropped row with all its columns and its ``outcome``."""
 
-    totals: DataFrame
+    weekly_totals: DataFrame
     dropped: DataFrame
 
+    def totals(self) -> DataFrame:
+        """Rows, quantity and value per outcome, over all weeks."""
+        return self.weekly_totals.groupBy("outcome").agg(*_sums("row_count", "quantity", "total_value"))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
 
 def audit_cleaning(sales: DataFrame) -> CleaningAudit:
     """Give every raw row one outcome.
@@ -31,8 +39,8 @@ def audit_cleaning(sales: DataFrame) -> CleaningAudit:
     sales = coerce_numeric(sales, SALE_NUMBERS)
     tally = materialize(_tally(sales))
     suspects = sales.withColumn("_fingerprint", _fingerprint()).join(tally, "_fingerprint", "left_semi")
-    totals = (F.sum(name).alias(name) for name in ("row_count", "quantity", "total_value"))
-    return CleaningAudit(tally.groupBy("outcome").agg(*totals), _dropped(suspects).drop("_fingerprint"))
+    weekly = tally.groupBy("week_start", "outcome").agg(*_sums("row_count", "promo_rows", "quantity", "total_value"))
+    return CleaningAudit(weekly, _dropped(suspects).drop("_fingerprint"))
 
 
 def _fingerprint() -> Column:
@@ -40,20 +48,20 @@ def _fingerprint() -> Column:
 
 
 def _tally(sales: DataFrame) -> DataFrame:
-    """Totals per outcome and fingerprint. Sales that are usable and come once share a null fingerprint."""
+    """Totals per week, outcome and fingerprint. Sales that are usable and come once share a null fingerprint."""
     copies, rows = F.col("count"), F.col("rows")
     first_copy = F.struct(F.coalesce("reason", F.lit(KEPT)).alias("outcome"), F.lit(1).alias("rows"))
     other_copies = F.struct(F.lit(REPEAT).alias("outcome"), (copies - 1).alias("rows"))
     return (
-        sales.groupBy(*SALE_FIELDS)
-        .count()
+        with_week(sales.groupBy(*SALE_FIELDS).count())
         .withColumn("reason", rejection_reason())
         .withColumn("_fingerprint", F.when((copies > 1) | F.isnotnull("reason"), _fingerprint()))
-        .select("_fingerprint", "quantity", "total_value", F.inline(F.array(first_copy, other_copies)))
+        .select("*", F.inline(F.array(first_copy, other_copies)))
         .where(rows > 0)
-        .groupBy("outcome", "_fingerprint")
+        .groupBy("week_start", "outcome", "_fingerprint")
         .agg(
             F.sum(rows).alias("row_count"),
+            total(rows, where=F.isnotnull("promo_id")).alias("promo_rows"),
             total(F.col("quantity") * rows).alias("quantity"),
             total(F.col("total_value") * rows).alias("total_value"),
         )

@@ -4,13 +4,15 @@ A *view* is all SKUs, named ``All``, or the SKUs of one category. A category tha
 ``All`` gets no view of its own.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfcast.functions.labels import count_label, millions_label
 from shelfcast.functions.numeric import total
 from shelfcast.operators.features import sku_weeks
-from shelfcast.operators.relational import rank_all, top_per_group, with_empty_groups
+from shelfcast.operators.relational import rank_all, stack, top_per_group, with_empty_groups
 from shelfcast.operators.risk import REORDER, by_priority
 
 ALL = "All"
@@ -117,3 +119,37 @@ def sku_timeline(weekly: DataFrame, forecast: DataFrame, skus: DataFrame) -> Dat
         .join(skus.select("sku_id").distinct(), "sku_id")
         .withColumn("point_number", F.row_number().over(sku_weeks()).cast("long"))
     )
+
+
+def busiest_view(risk: DataFrame) -> tuple[str, str] | None:
+    """The category view with most SKUs, the first by name among equals, and its most urgent SKU."""
+    sizes = risk.where(F.col("category") != ALL).groupBy("category").count()
+    if largest := sizes.orderBy(F.desc("count"), "category").first():
+        return largest.category, decision_list(risk_view(risk, largest.category), 1).first().sku_id
+    return None
+
+
+def panel_entries(panels: Mapping[str, DataFrame]) -> DataFrame:
+    """The panels of one page as one long table of ``panel``, ``entry``, ``list_rank`` and ``amount``."""
+
+    def entries(rows: DataFrame, panel: Column, entry: Column, amount: Column, order: Column) -> DataFrame:
+        columns = [panel, entry.cast("string"), amount.cast("double"), order.cast("double")]
+        return rows.select(columns).toDF("panel", "entry", "amount", "order")
+
+    names = ["sku_count", "sales_at_risk", "capital_locked", "reorder_now_skus"]
+    figures = panels["headline"].select(F.posexplode(F.map_from_arrays(F.lit(names), F.array(names))))
+    priority = F.col("sales_at_risk") + F.col("capital_locked")
+    short_lists = [
+        entries(figures, F.lit("figures"), F.col("key"), F.col("value"), F.col("pos")),
+        entries(panels["actions"], F.lit("actions"), F.col("action"), F.col("sku_count"), -F.col("sku_count")),
+        entries(panels["decisions"], F.lit("decisions"), F.col("sku_id"), priority, -F.round(priority, 6)),
+    ]
+    if "timeline" in panels:
+        series = F.when(F.col("series") == "actual", "history").otherwise("forecast")
+        short_lists.append(entries(panels["timeline"], series, F.col("week_start"), F.col("units"), F.lit(0)))
+    position = F.row_number().over(Window.partitionBy("panel").orderBy("order", "entry"))
+
+    # Only the pick list grows with the range.
+    skus = entries(panels["skus"], F.lit("sku_options"), F.col("sku_id"), F.lit(None), F.lit(0))
+    ranked = stack(short_lists).withColumn("rank", position).unionByName(rank_all(skus, [F.col("entry")]))
+    return ranked.select("panel", "entry", F.col("rank").alias("list_rank"), "amount")

@@ -1,5 +1,7 @@
 """Stock levels per SKU and per store, from the snapshot and from later recounts."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,6 +91,45 @@ def stock_positions(store_stock: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_counts(recounts: DataFrame, snapshot: DataFrame, lines: DataFrame, first_day: date) -> DataFrame:
+    """Each complete recount from ``first_day`` on, with the count before it and the clean ``lines`` sold since.
+
+    ``unexplained_units`` is the change in stock that sales do not account for: positive suggests deliveries
+    and negative loss. A pair's first count is held against the snapshot, and a sale at the very time of a
+    count belongs before it. Of counts at one time, that with the highest ``recount_id`` stands.
+
+    Counts and sales are first merged into one row per pair and moment, so the clock bounds a pair's rows
+    however much it sells, and no sale is ever paired with more than one count.
+    """
+    complete = _with_rejection_reason(recounts).where(F.isnull("reason"))
+    counts = complete.select(*STORE_SKU, F.col("counted_at").alias("date"), "recount_id", "stock_on_hand")
+    moments = (
+        counts.unionByName(lines.select(*STORE_SKU, "date", "quantity"), allowMissingColumns=True)
+        .where((F.col("date") >= first_day) & F.isnotnull("store_id"))
+        .groupBy(*STORE_SKU, "date")
+        .agg(F.max_by("stock_on_hand", "recount_id").alias("stock"), F.sum("quantity").alias("sold"))
+    )
+    pair = Window.partitionBy(*STORE_SKU)
+    next_count = F.min(F.when(F.isnotnull("stock"), F.col("date"))).over(pair.orderBy(F.desc("date")))
+    in_time = pair.orderBy("counted_at")
+    return (
+        moments.withColumn("counted_at", next_count)
+        .where(F.isnotnull("counted_at"))
+        .groupBy(*STORE_SKU, "counted_at")
+        .agg(F.max("stock").alias("counted_stock"), total("sold").alias("units_sold"))
+        .join(inventory_by_store(snapshot), list(STORE_SKU), "left")
+        .select(
+            *STORE_SKU,
+            "counted_at",
+            "counted_stock",
+            F.lag("counted_at").over(in_time).alias("previous_at"),
+            F.coalesce(F.lag("counted_stock").over(in_time), "stock_on_hand", F.lit(0.0)).alias("previous_stock"),
+            "units_sold",
+        )
+        .withColumn("unexplained_units", F.col("counted_stock") - F.col("previous_stock") + F.col("units_sold"))
+    )
+
+
 def reorder_alerts(daily_units: DataFrame, stock: DataFrame) -> DataFrame:
     """The first day on which sales draw a SKU below its reorder point, assuming no deliveries.
 

@@ -18,6 +18,7 @@ from shelfcast.plans.baselines import (
     seasonal_naive_forecast,
 )
 from shelfcast.plans.dashboard import (
+    dashboard_page,
     dashboard_refresh,
     decision_lists,
     facet_values,
@@ -75,6 +76,7 @@ from shelfcast.plans.quality import (
     sales_cleaning_audit,
     sales_column_profile,
     sales_key_check,
+    stock_count_reconciliation,
 )
 from shelfcast.plans.risk import (
     action_lists,
@@ -96,6 +98,7 @@ from shelfcast.plans.risk import (
 from shelfcast.plans.updates import (
     demand_features_refresh,
     inventory_upsert,
+    replanning_run,
     risk_rescore_after_recounts,
     weekly_demand_upsert,
 )
@@ -115,6 +118,7 @@ __all__ = [
     "best_baseline_per_sku",
     "category_weekly_trend",
     "clean_sales",
+    "dashboard_page",
     "dashboard_refresh",
     "data_quality_report",
     "dead_stock",
@@ -148,6 +152,7 @@ __all__ = [
     "promotion_usage_check",
     "recent_weekly_demand",
     "recursive_mean_forecast",
+    "replanning_run",
     "risk_action_summary",
     "risk_decision_backtest",
     "risk_demand_sensitivity",
@@ -166,6 +171,7 @@ __all__ = [
     "sku_timelines",
     "slow_mover_model",
     "slow_movers",
+    "stock_count_reconciliation",
     "stock_rebalancing",
     "stock_runout_projection",
     "stock_transfers",

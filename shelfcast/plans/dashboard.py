@@ -1,11 +1,15 @@
 """Queries that feed the dashboard and the scorecards, on the seasonal-naive forecast."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfcast import schemas
 from shelfcast.jobs import publishing
 from shelfcast.operators import dashboard
+from shelfcast.operators.relational import stack
 from shelfcast.plans.retail import Retail, result_folder
-from shelfcast.sources.storage import materialize
+from shelfcast.session import run_together
+from shelfcast.sources.storage import materialize, no_rows
 
 
 def dashboard_refresh(
@@ -23,6 +27,22 @@ def dashboard_refresh(
     return publishing.headline_figures(folder, category, sku_id)
 
 
+def dashboard_page(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the dashboard, then store and list the pages of the largest category and of its most urgent SKU."""
+    out = result_folder(spark, out_dir)
+    published = out.subfolder(publishing.DASHBOARD_FOLDER)
+    dashboard_refresh(spark, data_dir, published.root)
+    if not (choice := dashboard.busiest_view(published.read("sku_risk_scoring"))):
+        return no_rows(spark, schemas.PAGE_ENTRIES)
+    category, sku_id = choice
+
+    def page(name: str, *filters: str) -> DataFrame:
+        panels = publishing.write_page(published, out.subfolder(f"{name}_page"), *filters)
+        return dashboard.panel_entries(panels).select(F.lit(name).alias("page"), "*")
+
+    return stack(run_together(spark, [lambda: page("category", category), lambda: page("sku", category, sku_id)]))
+
+
 def sku_scorecards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish one JSON document per SKU with its action, money at stake and weekly forecast."""
     retail, out = Retail(spark, data_dir), result_folder(spark, out_dir)

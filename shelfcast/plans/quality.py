@@ -1,15 +1,19 @@
 """Queries that show what is wrong with the inputs."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.operators import audit, demand, feed, quality
+from shelfcast.operators import audit, demand, feed, inventory, quality
+from shelfcast.operators.cleaning import clean_sales
 from shelfcast.plans.retail import Retail, result_folder
 from shelfcast.schemas import SALE_FIELDS
 from shelfcast.session import run_together
 from shelfcast.sources.inputs import read_dimensions
 
+DAY_AFTER_SNAPSHOT = date(2026, 1, 1)
+
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, repeats and null cells of the six inputs other than sales, and their unknown ids."""
@@ -47,9 +51,9 @@ def promotion_usage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_cleaning_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """What cleaning keeps and drops, by reason. Every dropped row is quarantined with its outcome."""
-    totals, dropped = audit.audit_cleaning(Retail(spark, data_dir).sales)
-    result_folder(spark, out_dir).quarantine("sales_transactions", dropped)
-    return totals
+    account = audit.audit_cleaning(Retail(spark, data_dir).sales)
+    result_folder(spark, out_dir).quarantine("sales_transactions", account.dropped)
+    return account.totals()
 
 
 def sales_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +70,11 @@ def feed_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_sales_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each week's demand grew through late loads after it was first reported."""
     return demand.late_restatement(Retail(spark, data_dir).sales)
+
+
+def stock_count_reconciliation(spark: SparkSession, data_dir: str, first_day: date = DAY_AFTER_SNAPSHOT) -> DataFrame:
+    """Each store recount against the count before it and the sales between them: what sales do not explain."""
+    retail = Retail(spark, data_dir)
+    lines = clean_sales(feed.parse_feed(retail.table("sales_feed")))
+    recounts, snapshot = retail.table("inventory_recounts"), retail.table("inventory_snapshot")
+    return inventory.reconcile_counts(recounts, snapshot, lines, first_day)

@@ -11,12 +11,20 @@ from shelfcast.operators import risk_reports, stock_planning
 from shelfcast.operators.backtesting import DEFAULT_CUTOFFS, held_out_weeks, replay_span
 from shelfcast.operators.inventory import inventory_by_store
 from shelfcast.plans.retail import Retail, result_folder
+from shelfcast.schemas import FORECAST
+from shelfcast.sources.inputs import read_projected
 
 
-def score_inventory_risk(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the forecast, score stock against it, and return each SKU's action and money at stake."""
+def score_inventory_risk(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, forecast_path: str | None = None
+) -> DataFrame:
+    """Each SKU's action and money at stake under any stored CSV or Parquet forecast; else seasonal naive is stored."""
     retail, out = Retail(spark, data_dir), result_folder(spark, out_dir)
-    write_risk(out, retail.risk(out.store("forecast_next_8_weeks", retail.naive_forecast)))
+    if forecast_path is None:
+        forecast = out.store("forecast_next_8_weeks", retail.naive_forecast)
+    else:
+        forecast = read_projected(spark, forecast_path, FORECAST)
+    write_risk(out, retail.risk(forecast))
     return out.read("sku_risk_scoring")
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.jobs.demand_updates import FeatureStore, WeeklyDemandStore
+from shelfcast.jobs.planning import write_risk
+from shelfcast.jobs.replanning import replan
 from shelfcast.jobs.stock_updates import StoreStock, rescore_stored_risk
 from shelfcast.operators.demand import restate_units
 from shelfcast.operators.inventory import stock_positions
@@ -41,3 +43,14 @@ def risk_rescore_after_recounts(spark: SparkSession, data_dir: str, out_dir: str
     out = result_folder(spark, out_dir)
     out.write("sku_risk_scoring", Retail(spark, data_dir).risk())
     return rescore_stored_risk(out, stock_positions(inventory_upsert(spark, data_dir, out.root)))
+
+
+def replanning_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Plan by recursive mean, plan again after the till feed and the recounts, and compare the two plans."""
+    retail, out = Retail(spark, data_dir), result_folder(spark, out_dir)
+    previous = out.subfolder("previous_plan")
+    weekly = retail.weekly_demand()
+    previous.write_all({"weekly_sku_demand_clean": weekly, "forecast_next_8_weeks": retail.mean_forecast})
+    write_risk(previous, retail.risk(previous.read("forecast_next_8_weeks")))
+    feed, recounts = retail.table("sales_feed"), retail.table("inventory_recounts")
+    return replan(data_dir, previous, out.subfolder("new_plan"), feed, recounts)

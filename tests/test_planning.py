@@ -1,3 +1,4 @@
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -5,6 +6,8 @@ import pytest
 from shelfcast.errors import MissingInputError, NotEnoughHistoryError
 from shelfcast.jobs.planning import run_planning
 from shelfcast.jobs.progress import EXPLORE, FORECAST, INGEST, RISK, STAGES
+from shelfcast.jobs.reporting import REPORT_FOLDER, report_run
+from shelfcast.models.demand import ModelSettings, fit_demand_model
 from shelfcast.operators.forecasting import recursive_mean_trainer
 from shelfcast.plans.sql import standalone, statement
 from shelfcast.sources.inputs import PLANNING_INPUTS, read_input
@@ -58,6 +61,36 @@ def test_risk_is_scored_on_the_forecast_of_the_same_run(finished, small_dir):
     assert_matches_sql(finished.read("sku_risk_scoring").select("sku_id", "forecast_8w_units"), totals, small_dir)
 
 
+def test_a_run_with_the_learned_model_ends_in_actions_and_can_be_reported_on(small_dir, out):
+    assert run_planning(small_dir, out, partial(fit_demand_model, settings=ModelSettings(trees=4))) == list(STAGES)
+    tables = file_times(out.root)
+    report = report_run(out).toPandas().set_index("sku_id").sort_values("priority_rank")
+    assert tables.items() <= file_times(out.root).items()
+
+    demand = out.read("forecast_next_8_weeks").toPandas().groupby("sku_id").prediction.sum()
+    risk = sorted(out.read("sku_risk_scoring").collect(), key=lambda row: (-round(row.priority_value, 6), row.sku_id))
+    actions = [["Healthy", "Markdown / clear"], ["Reorder now", "Watch / volatile"]]
+    for row in risk:
+        short = row.stock_on_hand < max(row.reorder_point, demand[row.sku_id])
+        excess = row.stock_on_hand > demand[row.sku_id] + row.safety_stock
+        assert row.action == report.action[row.sku_id] == actions[int(short)][int(excess)]
+    assert list(report.priority_rank.items()) == [(row.sku_id, rank) for rank, row in enumerate(risk, 1)]
+    top = out.subfolder(REPORT_FOLDER).read("top_priorities")
+    assert_rows(top.select("priority_rank", "sku_id"), enumerate(report.index[:10], 1))
+
+    tested, folds = (out.read(f"forecast_backtest_{name}").toPandas() for name in ("predictions", "metrics"))
+    for error, forecast in (("model_error", "prediction"), ("naive_error", "naive52")):
+        expected = (tested[forecast] - tested.units_sold).abs().groupby(tested.sku_id).sum()
+        assert report[error].to_dict() == pytest.approx(expected.to_dict())
+    (reduction,) = set(report.wape_reduction)
+    assert reduction == pytest.approx(1 - folds.model_wape.mean() / folds.seasonal_naive_wape.mean())
+
+
+def test_a_report_names_the_table_that_a_run_lacks(out):
+    with pytest.raises(MissingInputError, match="forecast_backtest_metrics"):
+        report_run(out)
+
+
 def test_nothing_is_written_when_inputs_are_missing(tmp_path, out):
     with pytest.raises(MissingInputError, match=", ".join(PLANNING_INPUTS)):
         run_planning(str(tmp_path), out)

@@ -1,6 +1,6 @@
 import csv
 import json
-from datetime import date
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -8,9 +8,10 @@ import pytest
 from shelfcast import plans, schemas
 from shelfcast.jobs import publishing
 from shelfcast.operators import dashboard, risk_reports
+from shelfcast.operators.inventory import reconcile_counts
 from shelfcast.operators.risk import HEALTHY, MARKDOWN, REORDER, WATCH, score_inventory_risk
 from shelfcast.operators.scorecards import sku_scorecard
-from shelfcast.operators.stock_planning import runout_projection
+from shelfcast.operators.stock_planning import runout_projection, transfers
 from shelfcast.sources.storage import materialize
 from tests.comparing import assert_rows
 from tests.making import frame
@@ -102,6 +103,26 @@ def test_transfers_add_up_to_the_movable_units(spark, small_dir):
     assert_rows(shipped, movable)
 
 
+def test_quantities_in_tenths_give_no_sliver_of_a_shipment(spark):
+    stores = [("a", 0, 0.2), ("b", 0, 0.1), ("c", 0, 0.05), ("x", 0.3, 0), ("y", 0.05, 0)]
+    columns = "sku_id string, store_id string, stockout_gap_units double, overstock_excess_units double"
+    shipments = transfers(frame(spark, columns, [("A", *store) for store in stores]))
+    assert_rows(shipments, [("A", "a", "x", 0.2), ("A", "b", "x", 0.1), ("A", "c", "y", 0.05)])
+
+
+def test_a_sale_at_the_time_of_a_count_belongs_before_it(spark):
+    def at(day):
+        return datetime(2026, 1, 1) + timedelta(days=day)
+
+    counts = [(1, 90, -1), (2, 7, 2), (3, 8, 2), (3, 8, 2), (4, None, 3), (5, -1, 5)]
+    recounts = frame(spark, schemas.INVENTORY_RECOUNTS, [(n, "s", "A", stock, 0, 0, at(t)) for n, stock, t in counts])
+    snapshot = frame(spark, schemas.INVENTORY_SNAPSHOT, [("s", "A", 10, 0, 0)])
+    sold = [("s", "A", at(day), 1) for day in (-1, 0, 2, 2, 4, 6)]
+    lines = frame(spark, "store_id string, sku_id string, date timestamp_ntz, quantity double", sold)
+    reconciled = reconcile_counts(recounts, snapshot, lines, date(2026, 1, 1))
+    assert_rows(reconciled, [("s", "A", at(2), 8, None, 10, 3, 1), ("s", "A", at(5), -1, at(2), 8, 1, -8)])
+
+
 @pytest.mark.parametrize(
     ("category", "sku_id", "figures"),
     [
