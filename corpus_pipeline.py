@@ -7,6 +7,7 @@ names. Every stage reads texts of any length whole, and turns an empty table int
 
 import argparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ from shelfcast.llm.queries import END_ID, SOURCE_WEIGHTS, read_table
 from shelfcast.llm.simhash import drop_near_duplicates
 from shelfcast.llm.token_store import read_token_store, write_token_store
 from shelfcast.session import build_session, dropping_spent_shuffles
-from shelfcast.sources.storage import join_path, materialize, new_workspace
+from shelfcast.sources.storage import join_path, new_workspace
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +50,19 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str |
     Rows keep the order in which they lie in their files, because sorting by id would undo the mix.
     """
     store = store or new_workspace(spark)
-    stored_order = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
-    write_token_store(docs.select("doc_id", "text", stored_order.alias("place")).orderBy("place"), store, END_ID)
+    write_token_store(_in_stored_order(docs), store, END_ID)
     return read_token_store(spark, store, with_ids=False)
 
 
+def _in_stored_order(docs: DataFrame) -> DataFrame:
+    """Spark reads a table's largest files first. Rows that come from no Parquet table keep the order they have."""
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.select("doc_id", "text", place.alias("place")).orderBy("place.file_path", "place.row_index")
+    except AnalysisException:
+        return docs
+
+
 STAGES = [
     ("quality_rules", filter_quality),
     ("simhash_near_dedup", remove_near_duplicates),
@@ -64,15 +73,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``. Each leaves its result in a folder of its name under ``out_dir``."""
+    """Apply the stages to ``documents``. Each leaves its result under its name in ``out_dir``, a new folder."""
     out_dir = out_dir or new_workspace(spark)
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(join_path(out_dir, name))
+        return spark.read.parquet(join_path(out_dir, name))
+
     docs = read_table(spark, sf_dir, "documents")
     *document_stages, (store_name, store_tokens) = STAGES
     with dropping_spent_shuffles(spark):
         for name, stage in document_stages:
-            docs = materialize(stage(spark, docs, sf_dir), join_path(out_dir, name))
-        stored = store_tokens(spark, docs, sf_dir, join_path(out_dir, store_name))
-        return materialize(stored, join_path(out_dir, "token_report"))
+            docs = stored(stage(spark, docs, sf_dir), name)
+        return stored(store_tokens(spark, docs, sf_dir, join_path(out_dir, store_name)), "token_report")
 
 
 if __name__ == "__main__":
