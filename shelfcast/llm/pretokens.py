@@ -10,10 +10,8 @@ of tokenizer a text stays one piece, which is as exact but slower.
 import json
 import os
 import string
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -21,15 +19,16 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from shelfcast.llm.piece_tables import IdCache, bytes_and_offsets
 from shelfcast.llm.workers import strings
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CACHE_PIECES = 500_000
+CACHE_SLOT_BITS = 21
 BATCH_BYTES = 2 << 20
 
-_MAX_CACHED_CHARS = 48
-_PIECES_PER_CALL = 2048
+_PIECES_PER_CALL = 512
 
 # White space beyond ASCII, in any version of Unicode.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -55,61 +54,65 @@ class Pieces:
         return np.diff(np.append(0, np.cumsum(amounts[self.codes], dtype=np.int64))[self.edges])
 
 
-def bytes_and_offsets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of non-null texts laid end to end, and where each starts and the last one ends."""
-    texts = texts.cast(pa.large_string())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
 class PieceEncoder:
-    """A tokenizer with a bounded cache from pieces to their ids."""
+    """A tokenizer with a cache of fixed size from pieces to their ids."""
 
-    def __init__(self, definition: str, cache_pieces: int = CACHE_PIECES):
+    def __init__(self, definition: str, cache_slot_bits: int = CACHE_SLOT_BITS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts = _certain_cuts(json.loads(definition))
-        self._cache: dict[str, bytes] = {}
-        self._cache_pieces = cache_pieces
+        self._cache = IdCache(cache_slot_bits)
+        self._cuts, self._token_bytes = np.zeros(1 << 16, bool), None
+        if _is_plain_byte_level(settings := json.loads(definition)):
+            self._cuts, self._token_bytes = _certain_cuts(settings), _token_bytes(settings)
 
     def split(self, texts: pa.Array) -> Pieces:
         """Cut non-null texts into pieces, without copying them."""
         data, offsets = bytes_and_offsets(texts)
-        byte_pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
-        starts = np.zeros(len(data) + 1, bool)
-        starts[1:-1] = self._cuts.take(byte_pairs)
-        after_wide = np.flatnonzero(starts[2:] & (data[1:] >= 0x80))
-        starts[after_wide[np.isin(byte_pairs[after_wide], _WIDE_SPACE_ENDINGS)] + 2] = False
+        starts = self._cut_marks(data)
         starts[offsets] = True
-
         bounds = np.flatnonzero(starts)
-        pieces = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        coded = pieces.dictionary_encode()
+        coded = _cut_at(data, bounds).dictionary_encode()
         return Pieces(coded.dictionary, coded.indices.to_numpy(), np.searchsorted(bounds, offsets))
 
     def encode(self, distinct: pa.Array) -> pa.LargeBinaryArray:
         """The ids of each piece, as little-endian 32-bit integers."""
-        pieces = strings(distinct)
-        found = list(map(self._cache.get, pieces))
-        missed = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(missed, self._tokenize([pieces[place] for place in missed]), strict=True):
-            found[place] = ids
-            if len(pieces[place]) <= _MAX_CACHED_CHARS:
-                self._cache[pieces[place]] = ids
-        if len(self._cache) > self._cache_pieces:
-            # Every other entry goes. Frequent pieces are soon back, while rare ones thin out.
-            self._cache = dict(islice(self._cache.items(), 1, None, 2))
-        return pa.array(found, pa.large_binary())
-
-    def _tokenize(self, pieces: list[str]) -> Iterator[bytes]:
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[first : first + _PIECES_PER_CALL]
-            ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            packed, start = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
-            for piece_ids in ids:
-                yield packed[start : (start := start + 4 * len(piece_ids))]
+        cached, old_ids, old_counts = self._cache.look_up(distinct)
+        missed = np.delete(np.arange(len(distinct)), cached)
+        new_ids, new_counts = self._tokenize(new := distinct.take(missed))
+        self._cache.add(new, new_ids, new_counts)
+
+        offsets = 4 * np.cumsum(np.concatenate([[0], old_counts, new_counts]))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.concatenate([old_ids, new_ids]))]
+        order = np.argsort(np.concatenate([cached, missed]), stable=True)
+        return pa.Array.from_buffers(pa.large_binary(), len(distinct), buffers).take(order)
+
+    def _cut_marks(self, data: np.ndarray) -> np.ndarray:
+        """For each place between two bytes, and at both ends, whether the tokenizer is certain to cut there."""
+        byte_pairs = data[:-1].astype(np.uint16) << 8 | data[1:]
+        marks = np.zeros(len(data) + 1, bool)
+        marks[1:-1] = self._cuts.take(byte_pairs)
+        after_wide = np.flatnonzero(marks[2:] & (data[1:] >= 0x80))
+        marks[after_wide[np.isin(byte_pairs[after_wide], _WIDE_SPACE_ENDINGS)] + 2] = False
+        return marks
+
+    def _tokenize(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The library's ids for the pieces, laid end to end, and how many each has.
+
+        A call costs as much as a word. So pieces that the tokenizer will cut apart anyway go in as one
+        text, and their ids are told apart again by the bytes that they stand for.
+        """
+        data, offsets = bytes_and_offsets(pieces)
+        apart = ~self._cut_marks(data)[offsets]
+        apart[::_PIECES_PER_CALL] = True
+        parts = [
+            np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            for text in strings(_cut_at(data, offsets[apart]))
+        ]
+        ids = np.concatenate([np.empty(0, "<u4"), *parts])
+        if apart.all():
+            return ids, np.fromiter(map(len, parts), np.int64)
+        return ids, np.diff(np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right"))
 
 
 @lru_cache(maxsize=1)
@@ -119,20 +122,37 @@ def worker_encoder(definition: str) -> PieceEncoder:
     return PieceEncoder(definition)
 
 
-def _certain_cuts(definition: dict) -> np.ndarray:
-    """For each pair of bytes, whether a pre-token starts at the second, unless the first ends a wide space."""
-    cuts = np.zeros((256, 256), bool)
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    if (
+def _cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.LargeStringArray:
+    return pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
+
+
+def _is_plain_byte_level(settings: dict) -> bool:
+    """Whether a tokenizer splits by the usual byte-level pattern, and its tokens spell out exactly the text."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
+    return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-    ):
-        cuts[ord("!") :, list(string.whitespace.encode())] = True
-        cuts[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = True
-        for token in added:
-            content = list(token["content"].encode())
-            cuts[content[:-1], content[1:]] = False
+        and not (splitter.get("add_prefix_space") or settings["normalizer"])
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
+        and "merges" in model
+        and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
+    )
+
+
+def _certain_cuts(settings: dict) -> np.ndarray:
+    """For each pair of bytes, whether a pre-token starts at the second, unless the first ends a wide space."""
+    cuts = np.zeros((256, 256), bool)
+    cuts[ord("!") :, list(string.whitespace.encode())] = True
+    cuts[np.ix_(list((string.ascii_letters + string.digits).encode()), list(string.punctuation.encode()))] = True
+    for token in settings["added_tokens"]:
+        content = list(token["content"].encode())
+        cuts[content[:-1], content[1:]] = False
     return cuts.ravel()
+
+
+def _token_bytes(settings: dict) -> np.ndarray:
+    """By id, the bytes of text that a token stands for. The vocabulary writes each byte as one character."""
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {token["id"]: len(token["content"].encode()) for token in settings["added_tokens"]}
+    return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])

@@ -6,21 +6,19 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.documents import ids_and_texts
-from shelfcast.llm.pretokens import BATCH_BYTES, PieceEncoder, broadcast_tokenizer, bytes_and_offsets, worker_encoder
+from shelfcast.llm.piece_tables import LengthTable
+from shelfcast.llm.pretokens import BATCH_BYTES, PieceEncoder, broadcast_tokenizer, worker_encoder
 from shelfcast.llm.workers import Batches, cut_by_size, map_batches, strings
 
 TABLE_PIECES = 100_000
 SAMPLE_DOCUMENTS = 5_000
 
-_KEY_BYTES = 16
 _MAX_SAMPLE_PIECES = 1_000_000
-_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 def count_tokens(
@@ -54,50 +52,6 @@ def flag_over_limit(counts: DataFrame, max_tokens: int) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > max_tokens)
 
 
-class LengthTable:
-    """An open-addressing hash table from pieces of under 16 bytes to their token counts, at 17 bytes a slot.
-
-    A key is the piece's own bytes and its length, so two pieces are never mistaken for each other.
-    """
-
-    def __init__(self, pieces: pa.Array, n_tokens: np.ndarray):
-        self._slot_bits = (2 * len(pieces) + 1).bit_length()
-        self._keys = np.zeros((1 << self._slot_bits, 2), np.uint64)
-        self._n_tokens = np.zeros(len(self._keys), np.uint8)
-        waiting, keys, slots = self._first_probes(pieces)
-        while len(waiting):
-            free = np.flatnonzero(self._keys[slots, 1] == 0)
-            taken, first = np.unique(slots[free], return_index=True)
-            placed = free[first]
-            self._keys[taken], self._n_tokens[taken] = keys[placed], n_tokens[waiting[placed]]
-            waiting, keys, slots = (np.delete(values, placed, axis=0) for values in (waiting, keys, slots))
-            slots = (slots + 1) % len(self._keys)
-
-    def look_up(self, pieces: pa.Array) -> np.ndarray:
-        """The token count of each piece, or -1 if the table lacks it."""
-        found = np.full(len(pieces), -1, np.int32)
-        waiting, keys, slots = self._first_probes(pieces)
-        while len(waiting):
-            stored = self._keys.take(slots, axis=0)
-            hit = (stored[:, 0] == keys[:, 0]) & (stored[:, 1] == keys[:, 1])
-            found[waiting[hit]] = self._n_tokens[slots[hit]]
-            go_on = ~hit & (stored[:, 1] != 0)
-            waiting, keys, slots = waiting[go_on], keys[go_on], (slots[go_on] + 1) % len(self._keys)
-        return found
-
-    def _first_probes(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places of the pieces that are short enough, their keys, and the slots to try first."""
-        data, offsets = bytes_and_offsets(pieces)
-        lengths = np.diff(offsets)
-        short = np.flatnonzero(lengths < _KEY_BYTES)
-        keys = sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[offsets[short]]
-        keys *= np.arange(_KEY_BYTES) < lengths[short, None]
-        keys[:, -1] = lengths[short]
-        keys = keys.view("<u8")
-        hashes = (keys[:, 0] * _GOLDEN_RATIO ^ keys[:, 1]) * _GOLDEN_RATIO
-        return short, keys, (hashes >> 64 - self._slot_bits).astype(np.int64)
-
-
 def _lengths(encoder: PieceEncoder, pieces: pa.Array) -> np.ndarray:
     return pc.binary_length(encoder.encode(pieces)).to_numpy() // 4
 
@@ -106,7 +60,7 @@ def _frequent_pieces(batches: Batches, tokenizer: Broadcast, at_most: int) -> Ba
     encoder, seen = worker_encoder(tokenizer.value), Counter()
     for batch in cut_by_size(batches, "text", BATCH_BYTES):
         pieces = encoder.split(batch["text"])
-        short = pc.binary_length(pieces.distinct).to_numpy() < _KEY_BYTES
+        short = pc.binary_length(pieces.distinct).to_numpy() < LengthTable.KEY_BYTES
         times = np.bincount(pieces.codes, minlength=len(short))[short].tolist()
         seen.update(dict(zip(strings(pieces.distinct.filter(short)), times, strict=True)))
         if len(seen) > _MAX_SAMPLE_PIECES:
