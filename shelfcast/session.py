@@ -15,6 +15,8 @@ MAX_CONCURRENT_ACTIONS = 8
 _STARTUP_SETTINGS = {
     # Incremental jobs and streams come back to the same few hundred generated classes.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression costs several round trips to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 # These yield to whatever the cluster, spark-submit or the caller sets.
