@@ -125,7 +125,7 @@ class CsvTable:
         joined = F.array_join(F.sort_array(F.collect_list(F.struct(number, "line")))["line"], "\n")
         return (
             pairs.withColumn("line_number", F.explode(F.sequence("first", "last")))
-            .join(loose, _PLACE)
+            .join(loose.hint("merge"), _PLACE)
             .groupBy("file", "first", "last", "full_ends")
             .agg(
                 joined.alias("line"),
