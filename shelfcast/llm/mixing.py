@@ -97,10 +97,9 @@ def plan_mix(
     shards = deal_to_shards(sources.groupBy("urn").agg(F.sum("quota").alias("size")), blocks_per_shard, seed)
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("key", "epoch", F.lit(seed)), "key", "epoch")
     position = (F.row_number().over(shuffled) - 1).alias("position")
-    return Mix(
-        planned.select("key", "source", "size", "source_size", "target"),
-        copies.join(shards, ["urn", "ball"]).select("key", "shard", position),
-    )
+    # Spark would size the dealt blocks by the few nodes that they are unfolded from, and broadcast them.
+    placements = copies.join(shards.hint("merge"), ["urn", "ball"]).select("key", "shard", position)
+    return Mix(planned.select("key", "source", "size", "source_size", "target"), placements)
 
 
 def mixed_documents(documents: DataFrame, mix: Mix) -> DataFrame:
