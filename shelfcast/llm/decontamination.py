@@ -180,7 +180,9 @@ def within_radius(windows: DataFrame, items: DataFrame, radius: int, blocks: int
     index = items.select("item", "size", F.col("fingerprint").alias("item_print"), cut).withColumn("value", variants)
     probes = windows.select("size", "fingerprint").distinct().select("*", cut)
     close = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= radius
-    return probes.join(index, ["size", "block", "value"]).where(close).select("size", "fingerprint", "item").distinct()
+    # Spark would size the index by the items, hundreds of times too small, and might broadcast it.
+    candidates = probes.join(index.hint("merge"), ["size", "block", "value"])
+    return candidates.where(close).select("size", "fingerprint", "item").distinct()
 
 
 def _similarity() -> Column:
