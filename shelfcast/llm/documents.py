@@ -1,5 +1,6 @@
 """What the operators share about documents: their words, their identity and their other columns."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,11 @@ def words_of(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def has_word(text: Column) -> Column:
+    """Whether a text holds a word. Unlike a regular expression, this need not decode the text."""
+    return F.ltrim(text, F.lit(string.whitespace)) != ""
+
+
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and a ``text`` that is never null."""
     return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))

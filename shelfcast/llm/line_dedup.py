@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.llm.components import with_component
-from shelfcast.llm.documents import WORD, computed_once, document_key, text_or_empty
+from shelfcast.llm.documents import computed_once, document_key, has_word, text_or_empty
 from shelfcast.llm.line_buckets import shared_buckets
 from shelfcast.llm.line_links import TILE_CHARS, verified_components
 from shelfcast.llm.minhash import LineSimilarity
@@ -33,7 +33,7 @@ def dedup_lines(
 
     lines = F.col("lines")
     numbers = F.sequence(F.lit(0), F.size(lines) - 1)
-    removed = F.array_except(F.filter(numbers, lambda n: lines[n].rlike(WORD)), F.coalesce("firsts", F.array()))
+    removed = F.array_except(F.filter(numbers, lambda n: has_word(lines[n])), F.coalesce("firsts", F.array()))
     kept = F.transform(F.array_except(numbers, "removed_lines"), lambda n: lines[n])
     return (
         _keyed(documents)
@@ -52,7 +52,7 @@ def _lines(documents: DataFrame) -> DataFrame:
     """Lines with a word. ``line_id`` stands for a line's text; the shorter ``line_hash`` only finds candidates."""
     lines = _keyed(documents).select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     line_id = F.unhex(F.substring(F.sha2("line", 256), 1, 32))
-    return lines.where(F.col("line").rlike(WORD)).withColumns({"line_id": line_id, "line_hash": F.xxhash64("line")})
+    return lines.where(has_word(F.col("line"))).withColumns({"line_id": line_id, "line_hash": F.xxhash64("line")})
 
 
 def _first_lines(lines: DataFrame, similarity: LineSimilarity, tile_chars: int) -> DataFrame:

@@ -7,7 +7,7 @@ with each other, in tiles of bounded size. The components are the same as if all
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import total
 from shelfcast.llm.components import connected_components, with_component
 from shelfcast.llm.minhash import LineSimilarity
-from shelfcast.llm.workers import Batches, map_batches, tuples
+from shelfcast.llm.workers import Batches, cut_by_size, map_batches, strings, tuples
 from shelfcast.sources.storage import materialize
 
 TILE_CHARS = 128_000
 
 # A short line takes this much room in a tile, which bounds the tile's lines as well as its text.
 _MIN_LINE_CHARS = 256
+_PAIR_BYTES = 16 << 10
 _LINKS = "first binary, second binary"
 _LINKS_PER_BATCH = 10_000
 
@@ -88,15 +89,9 @@ def _link_batches(links: Iterator[tuple[bytes, bytes]]) -> Batches:
 
 
 def _verify_stars(batches: Batches, similarity: LineSimilarity) -> Batches:
-    pivot_shingles = lru_cache(maxsize=1)(similarity.shingles)
-
-    def links() -> Iterator[tuple[bytes, bytes]]:
-        for pivot, pivot_line, line_id, line in tuples(batches):
-            first, second = pivot_shingles(pivot_line), similarity.shingles(line)
-            if similarity.alike(len(first & second), len(first), len(second)):
-                yield pivot, line_id
-
-    return _link_batches(links())
+    for pairs in cut_by_size(cut_by_size(batches, "line", _PAIR_BYTES), "pivot_line", 2 * _PAIR_BYTES):
+        alike = similarity.alike_in_pairs(strings(pairs["pivot_line"]), strings(pairs["line"]))
+        yield pa.record_batch({"first": pairs["pivot"], "second": pairs["line_id"]}).filter(alike)
 
 
 def _verify_tiles(batches: Batches, similarity: LineSimilarity) -> Batches:
@@ -120,7 +115,7 @@ def _bridges(
             component = merged_into[component]
         for other in list(seen) if tile == high else []:
             if other != component and any(
-                similarity.alike((bits & other_bits).bit_count(), size, other_size)
+                similarity.alike((bits & other_bits).bit_count(), size + other_size)
                 for other_bits, other_size in seen.get(other, ())
             ):
                 yield component, other

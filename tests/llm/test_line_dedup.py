@@ -2,6 +2,8 @@ import random
 from itertools import combinations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shelfcast.llm import queries
 from shelfcast.llm.line_dedup import DEFAULT_SIMILARITY, dedup_lines
@@ -27,7 +29,8 @@ def by_all_pairs(rows):
     group_of, first_of, left = groups(sets, alike), {}, []
     for doc_id, text in sorted(rows):
         lines = list(enumerate(text.split("\n")))
-        gone = [n for n, line in lines if words(line) and first_of.setdefault(group_of[line], (doc_id, n)) != (doc_id, n)]
+        firsts = {n: first_of.setdefault(group_of[line], (doc_id, n)) for n, line in lines if words(line)}
+        gone = [n for n, first in firsts.items() if first != (doc_id, n)]
         left.append((doc_id, "\n".join(line for n, line in lines if n not in gone), len(lines), gone))
     return left
 
@@ -59,6 +62,16 @@ def test_banding_finds_nearly_all_pairs_at_the_threshold():
     assert not (firsts[1:] == seconds[:-1]).any()
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(*[st.text("ab\0é\U0010ffff", min_size=1)] * 2), min_size=1), st.floats(0, 1))
+def test_both_ways_of_verifying_are_exact(pairs, threshold):
+    pairs = [(first, first[1:] + second) for first, second in pairs]
+    similarity = LineSimilarity(min_jaccard=threshold)
+    exact = [jaccard(*map(shingles, pair)) for pair in pairs]
+    assert list(similarity.alike_in_pairs(*zip(*pairs))) == [value >= threshold for value in exact]
+    assert [(a & b).bit_count() / (a | b).bit_count() for a, b in map(similarity.bit_sets, pairs)] == exact
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_without_repeated_lines_stay_whole(spark, rows):
     expected = [(doc_id, text or "", (text or "").count("\n") + 1, []) for doc_id, text in rows]
