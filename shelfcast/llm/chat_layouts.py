@@ -111,8 +111,9 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = STANDARD_LAY
     A fingerprint is the hash of those of a record's field paths that any layout names, so key order and
     unrelated fields do not matter. It selects the layout from a constant map, and nothing is shuffled.
 
-    A record that is null, no JSON, or fits no one layout keeps its row, with null ``layout`` and ``turns``.
-    Null roles and texts become empty. Null ids and repeated rows pass through; further columns are ignored.
+    A record that is null, no JSON, or fits no one layout keeps its row, with null ``layout`` and ``turns``. So
+    does one beyond the limits of Spark's JSON parser, which takes texts of up to 20 million characters. Null
+    roles and texts become empty. Null ids and repeated rows pass through; further columns are ignored.
     """
     schemas = [(schema, layout.name) for layout in layouts for schema in layout.schemas()]
     if len(dict(schemas)) < len(schemas):

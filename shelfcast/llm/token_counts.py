@@ -1,4 +1,4 @@
-"""Exact token counts by a two-tier lookup on the map side, with no shuffle of texts or pre-tokens."""
+"""Exact token counts by a two-tier lookup on the map side, which shuffles neither the corpus nor any pre-token."""
 
 from collections import Counter
 from functools import partial
@@ -32,7 +32,7 @@ def count_tokens(
     Counts are the library's for the whole text, without added special tokens, truncation or padding.
     Each pre-token is first sought in a broadcast table of the ``table_pieces`` most frequent ones, and
     otherwise goes through the worker's own cache to the tokenizer. The table is filled from about
-    ``sample_documents`` documents; what it holds changes the speed but never a count.
+    ``sample_documents`` documents, in one task; what it holds changes the speed but never a count.
 
     A null text counts as empty and has no tokens. Null ids and repeated rows pass through, further
     columns are ignored, and an empty table gives no rows.
@@ -40,8 +40,8 @@ def count_tokens(
     spark, texts = documents.sparkSession, ids_and_texts(documents)
     tokenizer = broadcast_tokenizer(spark, tokenizer_file)
     sample = texts.sample(min(1.0, sample_documents / max(texts.count(), 1)), seed=0).repartition(1)
-    survey = partial(_frequent_pieces, tokenizer=tokenizer, at_most=table_pieces)
-    frequent = map_batches(sample, survey, "piece string, n_tokens long").toArrow()
+    tally = partial(_frequent_pieces, tokenizer=tokenizer, at_most=table_pieces)
+    frequent = map_batches(sample, tally, "piece string, n_tokens long").toArrow()
     table = LengthTable(frequent["piece"].combine_chunks(), frequent["n_tokens"].to_numpy())
     count = partial(_count_batches, tokenizer=tokenizer, table=spark.sparkContext.broadcast(table))
     return map_batches(texts, count, "doc_id long, n_bytes long, n_tokens long")

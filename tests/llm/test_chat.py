@@ -30,6 +30,7 @@ def test_every_layout_gives_canonical_turns(spark):
     messages = [{"role": "user", "content": "Q", "name": "x"}, {"content": "A", "role": "assistant"}]
     parts = [{"role": "user", "content": [{"text": "Q"}, {"text": "R"}]}, {"role": None, "content": None}]
     speakers = [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}, {"from": "tool", "value": "[1]"}]
+    with_context = {"instruction": "Q", "context": "C", "response": "A"}
     cases = [
         ({"id": {"deep": [1]}, "messages": messages}, "messages", EXCHANGE),
         ({"messages": parts}, "messages", [("user", "QR"), ("", "")]),
@@ -37,7 +38,7 @@ def test_every_layout_gives_canonical_turns(spark):
         ({"completion": "A", "prompt": "Q"}, "prompt_completion", EXCHANGE),
         ({"question": "Q", "answer": 42}, "question_answer", [("user", "Q"), ("assistant", "42")]),
         ({"instruction": "Q", "input": "", "output": "A", "system": None}, "instruction_output", EXCHANGE),
-        ({"instruction": "Q", "context": "C", "response": "A"}, "instruction_response", [("user", "Q\n\nC"), EXCHANGE[1]]),
+        (with_context, "instruction_response", [("user", "Q\n\nC"), EXCHANGE[1]]),
     ]
     mapped = canonical_turns(records(spark, *(record for record, _, _ in cases))).drop("fingerprint")
     assert_rows(mapped, [(n, layout, turns) for n, (_, layout, turns) in enumerate(cases)])

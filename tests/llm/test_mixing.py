@@ -70,8 +70,8 @@ def test_shards_are_evenly_filled_mixed_and_shuffled_even_when_sources_share_urn
     corpus = documents(spark, skewed_rows, ", source string")
     weights = frame(spark, "source string, weight double", [("B", 1), ("a", 1), (None, 2), (None, 1), ("A", None)])
     mix = plan_mix(corpus, weights, share=0.5, block_words=20, blocks_per_shard=100)
-    placed = mix.placements.join(mix.documents, "key").selectExpr("shard", "position", "key.doc_id", "size", "source.name")
-    placed = placed.sort("shard", "position").toPandas()
+    placed = mix.placements.join(mix.documents, "key").sort("shard", "position")
+    placed = placed.select("shard", "position", "key.doc_id", "size", "source.name").toPandas()
 
     assert set(placed.name) == {"B", "a", None}
     assert [row.doc_id for row in mixed_documents(corpus, mix).collect()] == list(placed.doc_id)

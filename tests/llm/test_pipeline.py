@@ -50,8 +50,9 @@ def test_each_filter_removes_its_own_cases_and_nothing_else(finished):
 
 def test_stages_hand_on_the_columns_that_they_were_given(spark, finished):
     folder, out_dir, _ = finished
+    given = spark.read.parquet(f"{folder}/documents.parquet")
     for name, _ in corpus_pipeline.STAGES[:-1]:
-        assert spark.read.parquet(f"{out_dir}/{name}").schema == spark.read.parquet(f"{folder}/documents.parquet").schema
+        assert spark.read.parquet(f"{out_dir}/{name}").schema == given.schema
 
 
 def test_tokens_are_stored_in_the_order_of_the_mix(finished):

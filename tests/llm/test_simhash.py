@@ -75,8 +75,8 @@ def test_splitting_crowded_buckets_loses_no_pair(spark, max_distance, max_bucket
 
 def test_components_too_large_for_one_task_are_found_by_contraction(at_scale):
     nodes = random.Random(0).sample(range(-500, 500), 700)
-    path, star, couples = pairwise(nodes[:300]), [(nodes[300], n) for n in nodes[300:600]], zip(nodes[600:640], nodes[640:])
-    links = [*path, *star, *star, *couples]
+    star = [(nodes[300], node) for node in nodes[300:600]]
+    links = [*pairwise(nodes[:300]), *star, *star, *zip(nodes[600:640], nodes[640:])]
     labels = connected_components(frame(at_scale, "a long, b long", links).repartition(4), max_task_links=40)
     members = defaultdict(set)
     for node, component in with_component(frame(at_scale, "node long", zip(nodes)), labels, "node").collect():
