@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import or_zero, total
 from shelfcast.llm.documents import WORD, document_key, packed_once, text_or_empty
 from shelfcast.llm.splitting_tree import deal_to_shards
-from shelfcast.operators.relational import rank_all
+from shelfcast.operators.relational import rank_all, top_per_group
 from shelfcast.sources.storage import materialize
 
 MAX_EPOCHS = 3
@@ -26,6 +26,9 @@ BLOCKS_PER_SHARD = 128
 # Sources are hashed to this many urns, which bounds a node of the tree. Sharing an urn changes no quota.
 _URNS = 4096
 
+# This many documents are tried for the last few words of a target.
+_CLOSING_CANDIDATES = 256
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -73,9 +76,10 @@ def plan_mix(
     """Plan a mix of ``share`` times the words of ``documents``, split over their ``source`` by ``weights``.
 
     ``weights`` has ``source`` and ``weight``. A target stops at ``max_epochs`` times its source's words, and
-    the excess is shared out again by weight. Documents are taken whole: a copy belongs to the block that
-    holds its middle, and is in the mix if that middle lies before the target. So a source misses its
-    target by at most half a document. The plan depends on the rows and the seed alone.
+    the excess is shared out again by weight. Documents are taken whole, each in the block where it starts.
+    The one that would cross the target gives way to shorter ones behind it if these come closer, so a source
+    misses its target by a few words, and never by more than half a document. The plan depends on the rows and
+    the seed alone.
 
     Null is a source like any other. A source without a positive weight gives nothing, and one with several
     has the largest. Null, empty and blank texts have size 0 and are never taken. A text longer than a block
@@ -87,13 +91,14 @@ def plan_mix(
     sources = materialize(_with_quotas(_with_targets(_sources(sizes, weights), share, max_epochs), block_words))
     planned = sizes.join(sources, "source")
 
-    middle = F.col("epoch") * F.col("source_size") + F.col("offset") + F.col("size") / 2
-    copies = (
-        _with_offsets(planned.where("size > 0"), seed)
-        .withColumn("epoch", F.explode(F.lit(list(range(math.ceil(max_epochs))))))
-        .where(middle < F.col("target"))
-        .select("key", "epoch", "urn", (F.col("first_block") + F.floor(middle / block_words)).alias("ball"))
+    stream = materialize(_with_offsets(planned.where("size > 0"), seed))
+    start = F.col("epoch") * F.col("source_size") + F.col("offset")
+    within_target = (
+        stream.withColumn("epoch", F.explode(F.lit(list(range(math.ceil(max_epochs))))))
+        .where(start + F.col("size") <= F.col("target"))
+        .select("key", "epoch", "urn", (F.col("first_block") + F.floor(start / block_words)).alias("ball"))
     )
+    copies = within_target.unionByName(_closing_copies(stream))
     shards = deal_to_shards(sources.groupBy("urn").agg(F.sum("quota").alias("size")), blocks_per_shard, seed)
     shuffled = Window.partitionBy("shard").orderBy(F.xxhash64("key", "epoch", F.lit(seed)), "key", "epoch")
     position = (F.row_number().over(shuffled) - 1).alias("position")
@@ -155,5 +160,32 @@ def _with_offsets(planned: DataFrame, seed: int) -> DataFrame:
     piled = planned.withColumn("pile", pile)
     piles = piled.groupBy("source", "pile").agg(F.sum("size").alias("words"))
     starts = piles.select("source", "pile", _before("words", ["source"], "pile").alias("pile_start"))
-    in_pile = _before("size", ["source", "pile"], F.xxhash64("key", F.lit(seed)), "key")
-    return piled.join(starts, ["source", "pile"]).withColumn("offset", F.col("pile_start") + in_pile)
+    offset = F.col("pile_start") + _before("size", ["source", "pile"], F.xxhash64("key", F.lit(seed)), "key")
+    return piled.join(starts, ["source", "pile"]).select(*planned.columns, offset.alias("offset"))
+
+
+def _closing_copies(stream: DataFrame) -> DataFrame:
+    """What goes in each source's last block: the document that crosses the target, or the next ones that fit."""
+    gap, size = F.col("gap"), F.col("size")
+    to_target = F.col("target") % F.col("source_size") - F.col("offset")
+    crossing = stream.withColumn("gap", to_target).where((gap > 0) & (gap < size))
+    fitting = stream.where(to_target < 0).join(crossing.select("source", "gap"), "source").where(size <= gap)
+    nearest = top_per_group(fitting, "source", [F.col("offset")], _CLOSING_CANDIDATES, "turn")
+    queues = nearest.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("turn", "key", "size"))).alias("queue"))
+
+    def choice(lacking: Column, keys: Column) -> Column:
+        return F.struct(lacking.alias("lacking"), keys.alias("keys"))
+
+    def add_if_it_fits(chosen: Column, document: Column) -> Column:
+        added = choice(chosen["lacking"] - document["size"], F.array_append(chosen["keys"], document["key"]))
+        return F.when(document["size"] <= chosen["lacking"], added).otherwise(chosen)
+
+    none_yet = choice(gap, F.array_repeat("key", 0))
+    filled = F.aggregate(F.coalesce("queue", F.array()), none_yet, add_if_it_fits)
+    closest = F.when(filled["lacking"] <= size - gap, filled["keys"]).otherwise(F.array("key"))
+    return crossing.join(queues, "source", "left").select(
+        F.explode(closest).alias("key"),
+        F.floor(F.col("target") / F.col("source_size")).alias("epoch"),
+        "urn",
+        (F.col("first_block") + F.col("quota") - 1).alias("ball"),
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.llm import mixing, queries
 from shelfcast.llm.mixing import cycled_weights, mixed_documents, plan_mix
 from shelfcast.llm.splitting_tree import deal_to_shards, hypergeometric
+from shelfcast.sources.storage import materialize
 from tests.comparing import assert_rows
 from tests.llm.making import documents, odd_rows, stored_rows, with_clashing_columns, words
 from tests.making import frame
@@ -51,9 +52,11 @@ def skewed_rows():
     return [(n, "w " * rng.randint(1, 30), source) for n, source in enumerate(sources)] + [(-1, "", "🌿")]
 
 
-def test_the_sample_sources_meet_their_targets(spark, small_dir):
-    rows = stored_rows(small_dir, "documents", "doc_id", "text", "source")
-    assert_meets_targets(queries.source_mix(spark, small_dir), rows)
+def test_the_sample_sources_meet_their_targets_within_a_hundredth(spark, medium_dir):
+    report = materialize(queries.source_mix(spark, medium_dir))
+    assert_meets_targets(report, stored_rows(medium_dir, "documents", "doc_id", "text", "source"))
+    for _, target, taken in report.groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.01)
 
 
 def test_a_mix_reshares_what_capped_sources_lack_and_ignores_the_layout(spark, at_scale, skewed_rows):
@@ -61,7 +64,7 @@ def test_a_mix_reshares_what_capped_sources_lack_and_ignores_the_layout(spark, a
         corpus = documents(session, rows, ", source string")
         return plan_mix(corpus, cycled_weights(corpus, (5, 2, 1)), block_words=40, blocks_per_shard=70).report()
 
-    assert_meets_targets(mixed := report(spark, skewed_rows), skewed_rows)
+    assert_meets_targets(mixed := materialize(report(spark, skewed_rows)), skewed_rows)
     assert_rows(report(at_scale, skewed_rows[::-1]), mixed)
 
 
