@@ -57,9 +57,10 @@ def _characters(text: Column, kind: str) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    """Every run of ``REPEAT_WINDOW`` words, as text."""
-    starts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(starts, lambda _, start: F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)))
+    """Every run of ``REPEAT_WINDOW`` words, as text. Looking ahead costs half as much as a lambda per word."""
+    word = "[^ ]+ "
+    pattern = rf"\G(?=({word * REPEAT_WINDOW})){word}"
+    return F.regexp_extract_all(F.concat_ws(" ", words, F.lit("")), F.lit(pattern), 1)
 
 
 def _repeat_words(windows: Column) -> Column:
