@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import or_zero, total
 from shelfcast.llm.documents import WORD, document_key, packed_once, text_or_empty
 from shelfcast.llm.splitting_tree import deal_to_shards
-from shelfcast.operators.relational import rank_all, top_per_group
+from shelfcast.operators.relational import rank_all
 from shelfcast.sources.storage import materialize
 
 MAX_EPOCHS = 3
@@ -26,8 +26,8 @@ BLOCKS_PER_SHARD = 128
 # Sources are hashed to this many urns, which bounds a node of the tree. Sharing an urn changes no quota.
 _URNS = 4096
 
-# This many documents are tried for the last few words of a target.
-_CLOSING_CANDIDATES = 256
+# Documents for the last few words of a target are sought this many words behind the one that crosses it.
+_CLOSING_REACH = 30_000
 
 
 @dataclass(frozen=True)
@@ -169,9 +169,11 @@ def _closing_copies(stream: DataFrame) -> DataFrame:
     gap, size = F.col("gap"), F.col("size")
     to_target = F.col("target") % F.col("source_size") - F.col("offset")
     crossing = stream.withColumn("gap", to_target).where((gap > 0) & (gap < size))
-    fitting = stream.where(to_target < 0).join(crossing.select("source", "gap"), "source").where(size <= gap)
-    nearest = top_per_group(fitting, "source", [F.col("offset")], _CLOSING_CANDIDATES, "turn")
-    queues = nearest.groupBy("source").agg(F.sort_array(F.collect_list(F.struct("turn", "key", "size"))).alias("queue"))
+    gaps = crossing.select("source", "gap", (F.col("offset") + size).alias("behind"))
+    near = (F.col("offset") - F.col("behind")).between(0, _CLOSING_REACH)
+    queue = F.sort_array(F.collect_list(F.struct("offset", "key", "size"))).alias("queue")
+    # Stored, the gaps are seen to be few, so that a hot source need not be shuffled to meet its own.
+    queues = stream.join(materialize(gaps), "source").where(near & (size <= gap)).groupBy("source").agg(queue)
 
     def choice(lacking: Column, keys: Column) -> Column:
         return F.struct(lacking.alias("lacking"), keys.alias("keys"))
