@@ -24,6 +24,8 @@ _PREFERRED_SETTINGS = {
     # The large aggregations have nearly as many groups as rows, so a small first-level map only costs time.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     "spark.sql.files.openCostInBytes": "1m",
+    # Weekly tables have a few hundred folders, too few for a listing task each to pay.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Streaming state lives on the executors' disks instead of their heaps, and only its changes are checkpointed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
