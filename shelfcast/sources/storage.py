@@ -41,6 +41,12 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(file_system.globStatus(location) or ())
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob matches."""
+    file_system, location = _locate(spark, pattern)
+    return [entry.getPath().toString() for entry in file_system.globStatus(location) or ()]
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The URI that Spark takes ``path`` to mean, which means the same on every machine."""
     file_system, location = _locate(spark, path)

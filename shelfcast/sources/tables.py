@@ -14,6 +14,7 @@ from shelfcast.sources.storage import (
     count_matches,
     exists,
     join_path,
+    matching_paths,
     no_rows,
     read_marker,
     replace_table,
@@ -90,10 +91,9 @@ class PartitionedTable:
         writer.mode("append").partitionBy(PART).parquet(self.path)
 
     def _read_folders(self, folders: str, schema: StructType) -> DataFrame:
-        pattern = join_path(self.path, folders)
-        if not count_matches(self.spark, pattern):
+        if not (paths := matching_paths(self.spark, join_path(self.path, folders))):
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(pattern).select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
