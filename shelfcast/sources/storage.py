@@ -122,11 +122,18 @@ def new_workspace(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a table that outlives any executor, by default in the shared folder.
+    """Compute ``rows`` once into a table that outlives any executor.
 
-    A step that recurs passes its own ``path``, so that each run replaces the last one's table.
+    By default that is a new folder inside the shared one. Only the returned DataFrame knows it, so it is
+    removed when the application ends. A step that recurs passes its own ``path``, which stays, so that
+    each run replaces the last one's table.
     """
     spark = rows.sparkSession
-    path = new_workspace(spark) if path is None else path
-    replace_table(rows, path)
+    if path is None:
+        path = new_workspace(spark)
+        rows.write.parquet(path)
+        file_system, location = _locate(spark, path)
+        file_system.deleteOnExit(location)
+    else:
+        replace_table(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,4 +1,6 @@
 import csv
+import subprocess
+import sys
 from datetime import date, datetime
 from itertools import product
 from pathlib import Path
@@ -144,6 +146,20 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         storage.shared_folder(fake_session("yarn", None)[0])
 
 
+def test_only_the_working_tables_of_an_application_end_with_it(tmp_path):
+    (tmp_path / "of_another_run").mkdir()
+    application = f"""
+from shelfcast.session import build_session
+from shelfcast.sources.storage import materialize
+rows = build_session("local[1]", {{"spark.checkpoint.dir": "{tmp_path}"}}).range(3)
+assert len(materialize(materialize(rows), "{tmp_path}/named").inputFiles()) == 1
+"""
+    # Capturing the output also waits for the JVM, which inherits the pipes and ends after Python.
+    subprocess.run([sys.executable, "-c", application], cwd=Path(__file__).parents[1], check=True, capture_output=True)
+    assert not list(tmp_path.glob("shelfcast-*"))
+    assert (tmp_path / "named" / "_SUCCESS").exists() and (tmp_path / "of_another_run").exists()
+
+
 def test_partitions_are_named_after_the_calendar(spark):
     days = frame(spark, "day date", [(date(2026, 1, 1),), (date(2025, 6, 30),)])
     named = days.select(by_quarter("day"), by_week("day"), by_day("day"))
