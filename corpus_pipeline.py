@@ -7,7 +7,6 @@ names. Every stage reads texts of any length whole, and turns an empty table int
 
 import argparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,19 +49,10 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str, store: str |
     Rows keep the order in which they lie in their files, because sorting by id would undo the mix.
     """
     store = store or new_workspace(spark)
-    write_token_store(_in_stored_order(docs), store, END_ID)
+    write_token_store(docs, store, END_ID, in_file_order=True)
     return read_token_store(spark, store, with_ids=False)
 
 
-def _in_stored_order(docs: DataFrame) -> DataFrame:
-    """Spark reads a table's largest files first. Rows that come from no Parquet table keep the order they have."""
-    try:
-        place = docs.metadataColumn("_metadata")
-        return docs.select("doc_id", "text", place.alias("place")).orderBy("place.file_path", "place.row_index")
-    except AnalysisException:
-        return docs
-
-
 STAGES = [
     ("quality_rules", filter_quality),
     ("simhash_near_dedup", remove_near_duplicates),

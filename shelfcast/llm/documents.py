@@ -24,9 +24,9 @@ def has_word(text: Column) -> Column:
     return F.ltrim(text, F.lit(string.whitespace)) != ""
 
 
-def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and a ``text`` that is never null."""
-    return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+def ids_and_texts(documents: DataFrame, *more_columns: Column) -> DataFrame:
+    """Only ``doc_id``, a ``text`` that is never null, and ``more_columns``."""
+    return documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"), *more_columns)
 
 
 def document_key(*more_columns: str) -> Column:

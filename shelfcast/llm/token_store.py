@@ -22,7 +22,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.errors import ShelfcastError
@@ -33,6 +34,7 @@ from shelfcast.llm.workers import (
     Batches,
     create_file,
     cut_by_size,
+    cut_by_value,
     map_batches,
     new_file_name,
     open_file,
@@ -49,33 +51,45 @@ _DOCUMENT = np.dtype([("doc_id", "<i8"), ("n_tokens", "<u4"), ("has_id", "<u4")]
 _SEGMENTS_PER_TASK = 64
 
 
-def write_token_store(documents: DataFrame, path: str, end_id: int, tokenizer_file: str | None = None) -> None:
+def write_token_store(
+    documents: DataFrame, path: str, end_id: int, tokenizer_file: str | None = None, in_file_order: bool = False
+) -> None:
     """Encode every whole text, append ``end_id`` to it, and store the ids in the order of the rows.
 
-    Sort ``documents`` first to choose that order; writing itself shuffles nothing but the index. No
-    special tokens are added. A null or empty text becomes ``end_id`` alone. Null ids are kept, repeated
+    Sort ``documents`` first to choose that order; writing itself shuffles nothing but the index. A table
+    that was stored in order needs no sort, although Spark reads its largest files first: with
+    ``in_file_order``, the index lists the segments by the name of their source file and their place in it.
+    Rows that come from no file keep the order they have.
+
+    No special tokens are added. A null or empty text becomes ``end_id`` alone. Null ids are kept, repeated
     rows are each stored, further columns are ignored, and an empty table gives an empty store. A
     folder that already holds a store is refused.
     """
     spark = documents.sparkSession
-    if exists(spark, join_path(path, _INDEX, "_SUCCESS")):
+    if holds_token_store(spark, path):
         raise ShelfcastError(f"{path} already holds a token store")
     tokenizer = broadcast_tokenizer(spark, tokenizer_file)
     write = partial(_write_file, folder=full_uri(spark, path), tokenizer=tokenizer, end_id=end_id)
-    listing = "task long, file string, offset long, n_bytes long, n_tokens long"
-    segments = materialize(map_batches(ids_and_texts(documents), write, listing))
-    ranked = rank_all(segments, [F.col("task"), F.col("offset")], accumulate="n_tokens")
+    split = _source_split(documents) if in_file_order else F.lit("")
+    listing = "task long, file string, split string, offset long, n_bytes long, n_tokens long"
+    segments = materialize(map_batches(ids_and_texts(documents, split.alias("split")), write, listing))
+    ranked = rank_all(segments, [F.col("split"), F.col("task"), F.col("offset")], accumulate="n_tokens")
     start = (F.col("running_total") - F.col("n_tokens")).alias("start")
     ranked.select("file", "offset", "n_bytes", "n_tokens", start).write.parquet(join_path(path, _INDEX))
 
 
+def holds_token_store(spark: SparkSession, path: str) -> bool:
+    """Whether a store has been written to this folder to its end."""
+    return exists(spark, join_path(path, _INDEX, "_SUCCESS"))
+
+
 def read_token_store(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """Decode a store into ``doc_id``, ``start``, ``n_tokens``, ``ids_crc32`` and, if wanted, ``ids``.
 
     ``start`` counts the ids of all earlier documents. ``ids_crc32`` is the CRC-32 of the decoded ids
     as little-endian 32-bit integers. A damaged segment fails the read.
     """
-    if not exists(spark, join_path(path, _INDEX, "_SUCCESS")):
+    if not holds_token_store(spark, path):
         raise ShelfcastError(f"{path} holds no finished token store")
     index = spark.read.parquet(join_path(path, _INDEX, "*.parquet")).select("file", "offset", "n_bytes", "start")
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<long>" if with_ids else "")
@@ -83,27 +97,36 @@ def read_token_store(spark: SparkSession, path: str, with_ids: bool = True) -> D
     return map_batches(spread(index, index.count(), _SEGMENTS_PER_TASK, "start"), read, schema)
 
 
+def _source_split(documents: DataFrame) -> Column:
+    """Names the part of a file that a row is read from, such that the names sort in stored order."""
+    try:
+        place = documents.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit("")
+    return F.concat_ws(" ", place["file_path"], F.lpad(place["file_block_start"].cast("string"), 19, "0"))
+
+
 def _write_file(batches: Batches, folder: str, tokenizer: Broadcast, end_id: int) -> Batches:
     segments = _segments(batches, tokenizer, end_id)
     if (first := next(segments, None)) is None:
         return
     place, listed = {"task": TaskContext.get().partitionId(), "file": new_file_name(".s8b")}, []
     with create_file(join_path(folder, place["file"])) as file:
-        for segment, n_tokens in chain([first], segments):
-            listed.append(place | {"offset": file.tell(), "n_bytes": len(segment), "n_tokens": n_tokens})
+        for split, segment, n_tokens in chain([first], segments):
+            listed.append(place | {"split": split, "offset": file.tell(), "n_bytes": len(segment), "n_tokens": n_tokens})
             file.write(segment)
     yield pa.RecordBatch.from_pylist(listed)
 
 
-def _segments(batches: Batches, tokenizer: Broadcast, end_id: int) -> Iterator[tuple[bytes, int]]:
-    for batch in cut_by_size(batches, "text", BATCH_BYTES):
+def _segments(batches: Batches, tokenizer: Broadcast, end_id: int) -> Iterator[tuple[str, bytes, int]]:
+    for batch in cut_by_size(cut_by_value(batches, "split"), "text", BATCH_BYTES):
         ids, n_tokens = _token_ids(worker_encoder(tokenizer.value), batch["text"], end_id)
         table = np.empty(len(batch), _DOCUMENT)
         table["doc_id"] = batch["doc_id"].fill_null(0).to_numpy()
         table["has_id"] = batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
         table["n_tokens"] = n_tokens
         body = table.tobytes() + simple8b.encode(ids)
-        yield _HEADER.pack(_MAGIC, len(table), zlib.crc32(body)) + body, len(ids)
+        yield batch["split"][0].as_py(), _HEADER.pack(_MAGIC, len(table), zlib.crc32(body)) + body, len(ids)
 
 
 def _token_ids(encoder: PieceEncoder, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -69,6 +69,13 @@ def cut_by_size(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int)
             yield batch.slice(first, end - first)
 
 
+def cut_by_value(batches: Iterable[pa.RecordBatch], column: str) -> Batches:
+    """The same rows in non-empty batches, within each of which a column has one value."""
+    for batch in batches:
+        for first, end in pairwise([0, *pc.run_end_encode(batch[column]).run_ends.to_pylist()]):
+            yield batch.slice(first, end - first)
+
+
 def strings(column: pa.Array) -> list:
     """A string or binary column as a list, several times faster than ``to_pylist``."""
     return column.to_numpy(zero_copy_only=False).tolist()

@@ -4,10 +4,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from shelfcast.errors import ShelfcastError
@@ -18,6 +20,7 @@ from shelfcast.llm.token_counts import count_tokens
 from shelfcast.llm.token_store import read_token_store, write_token_store
 from tests.comparing import assert_rows
 from tests.llm.making import documents, odd_rows, prose, stored_rows, tokenizer_file, with_clashing_columns
+from tests.making import arrow_table
 
 # Made-up fragments whose neighbourhoods the split pattern treats specially.
 FRAGMENTS = [*"aZ7é漢🌿'.|<>_ \t\n\r\x0b\x1c\x85\xa0 　​́\0", "'s", "'ll", "  ", "<|endoftext|>"]
@@ -120,6 +123,29 @@ def test_odd_rows_come_back_from_a_store_in_their_order(at_scale, tmp_path, libr
     assert [row.ids[:-1] for row in stored] == [library_ids(text) for _, text in given_rows]
 
 
+@pytest.mark.parametrize("split_bytes", ["3k", "1m"], ids=["files in many tasks", "many files in a task"])
+def test_a_stored_table_keeps_its_order_however_it_is_read(spark, tmp_path, library_ids, split_bytes):
+    files = [[(-n, prose((size, n), 40)) for n in range(size)] for size in (3, 60, 0, 20)]
+    for number, own in enumerate(files):
+        table = arrow_table(StructType.fromDDL("doc_id long, text string"), own)
+        clashing = table.append_column("split", table["doc_id"]).append_column("_metadata", table["doc_id"])
+        pq.write_table(clashing, tmp_path / f"part-{number}.parquet", row_group_size=5)
+    session = spark.newSession()
+    for setting, value in {"maxPartitionBytes": split_bytes, "openCostInBytes": "0", "minPartitionNum": "1"}.items():
+        session.conf.set(f"spark.sql.files.{setting}", value)
+    rows, in_order, store = session.read.parquet(str(tmp_path)), sum(files, []), str(tmp_path / "store")
+    assert rows.select("doc_id", "text").collect() != in_order
+
+    write_token_store(rows, store, end_id=2, in_file_order=True)
+    assert_rows(read_token_store(session, store, with_ids=False), described(in_order, library_ids))
+
+
+def test_rows_from_no_file_keep_their_own_order(spark, tmp_path, library_ids):
+    rows = spark.range(9, numPartitions=3).selectExpr("-id AS doc_id", "repeat('word ', id) AS text")
+    write_token_store(rows, str(tmp_path), end_id=2, in_file_order=True)
+    assert_rows(read_token_store(spark, str(tmp_path), with_ids=False), described(rows.collect(), library_ids))
+
+
 def test_a_store_is_neither_overwritten_nor_read_when_damaged(spark, tmp_path):
     rows = documents(spark, [(1, prose(1, 50))])
     write_token_store(rows, str(tmp_path), end_id=2)
