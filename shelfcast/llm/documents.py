@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Every field is nullable, as in a key read back from Parquet. Between unequal types a join casts one side,
+# and then shuffles it again although it is already partitioned by the key.
+_KEY_TYPE = "struct<no_id: boolean, doc_id: long, content: long>"
+
 
 def text_or_empty(column: str = "text") -> Column:
     """A text column in which null is the empty text."""
@@ -35,8 +39,7 @@ def document_key(*more_columns: str) -> Column:
     Keys sort by ``doc_id`` with null last, and then by a hash of the text and of ``more_columns``.
     """
     doc_id = F.col("doc_id").cast("long")
-    content = F.xxhash64(text_or_empty(), *more_columns)
-    return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), content.alias("content"))
+    return F.struct(doc_id.isNull(), doc_id, F.xxhash64(text_or_empty(), *more_columns)).cast(_KEY_TYPE)
 
 
 def packed(documents: DataFrame, key: Column) -> DataFrame:
