@@ -23,6 +23,11 @@ def words_of(text: Column, pattern: str = WORD) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def split_words(text: Column) -> Column:
+    """The same as ``words_of`` with its usual pattern, but faster: splitting at one character needs no matcher."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def has_word(text: Column) -> Column:
     """Whether a text holds a word. Unlike a regular expression, this need not decode the text."""
     return F.ltrim(text, F.lit(string.whitespace)) != ""

@@ -1,9 +1,12 @@
 """Statistics of a text that tell prose from junk, as Spark expressions."""
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.documents import WORD, computed_once, let, words_of
+from shelfcast.llm.documents import computed_once, has_word, let, split_words, words_of
 
 REPEAT_WINDOW = 5
 
@@ -31,20 +34,28 @@ def with_text_stats(rows: DataFrame, text: Column) -> DataFrame:
     - ``n_dup_lines``: lines that hold a word and equal an earlier line.
     - ``n_repeat_words``: words in a run of five that occurs more than once, its first occurrence included.
     """
-    words, lines, letters = F.col("_words"), F.col("_lines"), F.col("_letters")
-    worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    split = rows.select("*", computed_once(_words=words_of(text), _lines=worded_lines))
-    split = split.select("*", computed_once(_letters=F.concat_ws("", words), _windows=_windows(words)))
+    words, lines, hashes, runs, unusual = map(F.col, ("_words", "_lines", "_hashes", "_runs", "_unusual"))
+    letters = F.concat_ws("", words)
+    # Spark interprets all of a generator that holds a lambda, so what needs none has its own, and is compiled.
+    compiled = computed_once(
+        _unusual=_only(letters, r"\P{Ll}"), _word_chars=F.length(letters), _n_distinct=F.size(F.array_distinct(words))
+    )
+    split = (
+        rows.select("*", computed_once(_words=split_words(text)))
+        .select("*", compiled)
+        .select("*", computed_once(_hashes=_run_hashes(words), _lines=F.filter(F.split(text, "\n"), has_word)))
+        .withColumn("_runs", _sorted_runs(hashes))
+    )
     counts = {
         "n_words": F.size(words),
-        "n_distinct_words": F.size(F.array_distinct(words)),
-        "word_chars": F.length(letters),
-        "n_symbols": _characters(letters, "[#*$%&|<>]"),
-        "n_capitals": _characters(letters, r"\p{Lu}"),
-        "n_non_letters": _characters(letters, r"\P{L}"),
+        "n_distinct_words": F.col("_n_distinct"),
+        "word_chars": F.col("_word_chars"),
+        "n_symbols": F.length(_only(unusual, "[#*$%&|<>]")),
+        "n_capitals": F.length(_only(unusual, r"\p{Lu}")),
+        "n_non_letters": F.length(_only(unusual, r"\P{L}")),
         "n_lines": F.size(lines),
-        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeat_words(F.col("_windows")),
+        "n_dup_lines": _n_repeats(lines),
+        "n_repeat_words": _repeat_words(words, runs),
     }
     counted = split.select(*rows.columns, computed_once(**{name: n.cast("long") for name, n in counts.items()}))
     return counted.withColumns(
@@ -52,31 +63,54 @@ def with_text_stats(rows: DataFrame, text: Column) -> DataFrame:
     )
 
 
-def _characters(text: Column, kind: str) -> Column:
-    return F.length(F.concat_ws("", words_of(text, f"{kind}+")))
+def _only(text: Column, kind: str) -> Column:
+    return F.concat_ws("", words_of(text, f"{kind}+"))
+
+
+def _n_repeats(items: Column) -> Column:
+    return F.size(items) - F.size(F.array_distinct(items))
+
+
+def _run_hashes(words: Column) -> Column:
+    """A 32-bit hash of every run of ``REPEAT_WINDOW`` words, made of one hash per word."""
+
+    def of_runs(hashes: Column) -> Column:
+        def of_run(first: Column, start: Column) -> Column:
+            rest = (F.shiftleft(F.get(hashes, start + step), step) for step in range(1, REPEAT_WINDOW))
+            return reduce(lambda mixed, more: mixed.bitwiseXOR(more), rest, first)
+
+        return F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0))), of_run)
+
+    return let(F.transform(words, lambda word: F.hash(word)), of_runs)
+
+
+def _sorted_runs(hashes: Column) -> Column:
+    """Each run as one number, its hash above its start. A text whose hashes all differ is spared this, and has none."""
+    numbered = F.transform(hashes, lambda value, start: F.shiftleft(value.cast("long"), 32).bitwiseOR(start))
+    return F.when(_n_repeats(hashes) > 0, F.sort_array(numbered)).otherwise(F.array())
+
 
+def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array that share their ``key`` with a neighbour."""
 
-def _windows(words: Column) -> Column:
-    """Every run of ``REPEAT_WINDOW`` words, as text. Looking ahead costs half as much as a lambda per word."""
-    word = "[^ ]+ "
-    pattern = rf"\G(?=({word * REPEAT_WINDOW})){word}"
-    return F.regexp_extract_all(F.concat_ws(" ", words, F.lit("")), F.lit(pattern), 1)
+    def has_twin(item: Column, at: Column) -> Column:
+        return (key(item) == key(F.get(ordered, at - 1))) | (key(item) == key(F.get(ordered, at + 1)))
 
+    return F.filter(ordered, has_twin)
 
-def _repeat_words(windows: Column) -> Column:
-    """Sorting puts equal windows side by side. Texts without any are spared the sort."""
-    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("text"), start.alias("start")))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return window["text"].isin(F.get(ordered, at - 1)["text"], F.get(ordered, at + 1)["text"])
+def _repeat_words(words: Column, runs: Column) -> Column:
+    """Only runs whose hashes collide are spelt out and compared, so the count is exact at little cost."""
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def spelt(run: Column) -> Column:
+        start = run.bitwiseAND(0xFFFFFFFF).cast("int")
+        text = F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def cover(covered: Column, start: Column) -> Column:
         end = start + REPEAT_WINDOW
         return F.struct((covered["words"] + end - F.greatest(start, covered["end"])).alias("words"), end.alias("end"))
 
-    starts = let(F.sort_array(numbered), repeated_starts)
-    covered = F.aggregate(starts, F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")), cover)["words"]
-    return F.when(F.size(F.array_distinct(windows)) < F.size(windows), covered).otherwise(0)
+    suspects = F.sort_array(F.transform(_with_twin(runs, lambda run: F.shiftright(run, 32)), spelt))
+    starts = F.sort_array(let(suspects, lambda ordered: _with_twin(ordered, lambda run: run["text"]))["start"])
+    return F.aggregate(starts, F.struct(F.lit(0).alias("words"), F.lit(0).alias("end")), cover)["words"]

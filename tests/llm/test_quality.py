@@ -1,14 +1,15 @@
 import random
+import unicodedata
 from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from shelfcast.llm import queries
+from shelfcast.llm import queries, text_stats
 from shelfcast.llm.decision_list import Condition, DecisionList, learn_decision_list
 from shelfcast.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
 from tests.comparing import assert_rows
-from tests.llm.making import documents, odd_rows, prose, stored_rows, with_clashing_columns, words
+from tests.llm.making import ODD_TEXTS, documents, odd_rows, prose, stored_rows, with_clashing_columns, words
 from tests.making import frame
 
 
@@ -36,6 +37,27 @@ def test_statistics_of_odd_and_repetitive_texts_equal_a_plain_count(spark):
     assert_rows(judged, [(*base, not base[-1], None) for base in (base_statistics(*row) for row in rows)])
 
 
+def test_repeats_are_counted_exactly_even_if_all_hashes_collide(spark, monkeypatch):
+    run_hashes = text_stats._run_hashes
+    monkeypatch.setattr(text_stats, "_run_hashes", lambda own: F.transform(run_hashes(own), lambda _: F.lit(-1)))
+    rows = list(enumerate([*ODD_TEXTS, prose(1, 200), f"{prose(2, 7)} {prose(3, 40)} {prose(2, 7)}", "a b c d a b c d"]))
+    judged = judge_quality(documents(spark, rows), DecisionList()).drop("kept", "rejected_by")
+    assert_rows(judged, [base_statistics(*row) for row in rows])
+
+
+def test_shares_of_capitals_non_letters_and_distinct_words_equal_a_plain_count(spark):
+    def shares(doc_id, text):
+        own = words(text)
+        kinds = [unicodedata.category(character) for character in "".join(own)]
+        capitals, non_letters = kinds.count("Lu"), sum(kind[0] != "L" for kind in kinds)
+        return doc_id, capitals / max(len(kinds), 1), non_letters / max(len(kinds), 1), len(set(own)) / max(len(own), 1)
+
+    rows = list(enumerate(ODD_TEXTS[1:]))
+    stats = text_stats.with_text_stats(documents(spark, rows), F.col("text"))
+    found = stats.select("doc_id", "capital_share", "non_letter_share", "distinct_word_share")
+    assert_rows(found, [shares(*row) for row in rows])
+
+
 def test_the_query_reports_the_statistics_of_every_sample_document(spark, small_dir):
     judged = queries.quality_rules(spark, small_dir).drop("kept", "rejected_by")
     assert_rows(judged, [base_statistics(*row) for row in stored_rows(small_dir, "documents", "doc_id", "text")])
@@ -81,4 +103,7 @@ def test_filtering_keeps_all_columns_and_works_out_each_statistic_once(spark):
     kept = drop_low_quality(corpus, DecisionList(((Condition("n_words", True, 100),),)))
     assert kept.columns == corpus.columns
     assert_rows(kept.select("doc_id", "kept"), [(doc_id, "extra") for doc_id in (50, 50, 51, 51, None)])
-    assert kept._jdf.queryExecution().optimizedPlan().toString().count("sort_array(transform(") == 1
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    sorts = ["sort_array(transform(_hashes", "sort_array(transform(filter"]
+    steps = ["regexp_replace(", "hash(lambda", *sorts, "aggregate("]
+    assert {step: plan.count(step) for step in steps} == dict.fromkeys(steps, 1)
