@@ -40,7 +40,8 @@ def test_statistics_of_odd_and_repetitive_texts_equal_a_plain_count(spark):
 def test_repeats_are_counted_exactly_even_if_all_hashes_collide(spark, monkeypatch):
     run_hashes = text_stats._run_hashes
     monkeypatch.setattr(text_stats, "_run_hashes", lambda own: F.transform(run_hashes(own), lambda _: F.lit(-1)))
-    rows = list(enumerate([*ODD_TEXTS, prose(1, 200), f"{prose(2, 7)} {prose(3, 40)} {prose(2, 7)}", "a b c d a b c d"]))
+    echoing = f"{prose(2, 7)} {prose(3, 40)} {prose(2, 7)}"
+    rows = list(enumerate([*ODD_TEXTS, prose(1, 200), echoing, "a b c d a b c d"]))
     judged = judge_quality(documents(spark, rows), DecisionList()).drop("kept", "rejected_by")
     assert_rows(judged, [base_statistics(*row) for row in rows])
 
