@@ -112,7 +112,7 @@ def clean_and_roll_up(
     def summarise(rows: DataFrame) -> DataFrame:
         return rollup(as_demand_lines(positive_sales(drop_incomplete(rows)).distinct()))
 
-    return summarise_groups(with_week(sale_fields(sales, *per)), SKU_WEEK, summarise)
+    return summarise_groups(with_week(sale_fields(sales, *per)), SKU_WEEK, summarise, in_ranges=True)
 
 
 def merge_weekly(rollups: Sequence[DataFrame]) -> DataFrame:

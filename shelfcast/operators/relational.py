@@ -1,6 +1,6 @@
 """General building blocks for tables too large, or too skewed, for the obvious Spark call."""
 
-from collections import Counter
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -22,7 +22,10 @@ _SIEVE_BITS_PER_KEY = 4
 _MAX_TASK_IMBALANCE = 2
 # A task that runs a chain of aggregations holds several hash tables at once, so large ones are split.
 _SPLIT_TASKS_ABOVE_ROWS = 250_000
-_SPLIT_FACTOR = 8
+# Up to this many tasks, Spark streams a shuffle to disk. For more it sorts each sender's rows, which spills on
+# large input splits, so tasks may first grow to the size below.
+_MAX_STREAMED_TASKS = 200
+_MAX_TASK_ROWS = 1_000_000
 
 
 def stack(tables: Sequence[DataFrame]) -> DataFrame:
@@ -41,34 +44,51 @@ def with_empty_groups(rows: DataFrame, key: str, values: Sequence[str | int]) ->
     return rows.unionByName(groups, allowMissingColumns=True)
 
 
-def summarise_groups(rows: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def summarise_groups(
+    rows: DataFrame, keys: Sequence[str], summarise: Callable[[DataFrame], DataFrame], in_ranges: bool = False
+) -> DataFrame:
     """Run ``summarise``, a chain of aggregations that all group by ``keys``, with as few shuffles as is safe.
 
     Partitioned by ``keys``, the whole chain needs one shuffle. But that shuffle combines nothing and
     cannot split a group. So a first pass counts what each task would receive, and the groups of
     overloaded tasks take the ordinary route instead: combined, and shuffled anew, at every step.
+
+    ``in_ranges`` gives each task few values of the first key, at the price of a pass that finds the cuts. Rows
+    that were neighbours then compress together, and the result can be stored by that key without another shuffle.
     """
-    tasks, overloaded = _plan_tasks(rows, keys)
+    tasks, loads = _plan_tasks(rows, keys)
+    all_rows, small_task = sum(loads.values()), _SPLIT_TASKS_ABOVE_ROWS // 10
+    most_rows = max(small_task, _MAX_TASK_IMBALANCE * all_rows / tasks)
+    overloaded = [task for task, load in loads.items() if load > most_rows]
+
+    def in_one_shuffle(part: DataFrame) -> DataFrame:
+        if in_ranges:
+            return summarise(part.repartitionByRange(min(tasks, all_rows // small_task + 1), *keys))
+        return summarise(part.repartition(tasks, *keys))
+
     if not overloaded:
-        return summarise(rows.repartition(tasks, *keys))
+        return in_one_shuffle(rows)
     diverted = _task_of(keys, tasks).isin(overloaded)
-    return summarise(rows.where(~diverted).repartition(tasks, *keys)).unionByName(summarise(rows.where(diverted)))
+    large = summarise(rows.where(diverted))
+    return in_one_shuffle(rows.where(~diverted)).unionByName(large.hint("rebalance", keys[0]) if in_ranges else large)
 
 
 def _task_of(keys: Sequence[str], tasks: int) -> Column:
     return F.pmod(F.hash(*keys), F.lit(tasks))
 
 
-def _plan_tasks(rows: DataFrame, keys: Sequence[str]) -> tuple[int, list[int]]:
-    """How many tasks to partition ``rows`` over by ``keys``, and which of those would be overloaded."""
+def _plan_tasks(rows: DataFrame, keys: Sequence[str]) -> tuple[int, dict[int, int]]:
+    """How many tasks to partition ``rows`` over by ``keys``, and how many rows each of them would receive."""
+
+    def loads_of(tasks: int) -> dict[int, int]:
+        return dict(rows.groupBy(_task_of(keys, tasks)).count().collect())
+
     usual = shuffle_partitions(rows.sparkSession)
-    counts = rows.groupBy(_task_of(keys, usual * _SPLIT_FACTOR)).count().collect()
-    all_rows = sum(count for _, count in counts)
-    tasks = usual * _SPLIT_FACTOR if all_rows > usual * _SPLIT_TASKS_ABOVE_ROWS else usual
-    loads = Counter()
-    for split_task, count in counts:
-        loads[split_task % tasks] += count
-    return tasks, [task for task, load in loads.items() if load > _MAX_TASK_IMBALANCE * all_rows / tasks]
+    loads = loads_of(usual)
+    all_rows = sum(loads.values())
+    streamed = min(all_rows / _SPLIT_TASKS_ABOVE_ROWS, _MAX_STREAMED_TASKS)
+    tasks = math.ceil(max(usual, streamed, all_rows / _MAX_TASK_ROWS))
+    return tasks, loads if tasks == usual else loads_of(tasks)
 
 
 def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
