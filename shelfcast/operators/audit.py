@@ -1,5 +1,6 @@
 """An account of every raw sales row: what cleaning keeps, what it drops and why."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from shelfcast.functions.numeric import total
 from shelfcast.functions.text import named
 from shelfcast.operators.cleaning import coerce_numeric, rejection_reason, with_week
+from shelfcast.operators.relational import MAX_BROADCAST_KEYS, sift, summarise_groups
 from shelfcast.schemas import SALE_FIELDS, SALE_NUMBERS
 from shelfcast.sources.storage import materialize
 
 KEPT = "kept"
 REPEAT = "repeat"
 
+_MARK = ("_hour", "_fingerprint")
+
 
 class CleaningAudit(NamedTuple):
     """The account per week and outcome, and each dropped row with all its columns and its ``outcome``."""
@@ -33,32 +37,49 @@ def _sums(*names: str) -> list[Column]:
 def audit_cleaning(sales: DataFrame) -> CleaningAudit:
     """Give every raw row one outcome.
 
-    One aggregation yields the totals, and the fingerprints of the few sales that are repeated or
-    unusable. Only the rows with those fingerprints are then looked at one by one.
+    Nearly all sales are usable and come once. Shuffling their short marks proves that, and they are totalled
+    where they lie. Only the rest are compared whole and looked at one by one.
     """
-    sales = coerce_numeric(sales, SALE_NUMBERS)
-    tally = materialize(_tally(sales))
-    suspects = sales.withColumn("_fingerprint", _fingerprint()).join(tally, "_fingerprint", "left_semi")
-    weekly = tally.groupBy("week_start", "outcome").agg(*_sums("row_count", "promo_rows", "quantity", "total_value"))
-    return CleaningAudit(weekly, _dropped(suspects).drop("_fingerprint"))
+    marked = coerce_numeric(sales, SALE_NUMBERS).withColumns(_mark())
+    sifted = partial(sift, marked, materialize(_doubtful_marks(marked)), _MARK, MAX_BROADCAST_KEYS)
+    doubtful = materialize(sifted().drop(*_MARK))
+    single = sifted(invert=True).select(*SALE_FIELDS, F.lit(1).alias("count"))
+    counted = summarise_groups(doubtful, ["date"], lambda rows: rows.groupBy(*SALE_FIELDS).count())
+    dropped = _dropped(doubtful.withColumn("_fingerprint", _fingerprint())).drop("_fingerprint")
+    return CleaningAudit(materialize(_tally(counted.unionByName(single))), dropped)
 
 
 def _fingerprint() -> Column:
-    return F.xxhash64(*SALE_FIELDS)
+    return F.hash(*SALE_FIELDS)
+
+
+def _mark() -> dict[str, Column]:
+    """Copies of a sale have the same mark, and different sales rarely do."""
+    return {"_hour": F.hash(F.to_date("date"), F.hour("date")), "_fingerprint": _fingerprint()}
+
+
+def _doubtful_marks(marked: DataFrame) -> DataFrame:
+    """The marks that come twice or belong to an unusable row."""
+
+    def doubtful(marks: DataFrame) -> DataFrame:
+        in_doubt = (F.count("*") > 1) | F.bool_or("unusable")
+        return marks.groupBy(*_MARK).agg(in_doubt.alias("in_doubt")).where("in_doubt").select(*_MARK)
+
+    marks = marked.select(*_MARK, F.isnotnull(rejection_reason()).alias("unusable"))
+    return summarise_groups(marks, ["_hour"], doubtful)
 
 
-def _tally(sales: DataFrame) -> DataFrame:
-    """Totals per week, outcome and fingerprint. Sales that are usable and come once share a null fingerprint."""
+def _tally(counted_sales: DataFrame) -> DataFrame:
+    """Totals per week and outcome, from distinct sales with the ``count`` of their copies."""
     copies, rows = F.col("count"), F.col("rows")
     first_copy = F.struct(F.coalesce("reason", F.lit(KEPT)).alias("outcome"), F.lit(1).alias("rows"))
     other_copies = F.struct(F.lit(REPEAT).alias("outcome"), (copies - 1).alias("rows"))
     return (
-        with_week(sales.groupBy(*SALE_FIELDS).count())
+        with_week(counted_sales)
         .withColumn("reason", rejection_reason())
-        .withColumn("_fingerprint", F.when((copies > 1) | F.isnotnull("reason"), _fingerprint()))
         .select("*", F.inline(F.array(first_copy, other_copies)))
         .where(rows > 0)
-        .groupBy("week_start", "outcome", "_fingerprint")
+        .groupBy("week_start", "outcome")
         .agg(
             F.sum(rows).alias("row_count"),
             total(rows, where=F.isnotnull("promo_id")).alias("promo_rows"),

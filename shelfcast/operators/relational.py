@@ -100,12 +100,14 @@ def look_up(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -
     return rows.join(summary.hint("rebalance"), key, how)
 
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = SIEVE_WORDS) -> DataFrame:
+def sift(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = SIEVE_WORDS, invert: bool = False
+) -> DataFrame:
     """Drop, without a shuffle, rows whose key is certainly not in ``wanted``. Null keys match.
 
     The sieve is a Bloom filter held as a table of at most ``words`` rows. It keeps or drops each key
     as a whole. Unwanted keys slip through more often the fuller it is: about one in thirty at eight
-    keys per word. So it only saves work for an exact step that follows.
+    keys per word. So it only saves work for an exact step that follows. ``invert`` gives the dropped rows instead.
     """
     digest = F.xxhash64(*keys)
     word = F.pmod(F.shiftright(digest, 6 * _SIEVE_BITS_PER_KEY), F.lit(words))
@@ -115,7 +117,7 @@ def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = S
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), place))
     sieve = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseOR(bits) == F.col("_bits"))
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
+    return rows.join(F.broadcast(sieve), passes, "left_anti" if invert else "left_semi")
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys: int = MAX_BROADCAST_KEYS) -> DataFrame:
