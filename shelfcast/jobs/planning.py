@@ -27,7 +27,7 @@ from shelfcast.operators.panel import dense_panel
 from shelfcast.operators.quality import quality_report
 from shelfcast.operators.risk import score_inventory_risk
 from shelfcast.operators.risk_reports import action_summary, impact_summary
-from shelfcast.session import cached, run_together
+from shelfcast.session import cached, run_together, small_scan_tasks
 from shelfcast.sources.inputs import PLANNING_INPUTS, read_dimensions, read_input, read_projected, require_inputs
 from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.storage import materialize
@@ -55,7 +55,7 @@ def run_ingest(input_dir: str, out: ResultFolder, date_format: str | None = None
         lambda: out.quarantine("broken_sales_lines", sales.broken_lines()),
         lambda: out.quarantine("sku_master", rejected_skus(dimensions["sku_master"])),
     ]
-    with INGEST.attempt(out):
+    with INGEST.attempt(out), small_scan_tasks(spark):
         run_together(spark, writes)
 
 

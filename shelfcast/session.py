@@ -79,6 +79,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, read files in splits whose rows a task can sort without spilling.
+
+    Sales take over ten times as much room in memory as in Parquet.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "16m")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def dropping_spent_shuffles(spark: SparkSession) -> Iterator[None]:
     """For the length of a block, let Spark free each action's shuffle files as soon as it ends.

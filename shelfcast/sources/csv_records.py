@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfcast import schemas
 from shelfcast.errors import BrokenInputError
 from shelfcast.functions.text import closes_csv_record, is_csv_record, opens_csv_record, split_csv_record
-from shelfcast.sources.storage import materialize, no_rows
+from shelfcast.sources.storage import COMPACT_PARQUET, materialize, no_rows
 
 # A quote that stays open for more lines than this is a stray one, which bounds what a task must join.
 MAX_RECORD_LINES = 10_000
@@ -57,7 +57,7 @@ class CsvTable:
 
         That line's text is needed after all, so the caller reads again with every line treated as loose.
         """
-        staged = materialize(self._parse_lines(convert, all_loose))
+        staged = materialize(self._parse_lines(convert, all_loose), **COMPACT_PARQUET)
         rows = staged.where(F.isnotnull("row")).select("row.*")
         splits = staged.groupBy("file", "split").agg(
             F.min("serial").alias("first_serial"),

@@ -13,6 +13,9 @@ from shelfcast.errors import ShelfcastError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writer options for Parquet tables with a row per sale, which take most of a job's disk.
+COMPACT_PARQUET = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.writer.version": "v2"}
+
 # What a write leaves in a table's folder: data files, partition folders, checksums and staging areas.
 _SPARK_OUTPUT = re.compile(r"part-|\w+=|\..+\.crc$|_temporary$|\.spark-staging-")
 
@@ -121,8 +124,8 @@ def new_workspace(spark: SparkSession) -> str:
     return join_path(shared_folder(spark), f"shelfcast-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into a table that outlives any executor.
+def materialize(rows: DataFrame, path: str | None = None, **options) -> DataFrame:
+    """Compute ``rows`` once into a table that outlives any executor, with any of Spark's writer options.
 
     By default that is a new folder inside the shared one. Only the returned DataFrame knows it, so it is
     removed when the application ends. A step that recurs passes its own ``path``, which stays, so that
@@ -131,9 +134,9 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     spark = rows.sparkSession
     if path is None:
         path = new_workspace(spark)
-        rows.write.parquet(path)
+        rows.write.options(**options).parquet(path)
         file_system, location = _locate(spark, path)
         file_system.deleteOnExit(location)
     else:
-        replace_table(rows, path)
+        replace_table(rows, path, **options)
     return spark.read.schema(rows.schema).parquet(path)
