@@ -124,11 +124,15 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], max_keys:
     """Drop rows whose key is certainly not in ``wanted``. Null keys match.
 
     Keys are compared by their 64-bit hashes, so this only saves work for an exact step that follows. Up to
-    ``max_keys`` distinct hashes are broadcast. More are joined by a shuffle that can split a hot key.
+    about ``max_keys`` distinct hashes are broadcast. More are joined by a shuffle that can split a hot key. If
+    ``max_keys`` leaves room for a sieve, one of that many words first keeps most other rows out of that shuffle.
     """
     fingerprint = F.xxhash64(*keys)
     fingerprints = wanted.select(fingerprint.alias("_wanted")).distinct()
-    hint = "broadcast" if fingerprints.count() <= max_keys else "rebalance"
+    few = wanted.agg(F.approx_count_distinct(fingerprint)).first()[0] <= max_keys
+    if not few and max_keys >= SIEVE_WORDS:
+        rows = sift(rows, wanted, keys, max_keys)
+    hint = "broadcast" if few else "rebalance"
     return rows.join(fingerprints.hint(hint), fingerprint == F.col("_wanted"), "left_semi")
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfcast.operators import relational
 from shelfcast.operators.audit import audit_cleaning
 from shelfcast.schemas import SALE_FIELDS
 from shelfcast.sources.storage import materialize
@@ -54,3 +55,9 @@ def test_an_audit_shuffles_only_doubtful_sales_whole(sales, shuffled_by):
         assert len(account.dropped.collect()) == LINES // 100
 
     assert shuffled_by(audit) < 0.6
+
+
+def test_too_many_keys_to_broadcast_do_not_shuffle_the_whole_history(sales, shuffled_by, monkeypatch):
+    monkeypatch.setattr(relational, "SIEVE_WORDS", 64)
+    resent = sales.where("sku_id = '7'")
+    assert shuffled_by(lambda: assert_rows(relational.narrow_to(sales, resent, SALE_FIELDS, 100), resent)) < 0.2
