@@ -3,6 +3,7 @@
 Every step can be repeated without effect, so a load that stopped midway is simply applied again.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,7 @@ from shelfcast.operators.features import HISTORY_WEEKS, demand_features
 from shelfcast.operators.feed import malformed_lines, parse_feed, pool_sales, unseen_sales
 from shelfcast.operators.panel import dense_panel
 from shelfcast.operators.relational import few_values, narrow_to, summarise_groups
+from shelfcast.session import cached
 from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.tables import KeyedTable, PartitionedTable, by_quarter, by_week
 
@@ -44,11 +46,19 @@ class SalesLedger:
 
     def add(self, sales: DataFrame) -> None:
         """Append those usable raw sales that have not been seen."""
-        self.append(unseen_sales(sales, self.seen_in_weeks_of(sales)))
+        with cached(self.seen_like(sales, schemas.SALE_FIELDS)) as seen:
+            self.append(unseen_sales(sales, seen))
 
     def append(self, unseen: DataFrame) -> None:
-        """Append sales that are known to be usable, distinct and unseen."""
-        self._table.append(as_demand_lines(with_week(unseen).withColumn("discount_given", F.isnotnull("discount_pct"))))
+        """Append sales that are known to be usable, distinct and unseen, and of which each task holds few weeks."""
+        lines = as_demand_lines(with_week(unseen).withColumn("discount_given", F.isnotnull("discount_pct")))
+        self._table.append_clustered(lines)
+
+    def seen_like(self, sales: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """All that has been seen with the ``keys`` of one of ``sales``. Sales of a new week need no looking up."""
+        seen = self.seen_in_weeks_of(sales)
+        in_old_week = self._table.in_stored_partition() | self._history_by_week.in_stored_partition()
+        return narrow_to(seen, with_week(sale_fields(sales)).where(in_old_week), keys)
 
     def seen_in_weeks_of(self, sales: DataFrame) -> DataFrame:
         """The week and the sale fields, as delivered, of all that has been seen in the weeks that ``sales`` touch.

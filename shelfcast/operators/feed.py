@@ -1,5 +1,7 @@
 """The till feed: raw CSV lines that may be broken, resent, or already in the sales history."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +13,9 @@ from shelfcast.functions.text import (
     parse_till_timestamp,
     split_csv_record,
 )
-from shelfcast.operators.cleaning import rejection_reason, sale_fields, usable_sales
-from shelfcast.operators.relational import look_up, narrow_to, stack
-from shelfcast.schemas import SALE_FIELDS, SALE_NUMBERS
+from shelfcast.operators.cleaning import rejection_reason, usable_sales, with_week
+from shelfcast.operators.relational import look_up, narrow_to, stack, summarise_groups
+from shelfcast.schemas import SALE_FIELDS, SALE_NUMBERS, SKU_WEEK
 from shelfcast.sources.storage import materialize
 
 HEADER = ",".join(SALE_FIELDS)
@@ -61,19 +63,25 @@ def rejected_lines(feed: DataFrame) -> DataFrame:
     return malformed_lines(feed).withColumn("reason", F.lit(MALFORMED)).unionByName(unusable)
 
 
-def pool_sales(arrived: DataFrame, held: DataFrame) -> DataFrame:
-    """The distinct usable sales of both inputs, with ``is_new`` true for those that ``held`` lacks.
+def pool_sales(
+    arrived: DataFrame, held: DataFrame, summarise: Callable[[DataFrame], DataFrame] = lambda pooled: pooled
+) -> DataFrame:
+    """The distinct usable sales of both inputs with their weeks, and ``is_new`` true for those that ``held`` lacks.
 
-    Both sides meet in one aggregation, which also collapses their repeats before the shuffle.
+    Both sides meet in one shuffle, which leaves each task with few weeks. Aggregations by week and SKU
+    in ``summarise`` share it.
     """
+
+    def pooled(rows: DataFrame) -> DataFrame:
+        return summarise(rows.groupBy(*SALE_FIELDS, "week_start").agg(F.bool_and("is_new").alias("is_new")))
+
     sides = [usable_sales(sales).withColumn("is_new", F.lit(new)) for sales, new in ((held, False), (arrived, True))]
-    return stack(sides).groupBy(*SALE_FIELDS).agg(F.bool_and("is_new").alias("is_new"))
+    return summarise_groups(with_week(stack(sides)), SKU_WEEK, pooled, in_ranges=True)
 
 
 def unseen_sales(sales: DataFrame, history: DataFrame) -> DataFrame:
-    """The sale fields of each distinct usable sale that ``history`` does not hold."""
-    held = narrow_to(sale_fields(history), sale_fields(sales), SALE_FIELDS)
-    return pool_sales(sales, held).where("is_new").drop("is_new")
+    """The sale fields of each distinct usable sale that ``history`` does not hold. Narrow a long history first."""
+    return pool_sales(sales, history).where("is_new").select(*SALE_FIELDS)
 
 
 def _usable_lines_per_file(feed: DataFrame, history: DataFrame) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql.types import StructType
 
 from shelfcast import schemas
 from shelfcast.functions.calendar import week_start
-from shelfcast.session import cached
+from shelfcast.session import cached, small_scan_tasks
 from shelfcast.sources.storage import (
+    COMPACT_PARQUET,
     count_matches,
     exists,
     join_path,
@@ -76,6 +77,11 @@ class PartitionedTable:
         """The partitions that ``rows`` fall in."""
         return rows.agg(F.collect_set(self._partition)).first()[0]
 
+    def in_stored_partition(self) -> Column:
+        """Whether a row falls in a partition that the table already has."""
+        folders = matching_paths(self.spark, join_path(self.path, _any_of(PART, None)))
+        return self._partition.isin([int(folder.rpartition("=")[2]) for folder in folders])
+
     def is_started(self) -> bool:
         """Whether a first write has run to its end."""
         return exists(self.spark, join_path(self.path, "_SUCCESS"))
@@ -86,18 +92,29 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
+        self._append(self._laid_out(rows))
+
+    def append_clustered(self, rows: DataFrame) -> None:
+        """Add, without a shuffle, ``rows`` of which each task holds few partitions."""
+        with small_scan_tasks(rows.sparkSession):
+            self._append(self._with_part(rows), **COMPACT_PARQUET)
+
+    def _append(self, laid_out: DataFrame, **options) -> None:
         # Under the usual attempt id, Hadoop would also commit the files that a killed append left behind.
-        writer = self._laid_out(rows).write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").partitionBy(PART).parquet(self.path)
+        writer = laid_out.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.options(**options).mode("append").partitionBy(PART).parquet(self.path)
 
     def _read_folders(self, folders: str, schema: StructType) -> DataFrame:
         if not (paths := matching_paths(self.spark, join_path(self.path, folders))):
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(*schema.names)
 
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self._schema.names, self._partition.alias(PART))
+
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        return rows.select(*self._schema.names, self._partition.alias(PART)).hint("rebalance", PART)
+        return self._with_part(rows).hint("rebalance", PART)
 
 
 class KeyedTable(PartitionedTable):

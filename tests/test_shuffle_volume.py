@@ -2,9 +2,11 @@
 
 import pytest
 
+from shelfcast.jobs.demand_updates import SalesLedger
 from shelfcast.operators import relational
 from shelfcast.operators.audit import audit_cleaning
 from shelfcast.schemas import SALE_FIELDS
+from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.storage import materialize
 from tests.comparing import assert_rows
 
@@ -61,3 +63,14 @@ def test_too_many_keys_to_broadcast_do_not_shuffle_the_whole_history(sales, shuf
     monkeypatch.setattr(relational, "SIEVE_WORDS", 64)
     resent = sales.where("sku_id = '7'")
     assert shuffled_by(lambda: assert_rows(relational.narrow_to(sales, resent, SALE_FIELDS, 100), resent)) < 0.2
+
+
+def in_two_loads(sales, take_in):
+    take_in(sales.where("date < '2025-01-20'"))
+    take_in(sales.where("date >= '2025-01-20' OR sku_id = '7'"))
+
+
+def test_a_ledger_shuffles_each_sale_once(session, sales, shuffled_by, tmp_path):
+    ledger = SalesLedger(ResultFolder(session, str(tmp_path)))
+    assert shuffled_by(lambda: in_two_loads(sales, ledger.add)) < 1.3
+    assert_rows(ledger.read().selectExpr("count(*)", "count(DISTINCT receipt_id)"), [(LINES, LINES)])
