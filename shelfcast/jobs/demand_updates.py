@@ -16,9 +16,10 @@ from shelfcast.operators.demand import clean_and_roll_up, week_span, weekly_dema
 from shelfcast.operators.features import HISTORY_WEEKS, demand_features
 from shelfcast.operators.feed import malformed_lines, parse_feed, pool_sales, unseen_sales
 from shelfcast.operators.panel import dense_panel
-from shelfcast.operators.relational import few_values, narrow_to, summarise_groups
-from shelfcast.session import cached
+from shelfcast.operators.relational import few_values, narrow_to
+from shelfcast.session import cached, small_scan_tasks
 from shelfcast.sources.results import ResultFolder
+from shelfcast.sources.storage import COMPACT_PARQUET, materialize, new_workspace
 from shelfcast.sources.tables import KeyedTable, PartitionedTable, by_quarter, by_week
 
 
@@ -75,12 +76,21 @@ class SalesLedger:
         return with_week(seen)
 
 
+def _changes(pooled: DataFrame) -> DataFrame:
+    """Each new ``sale``, and the ``demand`` of each week and SKU with one. As one table, they share a shuffle."""
+    weekly = weekly_demand(as_demand_lines(pooled), new_lines=F.col("is_new").cast("int"))
+    demand = weekly.where("new_lines > 0").select("week_start", F.struct(*schemas.WEEKLY_DEMAND.names).alias("demand"))
+    sales = pooled.where("is_new").select("week_start", F.struct(*schemas.SALE_FIELDS).alias("sale"))
+    return demand.unionByName(sales, allowMissingColumns=True)
+
+
 class WeeklyDemandStore:
     """Weekly demand that always equals one rollup of the raw sales ``history`` and every load applied."""
 
     def __init__(self, out: ResultFolder, history: DataFrame | None = None):
         self._out = out
         self._history = history
+        self._seen_path = new_workspace(out.spark)
         self._ledger = SalesLedger(out.subfolder("weekly_demand_lines"), history)
         self._table = KeyedTable(
             out.spark, out.path("weekly_demand"), schemas.WEEKLY_DEMAND, schemas.SKU_WEEK, by_quarter("week_start")
@@ -103,12 +113,12 @@ class WeeklyDemandStore:
         reflects them, a rerun must still find them new.
         """
         self.start()
-        seen = narrow_to(self._ledger.seen_in_weeks_of(sales), with_week(sales), schemas.SKU_WEEK)
-        pooled = self._out.scratch("pooled_sales", with_week(pool_sales(sales, seen)))
-        new = pooled.where("is_new")
-        demand = summarise_groups(as_demand_lines(pooled), schemas.SKU_WEEK, weekly_demand)
-        self._table.upsert(demand.join(new.select(*schemas.SKU_WEEK).distinct(), list(schemas.SKU_WEEK)))
-        self._ledger.append(new)
+        with small_scan_tasks(self._out.spark):
+            # Stored rather than cached, because Spark does not share a shuffle that reads a cache.
+            seen = materialize(self._ledger.seen_like(sales, schemas.SKU_WEEK), self._seen_path, **COMPACT_PARQUET)
+            changes = self._out.scratch("load_changes", pool_sales(sales, seen, _changes), **COMPACT_PARQUET)
+        self._table.upsert(changes.where(F.isnotnull("demand.week_start")).select("demand.*"))
+        self._ledger.append(changes.where(F.isnotnull("sale.date")).select("sale.*"))
 
     def apply_feed(self, feed: DataFrame, rejects_to: ResultFolder | None = None) -> None:
         """Take in till feed lines as one load per month of delivery, oldest first; quarantine broken lines."""

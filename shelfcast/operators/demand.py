@@ -72,10 +72,11 @@ def _sums_and_distinct_counts(
     )
 
 
-def weekly_demand(lines: DataFrame, *per: str) -> DataFrame:
+def weekly_demand(lines: DataFrame, *per: str, **further_sums: Column) -> DataFrame:
     """The eight demand measures of clean lines per week and SKU with a sale, and per ``per`` group if given.
 
-    Means are per line, not weighted by quantity. Distinct counts are exact and skip nulls.
+    Means are per line, not weighted by quantity. Distinct counts are exact and skip nulls. Any ``further_sums``
+    follow the measures.
     """
     sums = {
         "units_sold": F.col("quantity"),
@@ -85,6 +86,7 @@ def weekly_demand(lines: DataFrame, *per: str) -> DataFrame:
         "discounts": F.col("discount_pct"),
         "promoted_lines": F.col("promo_flag"),
         "lines": F.lit(1),
+        **further_sums,
     }
     distinct = {"stores": "store_id", "transactions": "receipt_id", "customers": "customer_id"}
     return _sums_and_distinct_counts(lines, [*SKU_WEEK, *per], sums, distinct).select(
@@ -98,6 +100,7 @@ def weekly_demand(lines: DataFrame, *per: str) -> DataFrame:
         "transactions",
         "customers",
         "stores",
+        *further_sums,
     )
 
 

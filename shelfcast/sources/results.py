@@ -161,9 +161,9 @@ class ResultFolder:
         write_stage(rows, self.path(name), fmt=self.fmt)
         return _reader(self.spark, self.fmt).schema(rows.schema).load(self.path(name))
 
-    def scratch(self, name: str, rows: DataFrame) -> DataFrame:
+    def scratch(self, name: str, rows: DataFrame, **options) -> DataFrame:
         """Compute ``rows`` once into a working table, which lasts until the name is used again."""
-        return materialize(rows, self.path("work", name))
+        return materialize(rows, self.path("work", name), **options)
 
     def quarantine(self, name: str, rows: DataFrame) -> None:
         """Set rejected rows aside under ``quarantine/<name>``, as Parquet so that they stay exact."""

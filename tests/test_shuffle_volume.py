@@ -2,9 +2,10 @@
 
 import pytest
 
-from shelfcast.jobs.demand_updates import SalesLedger
+from shelfcast.jobs.demand_updates import SalesLedger, WeeklyDemandStore
 from shelfcast.operators import relational
 from shelfcast.operators.audit import audit_cleaning
+from shelfcast.operators.demand import clean_and_roll_up
 from shelfcast.schemas import SALE_FIELDS
 from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.storage import materialize
@@ -74,3 +75,16 @@ def test_a_ledger_shuffles_each_sale_once(session, sales, shuffled_by, tmp_path)
     ledger = SalesLedger(ResultFolder(session, str(tmp_path)))
     assert shuffled_by(lambda: in_two_loads(sales, ledger.add)) < 1.3
     assert_rows(ledger.read().selectExpr("count(*)", "count(DISTINCT receipt_id)"), [(LINES, LINES)])
+
+
+def test_stored_lines_and_their_weekly_demand_share_one_shuffle(session, sales, shuffled_by, tmp_path):
+    store = WeeklyDemandStore(ResultFolder(session, str(tmp_path)))
+    assert shuffled_by(lambda: in_two_loads(sales, store.apply)) < 1.3
+    assert_rows(store.read(), clean_and_roll_up(sales))
+
+
+def test_a_flood_of_copies_leaves_weekly_demand_as_it_is(session, sales, tmp_path):
+    flood = sales.where("date = '2025-01-06'").selectExpr("*", f"explode(sequence(1, {LINES}))").select(*SALE_FIELDS)
+    store = WeeklyDemandStore(ResultFolder(session, str(tmp_path)))
+    store.apply(sales.union(flood))
+    assert_rows(store.read(), clean_and_roll_up(sales))

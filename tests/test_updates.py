@@ -74,7 +74,7 @@ def test_the_cost_of_a_load_with_scattered_late_sales_follows_the_load(spark, ou
     spoil(out.root, "**/part=20240115/*.parquet")
     before = file_times(out.root)
     store.apply(sales_frame(spark, late))
-    # For each late sale: it and its week's earlier sale pooled, one row of demand, and one ledger line.
+    # For each late sale: it and its week's demand as working rows, one row of demand, and one ledger line.
     assert rows_written(out.root, since=before) == 4 * len(late)
     assert_rows(store.read(), clean_and_roll_up(sales_frame(spark, history + late)))
 
