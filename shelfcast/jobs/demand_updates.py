@@ -71,7 +71,7 @@ class SalesLedger:
         seen = sale_fields(self._table.read(weeks).withColumn("discount_pct", as_delivered))
         if self._history is not None:
             if not self._history_by_week.is_started():
-                self._history_by_week.replace(usable_sales(self._history))
+                self._history_by_week.copy_from(usable_sales(self._history))
             seen = seen.unionByName(self._history_by_week.read(weeks))
         return with_week(seen)
 
@@ -103,7 +103,8 @@ class WeeklyDemandStore:
     def start(self, weekly: DataFrame | None = None) -> None:
         """Store the history's ``weekly`` demand, rolled up here if not given, unless an earlier run has done so."""
         if self._history is not None and not self._table.is_started():
-            self._table.replace(clean_and_roll_up(self._history) if weekly is None else weekly)
+            with small_scan_tasks(self._out.spark):
+                self._table.replace(clean_and_roll_up(self._history) if weekly is None else weekly)
 
     def apply(self, sales: DataFrame) -> None:
         """Take in one load of raw sales.

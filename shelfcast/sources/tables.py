@@ -26,6 +26,8 @@ PART = "part"
 LOAD = "load"
 HASH_PARTITIONS = 8
 MAX_LOADS = 64
+# Rows in partition order make at most one file per task plus one per partition. This multiple of that is tolerated.
+MAX_SCATTER = 3
 
 _STAGED = "staged"
 _PUBLISHED = "published"
@@ -90,6 +92,18 @@ class PartitionedTable:
         """Start the table afresh with ``rows``."""
         replace_table(self._laid_out(rows), self.path, partitionBy=PART)
 
+    def copy_from(self, stored: DataFrame) -> None:
+        """Start the table afresh with rows that are cheap to read twice.
+
+        They are shuffled only if they lie so scattered that the tasks reading them would write many small files.
+        """
+        rows = self._with_part(stored)
+        with small_scan_tasks(rows.sparkSession):
+            files = rows.select(F.spark_partition_id().alias("task"), PART).distinct()
+            in_order = F.count_distinct("task") + F.count_distinct(PART)
+            scattered = files.agg(F.count("*") > MAX_SCATTER * in_order).first()[0]
+            replace_table(self._laid_out(stored) if scattered else rows, self.path, partitionBy=PART, **COMPACT_PARQUET)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``."""
         self._append(self._laid_out(rows))

@@ -9,6 +9,7 @@ from shelfcast.operators.demand import clean_and_roll_up
 from shelfcast.schemas import SALE_FIELDS
 from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.storage import materialize
+from shelfcast.sources.tables import PartitionedTable, by_day
 from tests.comparing import assert_rows
 
 LINES = 40_000
@@ -88,3 +89,17 @@ def test_a_flood_of_copies_leaves_weekly_demand_as_it_is(session, sales, tmp_pat
     store = WeeklyDemandStore(ResultFolder(session, str(tmp_path)))
     store.apply(sales.union(flood))
     assert_rows(store.read(), clean_and_roll_up(sales))
+
+
+def test_a_history_in_order_of_time_is_filed_by_week_without_a_shuffle(session, sales, shuffled_by, tmp_path):
+    store = WeeklyDemandStore(ResultFolder(session, str(tmp_path)), sales.where("sku_id <> '7' OR store_id <> '0'"))
+    store.start()
+    assert shuffled_by(lambda: store.apply(sales.where("sku_id = '7'"))) < 0.2
+    assert_rows(store.read(), clean_and_roll_up(sales))
+
+
+def test_scattered_rows_are_still_copied_into_few_files(session, sales, tmp_path):
+    table = PartitionedTable(session, str(tmp_path / "copy"), sales.schema, by_day("date"))
+    table.copy_from(sales.repartition(8, "receipt_id"))
+    assert table.read().count() == LINES
+    assert len(list(tmp_path.glob("copy/*/*.parquet"))) == 28
