@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import week_start
 from shelfcast.functions.numeric import nan_to_null
 from shelfcast.functions.text import named, parse_number
+from shelfcast.operators.relational import summarise_groups
 from shelfcast.schemas import SALE_FIELDS, SALE_NUMBERS
 
+# All copies of a sale agree in these. So do the lines of a receipt, which compress well if a shuffle keeps them close.
+RECEIPT = ("date", "receipt_id")
+
 # The fields a line needs in order to count as demand, each with the outcome of lacking it.
 _ESSENTIAL_FIELDS = {"date": "no_date", "sku_id": "no_sku", "quantity": "no_quantity", "total_value": "no_value"}
 
@@ -80,10 +84,19 @@ def as_demand_lines(distinct_sales: DataFrame) -> DataFrame:
     return fill_zero(distinct_sales, ["discount_pct"]).withColumn("promo_flag", promo_flag("promo_id"))
 
 
-def clean_sales(sales: DataFrame) -> DataFrame:
+def clean_sales(sales: DataFrame, together: Sequence[str] = RECEIPT) -> DataFrame:
     """One demand line per distinct usable sale.
 
     Unusable lines go before the shuffle. Discounts are filled after it, so two lines that differ
     only in a missing versus a zero discount are two sales.
+
+    Few sales are repeats, so combining them before the shuffle would only hold each input split in memory.
+    Lines meet by the sale fields or week in ``together``, and a later grouping by those needs no shuffle.
     """
-    return as_demand_lines(with_week(usable_sales(sales).distinct()))
+
+    def cleaned(rows: DataFrame) -> DataFrame:
+        return as_demand_lines(positive_sales(drop_incomplete(rows)).distinct())
+
+    if sales.isStreaming:
+        return as_demand_lines(with_week(usable_sales(sales).distinct()))
+    return summarise_groups(with_week(sale_fields(sales)), together, cleaned)

@@ -73,3 +73,16 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(plan_of, name):
 @pytest.mark.parametrize("name", ["top_skus", "top_priorities"])
 def test_a_top_list_needs_no_full_sort(plan_of, name):
     assert "TakeOrderedAndProject" in plan_of(name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "clean_sales",
+    ],
+)
+def test_the_tasks_that_scan_sales_hold_none_in_a_hash_table(plan_of, name):
+    plan = plan_of(name)
+    assert sales_scans(plan)
+    for scan in sales_scans(plan):
+        assert "Aggregate" not in plan.partition(scan)[0].rpartition("- Exchange ")[2]
