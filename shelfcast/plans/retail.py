@@ -21,6 +21,7 @@ from shelfcast.operators.forecasting import (
 from shelfcast.operators.inventory import inventory_by_sku
 from shelfcast.operators.panel import dense_panel
 from shelfcast.operators.risk import score_inventory_risk
+from shelfcast.schemas import SKU_WEEK
 from shelfcast.sources.inputs import read_input
 from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.storage import materialize, new_workspace
@@ -104,7 +105,7 @@ class Retail:
 
     def weekly(self, weeks: WeekSpan | None = None) -> DataFrame:
         """Units and revenue per week and SKU with a sale."""
-        return weekly_units(self.lines(weeks))
+        return weekly_units(clean_sales(self._sales_in(weeks), SKU_WEEK))
 
     def weekly_demand(self, weeks: WeekSpan | None = None) -> DataFrame:
         """All eight demand measures per week and SKU with a sale."""
