@@ -18,6 +18,7 @@ from shelfcast.operators.cleaning import (
 )
 from shelfcast.operators.relational import narrow_to, stack, summarise_groups
 from shelfcast.schemas import SALE_FIELDS, SKU_WEEK
+from shelfcast.sources.storage import materialize
 
 
 def week_span(rows: DataFrame, column: str = "week_start") -> WeekSpan:
@@ -47,7 +48,7 @@ def restate_units(weekly: DataFrame, history: DataFrame, arrived: DataFrame) ->
     Only the weeks and SKUs that the arrivals touch are cleaned and summed again.
     """
     touched = narrow_to(with_week(history), with_week(arrived), SKU_WEEK)
-    restated = weekly_units(clean_sales(sale_fields(touched).unionByName(sale_fields(arrived))))
+    restated = materialize(weekly_units(clean_sales(sale_fields(touched).unionByName(sale_fields(arrived)), SKU_WEEK)))
     return weekly.select(*restated.columns).join(restated, list(SKU_WEEK), "left_anti").unionByName(restated)
 
 

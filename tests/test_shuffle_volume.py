@@ -5,7 +5,7 @@ import pytest
 from shelfcast.jobs.demand_updates import SalesLedger, WeeklyDemandStore
 from shelfcast.operators import relational
 from shelfcast.operators.audit import audit_cleaning
-from shelfcast.operators.demand import clean_and_roll_up
+from shelfcast.operators.demand import clean_and_roll_up, restate_units, weekly_units
 from shelfcast.schemas import SALE_FIELDS
 from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.storage import materialize
@@ -103,3 +103,10 @@ def test_scattered_rows_are_still_copied_into_few_files(session, sales, tmp_path
     table.copy_from(sales.repartition(8, "receipt_id"))
     assert table.read().count() == LINES
     assert len(list(tmp_path.glob("copy/*/*.parquet"))) == 28
+
+
+def test_restated_units_are_cleaned_once_however_often_they_are_read(sales, shuffled_by):
+    history, late = sales.where("hour(date) > 0"), sales.where("hour(date) = 0")
+    restated = restate_units(materialize(clean_and_roll_up(history, weekly_units)), history, late)
+    assert shuffled_by(restated.collect) < 0.1
+    assert_rows(restated, clean_and_roll_up(sales, weekly_units))
