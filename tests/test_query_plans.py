@@ -81,6 +81,7 @@ def test_a_top_list_needs_no_full_sort(plan_of, name):
         "clean_sales",
         "approx_frequent_skus",
         "demand_features",
+        "sku_timelines",
     ],
 )
 def test_the_tasks_that_scan_sales_hold_none_in_a_hash_table(plan_of, name):
