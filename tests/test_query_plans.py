@@ -83,6 +83,7 @@ def test_a_top_list_needs_no_full_sort(plan_of, name):
         "demand_features",
         "sku_timelines",
         "safety_stock_targets",
+        "dense_panel",
     ],
 )
 def test_the_tasks_that_scan_sales_hold_none_in_a_hash_table(plan_of, name):
