@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfcast.functions.calendar import NO_WEEKS, RECENT_WEEKS, WeekSpan, add_weeks, week_start
 from shelfcast.functions.numeric import total
 from shelfcast.operators.cleaning import (
+    RECEIPT,
     as_demand_lines,
     clean_sales,
     drop_incomplete,
@@ -156,7 +157,11 @@ def late_restatement(sales: DataFrame) -> DataFrame:
     A sale arrives with its earliest copy, so resending it never makes it late. A sale without any
     ``loaded_on`` counts as on time.
     """
-    lines = usable_sales(sales, "loaded_on").groupBy(*SALE_FIELDS).agg(F.min("loaded_on").alias("arrival"))
+
+    def earliest_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*SALE_FIELDS).agg(F.min("loaded_on").alias("arrival"))
+
+    lines = summarise_groups(usable_sales(sales, "loaded_on"), RECEIPT, earliest_copies)
     late_sku = F.when(F.col("arrival") > add_weeks("week_start", 1), F.col("sku_id"))
     return (
         with_week(lines)
