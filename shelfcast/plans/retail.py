@@ -104,7 +104,13 @@ class Retail:
         return self.lines(weeks).withColumnsRenamed({"quantity": "units_sold", "total_value": "revenue"})
 
     def weekly(self, weeks: WeekSpan | None = None) -> DataFrame:
-        """Units and revenue per week and SKU with a sale."""
+        """Units and revenue per week and SKU with a sale.
+
+        The whole history is dealt out in ranges of weeks, which makes its shuffle smaller. For a part of it, that
+        would not repay the scan that finds the ranges.
+        """
+        if weeks is None:
+            return clean_and_roll_up(self.sales, weekly_units)
         return weekly_units(clean_sales(self._sales_in(weeks), SKU_WEEK))
 
     def weekly_demand(self, weeks: WeekSpan | None = None) -> DataFrame:
