@@ -1,11 +1,16 @@
 """What jobs over years of sales shuffle and write. The sales are made up for the tests."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from shelfcast.jobs.modelling import write_backtest_splits
+from shelfcast.operators.backtesting import DEFAULT_CUTOFFS, assign_folds
 from shelfcast.operators.cleaning import clean_sales
 from shelfcast.operators.demand import weekly_units
+from shelfcast.operators.features import demand_features
 from shelfcast.plans.retail import Retail
 from shelfcast.schemas import SKU_WEEK
+from shelfcast.sources.storage import materialize
 from tests.comparing import assert_rows
 
 
@@ -41,3 +46,16 @@ def test_weekly_units_of_all_history_shuffle_less_than_sales_dealt_by_hash(retai
     by_hash = weekly_units(clean_sales(retail.sales, SKU_WEEK))
     assert bytes_shuffled(retail.weekly()) < 0.85 * bytes_shuffled(by_hash)
     assert_rows(retail.weekly(), by_hash)
+
+
+def test_the_sets_of_the_folds_are_stored_in_less_room_than_plain_parquet(retail, out, tmp_path):
+    def size(folder):
+        return sum(file.stat().st_size for file in (tmp_path / folder).rglob("*.parquet"))
+
+    features = materialize(demand_features(retail.panel(coded=True))).coalesce(1)
+    folds = assign_folds(features, DEFAULT_CUTOFFS)
+    folds.write.partitionBy("fold_cutoff", "split").parquet(str(tmp_path / "plain"))
+    assert_rows(write_backtest_splits(out, features), folds)
+    assert size("out") < size("plain")
+    files = (tmp_path / "out").rglob("*.parquet")
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in files} == {"ZSTD"}
