@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shelfcast import plans, schemas
 from shelfcast.errors import MissingInputError, NotEnoughHistoryError
 from shelfcast.jobs.modelling import best_settings
+from shelfcast.models import demand
 from shelfcast.models.demand import DEFAULT_SETTINGS, ModelSettings, SavedModel, fit_demand_model
 from shelfcast.models.importance import feature_importance
 from shelfcast.models.slow_movers import slow_mover_scores
@@ -100,6 +101,22 @@ def test_a_fit_in_several_tasks_does_not_depend_on_the_number_of_cores(spark, fe
     assert_rows(here, spark.read.parquet(str(tmp_path / "predicted")))
 
 
+def test_a_fit_gets_more_than_a_few_tasks_only_once_they_are_full(spark, features, monkeypatch):
+    def widest_stage(rows_per_task):
+        monkeypatch.setattr(demand, "_MAX_ROWS_PER_TASK", rows_per_task)
+        group, tracker = f"fit in tasks of {rows_per_task} rows", spark.sparkContext.statusTracker()
+        spark.sparkContext.setJobGroup(group, group)
+        fit_demand_model(features, ModelSettings(trees=1))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+        return max(stage.numTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+    rows = features.count()
+    monkeypatch.setattr(demand, "_ROWS_OF_ONE_TASK", rows // 300)
+    assert widest_stage(rows) == 8
+    assert widest_stage(rows // 10) == 16
+
+
 def test_launch_spikes_do_not_multiply_the_forecast_of_a_best_seller(spark):
     """The best seller's recent weeks have the shape that a few tiny SKUs had just before their spikes."""
 
