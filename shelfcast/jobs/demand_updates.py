@@ -3,10 +3,12 @@
 Every step can be repeated without effect, so a load that stopped midway is simply applied again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast import schemas
@@ -17,18 +19,26 @@ from shelfcast.operators.features import HISTORY_WEEKS, demand_features
 from shelfcast.operators.feed import malformed_lines, parse_feed, pool_sales, unseen_sales
 from shelfcast.operators.panel import dense_panel
 from shelfcast.operators.relational import few_values, narrow_to
-from shelfcast.session import cached, small_scan_tasks
+from shelfcast.session import cached, many_small_groups, small_scan_tasks
 from shelfcast.sources.results import ResultFolder
 from shelfcast.sources.storage import COMPACT_PARQUET, materialize, new_workspace
 from shelfcast.sources.tables import KeyedTable, PartitionedTable, by_quarter, by_week
 
 
+@dataclass(frozen=True)
+class _Excerpt:
+    """Some of the history's ``sales``, and whether a sale is ``old_enough`` to share a week with any."""
+
+    sales: DataFrame
+    old_enough: Column
+
+
 class SalesLedger:
     """Clean sales lines, each stored once however often and however late it is delivered.
 
     The table is its own record of what has been seen. Sales that the raw ``history`` holds count as
     seen too. Both are kept by week, the history as a copy made at first use, so that a load reads
-    nothing but the weeks that it touches.
+    nothing but the weeks that it touches. Loads that are announced with ``expecting`` need no such copy.
     """
 
     def __init__(self, out: ResultFolder, history: DataFrame | None = None):
@@ -36,6 +46,8 @@ class SalesLedger:
         self._table = PartitionedTable(out.spark, out.path("clean_sales"), schema, by_week("date"))
         self._history_by_week = PartitionedTable(out.spark, out.path("sales_history"), schemas.SALE, by_week("date"))
         self._history = history
+        self._out = out
+        self._excerpt: _Excerpt | None = None
 
     def read(self) -> DataFrame:
         """All stored lines."""
@@ -55,10 +67,29 @@ class SalesLedger:
         lines = as_demand_lines(with_week(unseen).withColumn("discount_given", F.isnotnull("discount_pct")))
         self._table.append_clustered(lines)
 
+    @contextmanager
+    def expecting(self, sales: DataFrame) -> Iterator[None]:
+        """For the length of a block whose loads all come from ``sales``, hold only the history of their weeks and SKUs.
+
+        One scan picks that out, which costs far less than filing the whole history by week.
+        """
+        if self._history is not None and not self._history_by_week.is_started():
+            last_week = self._history.agg(F.max("date").alias("date")).select(by_week("date")).first()[0]
+            old_enough = by_week("date") <= F.lit(last_week)
+            history, late = with_week(usable_sales(self._history)), with_week(sales.where(old_enough))
+            with small_scan_tasks(self._out.spark):
+                touched = narrow_to(history, late, schemas.SKU_WEEK).select(*schemas.SALE_FIELDS)
+                self._excerpt = _Excerpt(self._out.scratch("history_excerpt", touched, **COMPACT_PARQUET), old_enough)
+        try:
+            yield
+        finally:
+            self._excerpt = None
+
     def seen_like(self, sales: DataFrame, keys: Sequence[str]) -> DataFrame:
         """All that has been seen with the ``keys`` of one of ``sales``. Sales of a new week need no looking up."""
         seen = self.seen_in_weeks_of(sales)
-        in_old_week = self._table.in_stored_partition() | self._history_by_week.in_stored_partition()
+        in_history = self._excerpt.old_enough if self._excerpt else self._history_by_week.in_stored_partition()
+        in_old_week = self._table.in_stored_partition() | in_history
         return narrow_to(seen, with_week(sale_fields(sales)).where(in_old_week), keys)
 
     def seen_in_weeks_of(self, sales: DataFrame) -> DataFrame:
@@ -69,7 +100,9 @@ class SalesLedger:
         weeks = self._table.partitions_of(sales)
         as_delivered = F.when(F.col("discount_given"), F.col("discount_pct"))
         seen = sale_fields(self._table.read(weeks).withColumn("discount_pct", as_delivered))
-        if self._history is not None:
+        if self._excerpt:
+            seen = seen.unionByName(self._excerpt.sales.where(by_week("date").isin(weeks)))
+        elif self._history is not None:
             if not self._history_by_week.is_started():
                 self._history_by_week.copy_from(usable_sales(self._history))
             seen = seen.unionByName(self._history_by_week.read(weeks))
@@ -114,7 +147,7 @@ class WeeklyDemandStore:
         reflects them, a rerun must still find them new.
         """
         self.start()
-        with small_scan_tasks(self._out.spark):
+        with small_scan_tasks(self._out.spark), many_small_groups(self._out.spark):
             # Stored rather than cached, because Spark does not share a shuffle that reads a cache.
             seen = materialize(self._ledger.seen_like(sales, schemas.SKU_WEEK), self._seen_path, **COMPACT_PARQUET)
             changes = self._out.scratch("load_changes", pool_sales(sales, seen, _changes), **COMPACT_PARQUET)
@@ -126,10 +159,12 @@ class WeeklyDemandStore:
         rejects_to = rejects_to or self._out
         feed = feed.withColumn("load", F.trunc(F.to_date("delivered_at"), "month"))
         sales = self._out.scratch("feed_sales", usable_sales(parse_feed(feed), "load"))
-        for month in few_values(feed, F.col("load")):
-            in_load = F.col("load") == month
-            rejects_to.quarantine(f"feed_loads/load={month:%Y-%m}", malformed_lines(feed.where(in_load).drop("load")))
-            self.apply(sales.where(in_load))
+        with self._ledger.expecting(sales):
+            for month in few_values(feed, F.col("load")):
+                in_load = F.col("load") == month
+                broken = malformed_lines(feed.where(in_load).drop("load"))
+                rejects_to.quarantine(f"feed_loads/load={month:%Y-%m}", broken)
+                self.apply(sales.where(in_load))
 
 
 class FeatureStore:

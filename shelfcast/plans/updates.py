@@ -9,6 +9,7 @@ from shelfcast.jobs.stock_updates import StoreStock, rescore_stored_risk
 from shelfcast.operators.demand import restate_units
 from shelfcast.operators.inventory import stock_positions
 from shelfcast.plans.retail import Retail, result_folder
+from shelfcast.session import many_small_groups, small_scan_tasks
 from shelfcast.sources.storage import materialize
 
 
@@ -49,8 +50,9 @@ def replanning_run(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Plan by recursive mean, plan again after the till feed and the recounts, and compare the two plans."""
     retail, out = Retail(spark, data_dir), result_folder(spark, out_dir)
     previous = out.subfolder("previous_plan")
-    weekly = retail.weekly_demand()
-    previous.write_all({"weekly_sku_demand_clean": weekly, "forecast_next_8_weeks": retail.mean_forecast})
+    with small_scan_tasks(spark), many_small_groups(spark):
+        weekly = retail.weekly_demand()
+        previous.write_all({"weekly_sku_demand_clean": weekly, "forecast_next_8_weeks": retail.mean_forecast})
     write_risk(previous, retail.risk(previous.read("forecast_next_8_weeks")))
     feed, recounts = retail.table("sales_feed"), retail.table("inventory_recounts")
     return replan(data_dir, previous, out.subfolder("new_plan"), feed, recounts)

@@ -94,6 +94,18 @@ def small_scan_tasks(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
+@contextmanager
+def many_small_groups(spark: SparkSession) -> Iterator[None]:
+    """For the length of a block, aggregate without the small first-level map, whoever built the session."""
+    setting = "spark.sql.codegen.aggregate.map.twolevel.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def dropping_spent_shuffles(spark: SparkSession) -> Iterator[None]:
     """For the length of a block, let Spark free each action's shuffle files as soon as it ends.

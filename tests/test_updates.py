@@ -79,6 +79,22 @@ def test_the_cost_of_a_load_with_scattered_late_sales_follows_the_load(spark, ou
     assert_rows(store.read(), clean_and_roll_up(sales_frame(spark, history + late)))
 
 
+def test_a_feed_copies_only_the_history_of_its_own_weeks_and_skus(spark, out):
+    days = [f"{year}-{month:02}-15" for year in (2024, 2025) for month in range(1, 13)]
+    history = [sale(day, f"S{number}") for day in days for number in range(100)]
+    # A resent sale, late ones, one after the history but in its last week, and one in a new week.
+    fed = [history[0], *(sale(day, "S7", receipt_id="fed") for day in (*days[1::3], "2025-12-21", "2026-01-06"))]
+    store = WeeklyDemandStore(out, sales_frame(spark, history))
+    store.start()
+    started = file_times(out.root)
+    store.apply_feed(frame(spark, schemas.SALES_FEED, feed_rows([*map(till_line, fed)])))
+    assert rows_written(out.root, since=started) < len(history) / 10
+
+    outside_the_feed = [history[1], sale(days[0], "S8", receipt_id="later")]
+    store.apply(sales_frame(spark, outside_the_feed))
+    assert_rows(store.read(), clean_and_roll_up(sales_frame(spark, history + fed + outside_the_feed)))
+
+
 def test_a_feature_refresh_equals_a_rebuild_and_spares_earlier_weeks(spark, out):
     def week(t):
         return date(2023, 1, 2) + timedelta(weeks=t)
