@@ -1,13 +1,7 @@
 """Running Arrow code in tasks: getting it to the executors, bounding its batches and reaching files."""
 
-import io
-import threading
 import uuid
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import pairwise
 
 import numpy as np
@@ -15,38 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from shelfcast.sources.storage import new_workspace, write_small_file
+from shelfcast.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
-_shipped_to = weakref.WeakSet()
-_shipping = threading.Lock()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import Shelfcast, whether or not it is installed on them."""
-    with _shipping:
-        if spark.sparkContext in _shipped_to:
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w") as archive:
-            _add_sources(archive, resources.files("shelfcast"), "shelfcast")
-        path = f"{new_workspace(spark)}.zip"
-        write_small_file(spark, path, content.getvalue())
-        spark.sparkContext.addPyFile(path)
-        _shipped_to.add(spark.sparkContext)
-
-
-def _add_sources(archive: zipfile.ZipFile, folder: Traversable, prefix: str) -> None:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            _add_sources(archive, entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            archive.writestr(f"{prefix}/{entry.name}", entry.read_bytes())
-
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """``mapInArrow`` with a function of this package."""

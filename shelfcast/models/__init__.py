@@ -1 +1 @@
-"""Models trained with Spark MLlib."""
+"""MLlib models and their training."""
